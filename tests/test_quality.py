@@ -63,3 +63,18 @@ def test_reconciliation_fails_when_counts_disagree(spark):
     bad = df.withColumn("ok", F.when(F.col("a") == 2, True).otherwise(F.raise_error(F.lit("stage counts do not reconcile"))))
     with pytest.raises(Exception, match="reconcile"):
         bad.collect()
+
+
+def test_enriched_trips_match_sql(spark, data_dir):
+    from ridegrid.plans import jobs
+
+    root = f"{data_dir}/odd"
+    assert_rows_match(jobs.enriched_trips(spark, root), root, jobs.ENRICHED_TRIPS_SQL)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_resume_plan_matches_sql(spark, data_dir, folder):
+    from ridegrid.plans import ingest
+
+    root = f"{data_dir}/{folder}"
+    assert_rows_match(ingest.ingest_resume_after_stop(spark, root), root, ingest.INGEST_RESUME_AFTER_STOP_SQL)
