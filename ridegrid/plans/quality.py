@@ -11,6 +11,7 @@ from ridegrid.operators.percentiles import exact_percentiles, null_safe_on
 from ridegrid.plans.common import CLEAN_ZONES_SQL, VALID_TRIPS_SQL, trips_and_clean_zones, valid_trips
 from ridegrid.plans.reports import borough_summary_from_partials, pickup_role
 from ridegrid.session import run_folder
+from ridegrid.sources.schema import TRIP_COLUMNS
 from ridegrid.sources import tables
 
 REASON_SQL = """CASE WHEN PULocationID IS NULL THEN 'missing_pickup'
@@ -298,3 +299,37 @@ SELECT r.pickup_borough, count(*) AS trips,
 FROM r JOIN q ON r.pickup_borough IS NOT DISTINCT FROM q.pickup_borough
 GROUP BY r.pickup_borough
 """
+
+
+PREVIEW_COLUMNS = (
+    "hvfhs_license_num",
+    "dispatching_base_num",
+    "pickup_datetime",
+    PICKUP_ID,
+    DROPOFF_ID,
+    FARE,
+    "source_month",
+)
+
+
+def preview(trips: DataFrame, n: int = 10) -> DataFrame:
+    """The first ``n`` rows ordered by pickup time, then by every other column in table order
+    (ascending, NULL first, NaN above all numbers), so the preview is the same on every run.
+    Spark plans this as a per-partition top-n merged on one task (``TakeOrderedAndProject``)."""
+    order = [F.col("pickup_datetime").asc_nulls_first()] + [
+        F.col(c).asc_nulls_first() for c in trips.columns if c != "pickup_datetime"
+    ]
+    return trips.orderBy(*order).limit(n).select(*PREVIEW_COLUMNS)
+
+
+def preview_rows(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
+    """A quick look at the trip records: the first ten rows in a stated order."""
+    return preview(tables.trip_records(spark, root), n)
+
+
+PREVIEW_ROWS_SQL = f"""
+SELECT {", ".join(PREVIEW_COLUMNS)} FROM trip_records
+ORDER BY pickup_datetime NULLS FIRST,
+  {", ".join(c + " NULLS FIRST" for c in TRIP_COLUMNS if c != "pickup_datetime")}, source_month NULLS FIRST
+LIMIT 10
+"""

@@ -22,6 +22,7 @@ CASES = [
     ("late_arrivals_by_month", duplicates.late_arrivals_by_month, duplicates.LATE_ARRIVALS_BY_MONTH_SQL),
     ("current_base_register", bases.current_base_register, bases.CURRENT_BASE_REGISTER_SQL),
     ("base_activity", bases.base_activity, bases.BASE_ACTIVITY_SQL),
+    ("preview_rows", quality.preview_rows, quality.PREVIEW_ROWS_SQL),
 ]
 
 
