@@ -56,43 +56,76 @@ def exact_percentiles(
 
     NULL group keys form their own group.  Returns ``*groups, n, *names``.
     """
-    groups = list(groups)
-    probs = [float(p) for p in probs]
-    k = len(probs)
     names = list(names) if names is not None else [f"p{int(round(p * 100))}" for p in probs]
+    out = exact_percentiles_of(df, groups, [(value, p, name) for p, name in zip(probs, names)], accuracy)
+    return out.withColumnRenamed(f"n_{value}", "n")
+
+
+def exact_percentiles_of(
+    df: DataFrame,
+    groups: Sequence[str],
+    specs: Sequence[tuple[str, float, str]],
+    accuracy: int = DEFAULT_ACCURACY,
+) -> DataFrame:
+    """Percentiles of several columns per group in the same two scans.
+
+    ``specs`` lists ``(value column, probability, output name)``.  Returns
+    ``*groups``, ``n_<column>`` (non-null values of each column) and one column
+    per spec; each column's NULLs are ignored for that column only.
+    """
+    groups = list(groups)
+    specs = [(c, float(p), name) for c, p, name in specs]
+    k = len(specs)
+    columns = list(dict.fromkeys(c for c, _, _ in specs))
     margin = 3.0 / accuracy
     small_n = 8 * accuracy
-    qs: list[float] = []
-    for p in probs:
-        qs += [max(0.0, p - margin), min(1.0, p + margin)]
-
-    base = df.select(*groups, F.col(value).cast("double").alias("v")).where(F.col("v").isNotNull())
-    stats = base.groupBy(*groups).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.min("v").alias("vmin"),
-        F.max("v").alias("vmax"),
-        F.percentile_approx("v", qs, accuracy).alias("sk"),
-    )
-    small = F.col("n") < small_n
-    stats = stats.select(
-        *groups,
-        "n",
-        *[F.when(small, F.col("vmin")).otherwise(F.col("sk")[2 * i]).alias(f"lo_{i}") for i in range(k)],
-        *[F.when(small, F.col("vmax")).otherwise(F.col("sk")[2 * i + 1]).alias(f"hi_{i}") for i in range(k)],
-    )
+
+    def v(c: str):
+        return F.col(f"v_{columns.index(c)}")
+
+    base = df.select(*groups, *[F.col(c).cast("double").alias(f"v_{j}") for j, c in enumerate(columns)])
+    sketch_q = {c: [] for c in columns}
+    for c, p, _ in specs:
+        sketch_q[c] += [max(0.0, p - margin), min(1.0, p + margin)]
+    aggs = []
+    for j, c in enumerate(columns):
+        aggs += [
+            F.count(v(c)).alias(f"n_{j}"),
+            F.min(v(c)).alias(f"min_{j}"),
+            F.max(v(c)).alias(f"max_{j}"),
+            F.percentile_approx(v(c), sketch_q[c], accuracy).alias(f"sk_{j}"),
+        ]
+    stats = base.groupBy(*groups).agg(*aggs)
+    brackets = []
+    seen = {c: 0 for c in columns}
+    for i, (c, p, _) in enumerate(specs):
+        j = columns.index(c)
+        slot = seen[c]
+        seen[c] += 2
+        small = F.col(f"n_{j}") < small_n
+        brackets += [
+            F.when(small, F.col(f"min_{j}")).otherwise(F.col(f"sk_{j}")[slot]).alias(f"lo_{i}"),
+            F.when(small, F.col(f"max_{j}")).otherwise(F.col(f"sk_{j}")[slot + 1]).alias(f"hi_{i}"),
+        ]
+    stats = stats.select(*groups, *[F.col(f"n_{j}") for j in range(len(columns))], *brackets)
 
     joined = base.alias("t").join(stats.alias("s"), null_safe_on(base, stats, groups)).select(
         *[F.col(f"t.{g}").alias(g) for g in groups],
-        "t.v",
+        *[F.col(f"t.v_{j}") for j in range(len(columns))],
         *[F.col(f"s.lo_{i}") for i in range(k)],
         *[F.col(f"s.hi_{i}") for i in range(k)],
     )
     # kind 0: a row below the bracket (value dropped); kind 1: a value inside it.
     entries = F.array(
         *[
-            F.when(F.col("v") < F.col(f"lo_{i}"), F.struct(F.lit(i).alias("i"), F.lit(0).alias("kind"), F.lit(None).cast("double").alias("x")))
-            .when(F.col("v") <= F.col(f"hi_{i}"), F.struct(F.lit(i).alias("i"), F.lit(1).alias("kind"), F.col("v").alias("x")))
-            for i in range(k)
+            F.when(
+                v(c) < F.col(f"lo_{i}"),
+                F.struct(F.lit(i).alias("i"), F.lit(0).alias("kind"), F.lit(None).cast("double").alias("x")),
+            ).when(
+                v(c) <= F.col(f"hi_{i}"),
+                F.struct(F.lit(i).alias("i"), F.lit(1).alias("kind"), v(c).alias("x")),
+            )
+            for i, (c, _, _) in enumerate(specs)
         ]
     )
     counted = (
@@ -107,15 +140,20 @@ def exact_percentiles(
 
     targets = stats.select(
         *groups,
-        "n",
-        F.explode(F.array(*[F.struct(F.lit(i).alias("i"), F.lit(p).alias("p")) for i, p in enumerate(probs)])).alias("q"),
-    ).select(*groups, "n", "q.i", (F.col("q.p") * (F.col("n") - 1)).alias("pos"))
+        F.explode(
+            F.array(
+                *[
+                    F.struct(F.lit(i).alias("i"), F.lit(p).alias("p"), F.col(f"n_{columns.index(c)}").alias("n"))
+                    for i, (c, p, _) in enumerate(specs)
+                ]
+            )
+        ).alias("q"),
+    ).select(*groups, "q.i", (F.col("q.p") * (F.col("q.n") - 1)).alias("pos"))
     targets = targets.withColumns({"r_lo": F.floor("pos"), "r_hi": F.ceil("pos"), "frac": F.col("pos") - F.floor("pos")})
 
     located = ranked.alias("r").join(targets.alias("g"), null_safe_on(ranked, targets, keys_i)).select(
         *[F.col(f"g.{g}").alias(g) for g in groups],
         F.col("g.i").alias("i"),
-        "g.n",
         "g.frac",
         "r.x",
         (F.col("r.upto") - F.col("r.copies")).alias("first_rank"),
@@ -126,12 +164,17 @@ def exact_percentiles(
     covers_lo = F.col("r_lo").between(F.col("first_rank"), F.col("last_rank"))
     covers_hi = F.col("r_hi").between(F.col("first_rank"), F.col("last_rank"))
     picked = located.groupBy(*keys_i).agg(
-        F.max("n").alias("n"),
         F.max("frac").alias("frac"),
         F.max(F.when(covers_lo, F.col("x"))).alias("v_lo"),
         F.max(F.when(covers_hi, F.col("x"))).alias("v_hi"),
     ).withColumn("value", F.col("v_lo") + F.col("frac") * (F.col("v_hi") - F.col("v_lo")))
-    return picked.groupBy(*groups).agg(
-        F.max("n").alias("n"),
-        *[F.max(F.when(F.col("i") == i, F.col("value"))).alias(names[i]) for i in range(k)],
+    values = picked.groupBy(*groups).agg(
+        *[F.max(F.when(F.col("i") == i, F.col("value"))).alias(name) for i, (_, _, name) in enumerate(specs)]
+    )
+    counts = stats.select(*groups, *[F.col(f"n_{j}").alias(f"n_{c}") for j, c in enumerate(columns)])
+    out = counts.alias("c").join(values.alias("x"), null_safe_on(counts, values, groups), "left")
+    return out.select(
+        *[F.col(f"c.{g}").alias(g) for g in groups],
+        *[F.col(f"c.n_{c}") for c in columns],
+        *[F.col(f"x.{name}") for _, _, name in specs],
     )

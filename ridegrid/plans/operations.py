@@ -13,7 +13,7 @@ from ridegrid.functions.text import is_yes
 from ridegrid.functions.time import month_index, month_label
 from ridegrid.functions.validity import FARE, PICKUP_ID, present_number
 from ridegrid.operators.lookup import attach, checked_broadcast
-from ridegrid.operators.percentiles import exact_percentiles, null_safe_on
+from ridegrid.operators.percentiles import exact_percentiles, exact_percentiles_of, null_safe_on
 from ridegrid.plans.common import CLEAN_ZONES_SQL, VALID_TRIPS_SQL, trips_and_clean_zones, valid_trips
 from ridegrid.plans.reports import pickup_role
 from ridegrid.sources import tables
@@ -360,26 +360,15 @@ def trip_duration_percentiles(spark: SparkSession, root: str) -> DataFrame:
     rows = attach(
         valid_trips(trips).select(PICKUP_ID, "trip_time", "trip_miles"), pickup_role(zones, ("Borough",)), PICKUP_ID
     )
-    probs = [0.25, 0.5, 0.75, 0.9]
-    times = exact_percentiles(rows, ["pickup_borough"], "trip_time", probs, ["time_p25", "time_p50", "time_p75", "time_p90"])
-    miles = exact_percentiles(
-        rows, ["pickup_borough"], "trip_miles", probs, ["miles_p25", "miles_p50", "miles_p75", "miles_p90"]
-    )
+    probs = [(0.25, "p25"), (0.5, "p50"), (0.75, "p75"), (0.9, "p90")]
+    specs = [("trip_time", p, f"time_{n}") for p, n in probs] + [("trip_miles", p, f"miles_{n}") for p, n in probs]
+    pct = exact_percentiles_of(rows, ["pickup_borough"], specs)
     counts = rows.groupBy("pickup_borough").agg(F.count(F.lit(1)).alias("trip_count"))
-    keys = ["pickup_borough"]
-    out = counts.alias("c").join(times.alias("t"), null_safe_on(counts, times, keys), "left")
-    out = out.join(miles.alias("m"), F.col("c.pickup_borough").eqNullSafe(F.col("m.pickup_borough")), "left")
+    out = counts.alias("c").join(pct.alias("t"), null_safe_on(counts, pct, ["pickup_borough"]), "left")
     return out.select(
         F.col("c.pickup_borough").alias("pickup_borough"),
         F.col("c.trip_count").alias("trip_count"),
-        "t.time_p25",
-        "t.time_p50",
-        "t.time_p75",
-        "t.time_p90",
-        "m.miles_p25",
-        "m.miles_p50",
-        "m.miles_p75",
-        "m.miles_p90",
+        *[F.col(f"t.{name}") for _, _, name in specs],
     )
 
 

@@ -74,7 +74,7 @@ def borough_summary_from_partials(parts: DataFrame, zones: DataFrame) -> DataFra
         "pickup_borough",
         "trip_count",
         round_half_up(F.col("fare_sum") / F.col("trip_count")).alias("avg_fare"),
-    ).orderBy(F.col("trip_count").desc(), "pickup_borough")
+    )
 
 
 def borough_summary_from(trips: DataFrame, zones: DataFrame) -> DataFrame:
@@ -104,7 +104,7 @@ def borough_summary_half_even_from_partials(parts: DataFrame, zones: DataFrame)
         "pickup_borough",
         "trip_count",
         round_half_even(F.col("fare_sum") / F.col("trip_count")).alias("avg_fare"),
-    ).orderBy(F.col("trip_count").desc(), "pickup_borough")
+    )
 
 
 def borough_summary_half_even(spark: SparkSession, root: str) -> DataFrame:
@@ -176,8 +176,7 @@ def top_zones_from_partials(parts: DataFrame, zones: DataFrame, n: int = 3) -> D
     """Busiest pickup zone names per pickup borough, ties included."""
     joined = attach(parts, pickup_role(zones), PICKUP_ID)
     counts = merge_partials(joined, ["pickup_borough", "pickup_zone"], with_sum=False)
-    ranked = top_n_with_ties(counts, ["pickup_borough"], "trip_count", n)
-    return ranked.orderBy("pickup_borough", "rank", "pickup_zone")
+    return top_n_with_ties(counts, ["pickup_borough"], "trip_count", n)
 
 
 def top_zones(spark: SparkSession, root: str) -> DataFrame:
@@ -215,9 +214,7 @@ def top_locations_from_partials(parts: DataFrame, na_zones: DataFrame, n: int =
     )
     joined = attach(parts.select(PICKUP_ID, "trip_count"), dim, PICKUP_ID, how="inner")
     ranked = top_n_with_ties(joined, ["pickup_borough"], "trip_count", n)
-    return ranked.select(
-        PICKUP_ID, "pickup_borough", "pickup_zone", "service_zone", "trip_count", "rank"
-    ).orderBy("pickup_borough", "rank", PICKUP_ID)
+    return ranked.select(PICKUP_ID, "pickup_borough", "pickup_zone", "service_zone", "trip_count", "rank")
 
 
 def top_locations(spark: SparkSession, root: str) -> DataFrame:

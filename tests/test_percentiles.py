@@ -45,3 +45,19 @@ def test_matches_brute_force(spark):
             for p in probs:
                 name = f"p{int(round(p * 100))}"
                 assert math.isclose(got[g][name], brute(values, p), rel_tol=1e-12, abs_tol=1e-12), (g, p, accuracy)
+
+
+def test_several_columns_in_one_pass(spark):
+    from ridegrid.operators.percentiles import exact_percentiles_of
+
+    rnd = random.Random(11)
+    rows = [("a" if i % 3 else None, float(rnd.randint(0, 50)), None if i % 7 == 0 else rnd.random()) for i in range(5000)]
+    df = spark.createDataFrame(rows, "g string, x double, y double")
+    specs = [("x", 0.5, "x50"), ("y", 0.1, "y10"), ("x", 0.9, "x90"), ("y", 0.75, "y75")]
+    got = {r.g: r for r in exact_percentiles_of(df, ["g"], specs, accuracy=50).collect()}
+    for g in ("a", None):
+        xs = [x for gg, x, _ in rows if gg == g]
+        ys = [y for gg, _, y in rows if gg == g and y is not None]
+        assert got[g].n_x == len(xs) and got[g].n_y == len(ys)
+        assert math.isclose(got[g].x50, brute(xs, 0.5)) and math.isclose(got[g].x90, brute(xs, 0.9))
+        assert math.isclose(got[g].y10, brute(ys, 0.1)) and math.isclose(got[g].y75, brute(ys, 0.75))
