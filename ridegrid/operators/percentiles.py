@@ -12,9 +12,10 @@ with two scans of the input:
 
 1. Per group: ``n``, ``min``, ``max`` and a quantile sketch
    (``percentile_approx``, whose rank error is at most ``n / accuracy``) read
-   at ``p - 3/accuracy`` and ``p + 3/accuracy``.  For ``n >= 8 * accuracy``
-   these two values bracket ranks ``floor(x)`` and ``ceil(x)`` with at least
-   eight ranks to spare; smaller groups use ``[min, max]`` as the bracket.
+   at ``p - 3/accuracy`` and ``p + 3/accuracy``.  Those values lie at least
+   ``2 n / accuracy`` ranks below and above ``p n``, so for
+   ``n >= 2 * accuracy`` they bracket ranks ``floor(x)`` and ``ceil(x)`` with
+   at least three ranks to spare; smaller groups use ``[min, max]``.
 2. Each row is mapped, per requested ``p``, to "below the bracket" or to its
    value if inside the bracket, and counted by (group, p, value) with map-side
    partial aggregation.  A bracket spans about ``6 n / accuracy`` ranks, so a
@@ -23,8 +24,9 @@ with two scans of the input:
    gives every kept value its rank range, and the two target ranks are read
    off.
 
-The per-group tables are joined without a broadcast hint; adaptive execution
-broadcasts them once their real size is known.
+The per-group statistics are materialised once (checkpoint) and broadcast to
+the second scan after a row-count check; the other per-group tables are small
+aggregates that adaptive execution broadcasts once their size is known.
 """
 from __future__ import annotations
 
@@ -33,6 +35,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ridegrid.operators.lookup import checked_broadcast
+from ridegrid.session import ensure_checkpoint_dir
+
 DEFAULT_ACCURACY = 10_000
 
 
@@ -58,7 +63,7 @@ def exact_percentiles(
     """
     names = list(names) if names is not None else [f"p{int(round(p * 100))}" for p in probs]
     out = exact_percentiles_of(df, groups, [(value, p, name) for p, name in zip(probs, names)], accuracy)
-    return out.withColumnRenamed(f"n_{value}", "n")
+    return out.drop("rows").withColumnRenamed(f"n_{value}", "n")
 
 
 def exact_percentiles_of(
@@ -70,15 +75,16 @@ def exact_percentiles_of(
     """Percentiles of several columns per group in the same two scans.
 
     ``specs`` lists ``(value column, probability, output name)``.  Returns
-    ``*groups``, ``n_<column>`` (non-null values of each column) and one column
-    per spec; each column's NULLs are ignored for that column only.
+    ``*groups``, ``rows`` (all rows of the group), ``n_<column>`` (non-null
+    values of each column) and one column per spec; each column's NULLs are
+    ignored for that column only.
     """
     groups = list(groups)
     specs = [(c, float(p), name) for c, p, name in specs]
     k = len(specs)
     columns = list(dict.fromkeys(c for c, _, _ in specs))
     margin = 3.0 / accuracy
-    small_n = 8 * accuracy
+    small_n = 2 * accuracy
 
     def v(c: str):
         return F.col(f"v_{columns.index(c)}")
@@ -95,7 +101,7 @@ def exact_percentiles_of(
             F.max(v(c)).alias(f"max_{j}"),
             F.percentile_approx(v(c), sketch_q[c], accuracy).alias(f"sk_{j}"),
         ]
-    stats = base.groupBy(*groups).agg(*aggs)
+    stats = base.groupBy(*groups).agg(F.count(F.lit(1)).alias("rows"), *aggs)
     brackets = []
     seen = {c: 0 for c in columns}
     for i, (c, p, _) in enumerate(specs):
@@ -107,9 +113,12 @@ def exact_percentiles_of(
             F.when(small, F.col(f"min_{j}")).otherwise(F.col(f"sk_{j}")[slot]).alias(f"lo_{i}"),
             F.when(small, F.col(f"max_{j}")).otherwise(F.col(f"sk_{j}")[slot + 1]).alias(f"hi_{i}"),
         ]
-    stats = stats.select(*groups, *[F.col(f"n_{j}") for j in range(len(columns))], *brackets)
+    stats = stats.select(*groups, "rows", *[F.col(f"n_{j}") for j in range(len(columns))], *brackets)
+    # One row per group, read three times below: materialised once, lineage cut.
+    ensure_checkpoint_dir(df.sparkSession)
+    stats = stats.checkpoint(eager=True)
 
-    joined = base.alias("t").join(stats.alias("s"), null_safe_on(base, stats, groups)).select(
+    joined = base.alias("t").join(checked_broadcast(stats).alias("s"), null_safe_on(base, stats, groups)).select(
         *[F.col(f"t.{g}").alias(g) for g in groups],
         *[F.col(f"t.v_{j}") for j in range(len(columns))],
         *[F.col(f"s.lo_{i}") for i in range(k)],
@@ -171,10 +180,11 @@ def exact_percentiles_of(
     values = picked.groupBy(*groups).agg(
         *[F.max(F.when(F.col("i") == i, F.col("value"))).alias(name) for i, (_, _, name) in enumerate(specs)]
     )
-    counts = stats.select(*groups, *[F.col(f"n_{j}").alias(f"n_{c}") for j, c in enumerate(columns)])
+    counts = stats.select(*groups, "rows", *[F.col(f"n_{j}").alias(f"n_{c}") for j, c in enumerate(columns)])
     out = counts.alias("c").join(values.alias("x"), null_safe_on(counts, values, groups), "left")
     return out.select(
         *[F.col(f"c.{g}").alias(g) for g in groups],
+        "c.rows",
         *[F.col(f"c.n_{c}") for c in columns],
         *[F.col(f"x.{name}") for _, _, name in specs],
     )

@@ -363,13 +363,7 @@ def trip_duration_percentiles(spark: SparkSession, root: str) -> DataFrame:
     probs = [(0.25, "p25"), (0.5, "p50"), (0.75, "p75"), (0.9, "p90")]
     specs = [("trip_time", p, f"time_{n}") for p, n in probs] + [("trip_miles", p, f"miles_{n}") for p, n in probs]
     pct = exact_percentiles_of(rows, ["pickup_borough"], specs)
-    counts = rows.groupBy("pickup_borough").agg(F.count(F.lit(1)).alias("trip_count"))
-    out = counts.alias("c").join(pct.alias("t"), null_safe_on(counts, pct, ["pickup_borough"]), "left")
-    return out.select(
-        F.col("c.pickup_borough").alias("pickup_borough"),
-        F.col("c.trip_count").alias("trip_count"),
-        *[F.col(f"t.{name}") for _, _, name in specs],
-    )
+    return pct.select("pickup_borough", F.col("rows").alias("trip_count"), *[name for _, _, name in specs])
 
 
 TRIP_DURATION_PERCENTILES_SQL = f"""
