@@ -165,21 +165,35 @@ def trips_per_pickup_month(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 class BatchWatermark:
-    """Greatest pickup time per committed batch, as a table partitioned by batch id."""
+    """Greatest pickup time per committed batch, as a table partitioned by batch id.
+
+    The values are also kept in driver memory while the query runs; the table
+    is read only when a (re)started query processes its first batch.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
+        self._known: dict[int, dt.datetime | None] | None = None
+
+    def _load(self) -> dict[int, dt.datetime | None]:
+        if self._known is None:
+            marks = _read(self.spark, self.folder, "batch_id bigint, max_pickup timestamp_ntz")
+            self._known = {r.batch_id: r.max_pickup for r in marks.collect()}
+        return self._known
 
-    def before(self, batch_id: int) -> dt.datetime | None:
-        marks = _read(self.spark, self.folder, "batch_id bigint, max_pickup timestamp_ntz")
-        return marks.where(F.col("batch_id") < batch_id).agg(F.max("max_pickup")).first()[0]
+    def before(self, batch_id: int) -> tuple[dt.datetime | None, int | None]:
+        """(greatest pickup time of the batches before ``batch_id``, the last such batch)."""
+        known = {b: t for b, t in self._load().items() if b < batch_id}
+        times = [t for t in known.values() if t is not None]
+        return (max(times) if times else None), (max(known) if known else None)
 
     def record(self, batch_id: int, max_pickup: dt.datetime | None) -> None:
         row = self.spark.createDataFrame([(batch_id, max_pickup)], "batch_id bigint, max_pickup timestamp_ntz")
         row.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(
             self.folder
         )
+        self._load()[batch_id] = max_pickup
 
 
 def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
@@ -209,6 +223,9 @@ def sliding_hour_windows(df: DataFrame) -> DataFrame:
     return df.select(PICKUP_ID, w.start.alias("window_start"))
 
 
+WINDOW_STATE_SCHEMA = "PULocationID bigint, window_start timestamp_ntz, trip_count bigint"
+
+
 def windowed_counts(
     spark: SparkSession,
     landing_dir: str,
@@ -219,50 +236,49 @@ def windowed_counts(
 ) -> None:
     """Valid-trip counts per (pickup id, window) with a row-level watermark ``T - delay``.
 
-    Windows whose end the watermark has passed are appended once to
-    ``<out_dir>/emitted``; open windows are kept in ``<out_dir>/open`` (one
-    version per batch); dropped late rows go to ``<out_dir>/late``.
+    Windows whose end the watermark has passed are written once to
+    ``<out_dir>/emitted`` (partition of the batch that closed them); windows
+    still open are written as one folder per batch, ``<out_dir>/open/v=<batch>``,
+    and the next batch reads the previous version; rows dropped as late go to
+    ``<out_dir>/late``.  The batch's greatest pickup time is recorded last, so a
+    batch is complete once its watermark row exists.
     """
     marks = BatchWatermark(spark, f"{out_dir}/watermark")
-    state_schema = "PULocationID bigint, window_start timestamp_ntz, trip_count bigint, batch_id bigint"
 
     def process(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        t_prev = marks.before(batch_id)
+        t_prev, last = marks.before(batch_id)
         w_prev = t_prev - delay if t_prev is not None else None
         kept, late = _split_late(batch, w_prev)
-        _write_batch(late.drop("batch_id"), f"{out_dir}/late", batch_id)
+        if w_prev is not None:
+            _write_batch(late, f"{out_dir}/late", batch_id)
         counts = windows(kept.where(valid_trip())).groupBy(PICKUP_ID, "window_start").agg(
             F.count(F.lit(1)).alias("trip_count")
         )
-        open_all = _read(spark, f"{out_dir}/open", state_schema)
-        last = open_all.where(F.col("batch_id") < batch_id).agg(F.max("batch_id")).first()[0]
-        previous = open_all.where(F.col("batch_id") == F.lit(last)).drop("batch_id") if last is not None else None
-        merged = counts if previous is None else previous.unionByName(counts)
-        merged = merged.groupBy(PICKUP_ID, "window_start").agg(F.sum("trip_count").alias("trip_count"))
+        if last is not None:
+            counts = spark.read.schema(WINDOW_STATE_SCHEMA).parquet(f"{out_dir}/open/v={last}").unionByName(counts)
+        merged = counts.groupBy(PICKUP_ID, "window_start").agg(F.sum("trip_count").alias("trip_count"))
         batch_max = batch.agg(F.max("pickup_datetime")).first()[0]
         t_new = max([t for t in (t_prev, batch_max) if t is not None], default=None)
         if t_new is not None:
             closes = F.col("window_start") + F.lit(window_length) <= F.lit(t_new - delay)
         else:
             closes = F.lit(False)
-        merged = merged.checkpoint(eager=True)
         _write_batch(merged.where(closes), f"{out_dir}/emitted", batch_id)
-        _write_batch(merged.where(~closes), f"{out_dir}/open", batch_id)
+        merged.where(~closes).write.mode("overwrite").parquet(f"{out_dir}/open/v={batch_id}")
         marks.record(batch_id, t_new)
         batch.unpersist()
 
-    ensure_checkpoint_dir(spark)
     _run(file_stream(spark, landing_dir).writeStream.foreachBatch(process).option("checkpointLocation", f"{out_dir}/_checkpoint"))
 
 
 def final_window_counts(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Emitted windows plus the windows still open after the last batch."""
-    schema = "PULocationID bigint, window_start timestamp_ntz, trip_count bigint, batch_id bigint"
-    emitted = _read(spark, f"{out_dir}/emitted", schema).drop("batch_id")
-    open_all = _read(spark, f"{out_dir}/open", schema)
-    last = open_all.agg(F.max("batch_id")).first()[0]
-    still_open = open_all.where(F.col("batch_id") == F.lit(last)).drop("batch_id")
+    """Emitted windows plus the windows still open after the last committed batch."""
+    emitted = _read(spark, f"{out_dir}/emitted", WINDOW_STATE_SCHEMA + ", batch_id bigint").drop("batch_id")
+    _, last = BatchWatermark(spark, f"{out_dir}/watermark").before(2**62)
+    if last is None:
+        return emitted
+    still_open = spark.read.schema(WINDOW_STATE_SCHEMA).parquet(f"{out_dir}/open/v={last}")
     return emitted.unionByName(still_open)
 
 
