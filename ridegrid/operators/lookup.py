@@ -62,6 +62,7 @@ def clean_zones(
     NULL lowest), so the choice does not depend on file order.  With
     ``na_tokens`` the given texts are first read as missing.
     """
+    columns = list(dict.fromkeys([*columns, *[c for c in required if c not in columns]]))
     df = zones.select(*columns)
     text_cols = [c for c in columns if c != LOCATION_ID]
     if na_tokens is not None:
