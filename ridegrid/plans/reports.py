@@ -542,3 +542,53 @@ SELECT CASE grouping(pickup_borough, pickup_zone) WHEN 0 THEN 'zone' WHEN 1 THEN
        pickup_borough, pickup_zone, count(*) AS trip_count, sum(base_passenger_fare) AS fare_total
 FROM e GROUP BY ROLLUP (pickup_borough, pickup_zone)
 """
+
+
+# --------------------------------------------------------------------------
+# the dropoff role and licences
+
+
+def dropoff_top_zones(spark: SparkSession, root: str, n: int = 3) -> DataFrame:
+    """The three busiest dropoff zone names in each dropoff borough by valid trips, ties included."""
+    trips, zones = trips_and_clean_zones(spark, root)
+    parts = partials(valid_trips(trips), [DROPOFF_ID])
+    joined = attach(parts, dropoff_role(zones), DROPOFF_ID)
+    counts = merge_partials(joined, ["dropoff_borough", "dropoff_zone"], with_sum=False)
+    return top_n_with_ties(counts, ["dropoff_borough"], "trip_count", n)
+
+
+DROPOFF_TOP_ZONES_SQL = f"""
+WITH {VALID_TRIPS_SQL}, {CLEAN_ZONES_SQL},
+counts AS (
+  SELECT z.Borough AS dropoff_borough, z.Zone AS dropoff_zone, count(*) AS trip_count
+  FROM valid t LEFT JOIN clean_zones z ON t.DOLocationID = z.LocationID
+  GROUP BY ALL
+)
+SELECT * FROM (
+  SELECT *, CAST(rank() OVER (PARTITION BY dropoff_borough ORDER BY trip_count DESC) AS BIGINT) AS rank
+  FROM counts
+) WHERE rank <= 3
+"""
+
+
+def borough_summary_by_licence(spark: SparkSession, root: str) -> DataFrame:
+    """Valid trips and mean fare (half up, 2 decimals) per pickup borough and licence."""
+    trips, zones = trips_and_clean_zones(spark, root)
+    parts = partials(valid_trips(trips), [PICKUP_ID, "hvfhs_license_num"], FARE)
+    joined = attach(parts, pickup_role(zones, ("Borough",)), PICKUP_ID)
+    merged = merge_partials(joined, ["pickup_borough", "hvfhs_license_num"])
+    return merged.select(
+        "pickup_borough",
+        "hvfhs_license_num",
+        "trip_count",
+        round_half_up(F.col("fare_sum") / F.col("trip_count")).alias("avg_fare"),
+    )
+
+
+BOROUGH_SUMMARY_BY_LICENCE_SQL = f"""
+WITH {VALID_TRIPS_SQL}, {CLEAN_ZONES_SQL}
+SELECT z.Borough AS pickup_borough, t.hvfhs_license_num, count(*) AS trip_count,
+       {sql_round_half_up("avg(t.base_passenger_fare)")} AS avg_fare
+FROM valid t LEFT JOIN clean_zones z ON t.PULocationID = z.LocationID
+GROUP BY ALL
+"""

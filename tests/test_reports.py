@@ -11,6 +11,7 @@ ROUNDED = {
     "borough_summary_half_even",
     "dropoff_borough_summary",
     "monthly_borough_summary",
+    "borough_summary_by_licence",
 }
 
 CASES = [
@@ -30,6 +31,8 @@ CASES = [
     ("fare_per_mile_by_borough", reports.fare_per_mile_by_borough, reports.FARE_PER_MILE_BY_BOROUGH_SQL),
     ("tip_rate_by_borough", reports.tip_rate_by_borough, reports.TIP_RATE_BY_BOROUGH_SQL),
     ("borough_zone_rollup", reports.borough_zone_rollup, reports.BOROUGH_ZONE_ROLLUP_SQL),
+    ("dropoff_top_zones", reports.dropoff_top_zones, reports.DROPOFF_TOP_ZONES_SQL),
+    ("borough_summary_by_licence", reports.borough_summary_by_licence, reports.BOROUGH_SUMMARY_BY_LICENCE_SQL),
 ]
 
 
