@@ -10,7 +10,7 @@ from ridegrid.operators.lookup import attach, checked_broadcast, clean_zones
 from ridegrid.operators.percentiles import exact_percentiles, null_safe_on
 from ridegrid.plans.common import CLEAN_ZONES_SQL, VALID_TRIPS_SQL, trips_and_clean_zones, valid_trips
 from ridegrid.plans.reports import borough_summary_from_partials, pickup_role
-from ridegrid.session import run_folder
+from ridegrid.session import ensure_checkpoint_dir, run_folder
 from ridegrid.sources.schema import TRIP_COLUMNS
 from ridegrid.sources import tables
 
@@ -273,6 +273,9 @@ def fare_outliers(spark: SparkSession, root: str, k: float = 3.0) -> DataFrame:
     )
     rows = attach(v, pickup_role(zones, ("Borough",)), PICKUP_ID).select("pickup_borough", "fpm")
     quart = exact_percentiles(rows, ["pickup_borough"], "fpm", [0.25, 0.75], ["q1", "q3"])
+    # One row per borough: materialised, then broadcast to the row-level pass.
+    ensure_checkpoint_dir(spark)
+    quart = checked_broadcast(quart.checkpoint(eager=True))
     iqr = F.col("q.q3") - F.col("q.q1")
     joined = rows.alias("r").join(quart.alias("q"), null_safe_on(rows, quart, ["pickup_borough"]))
     outlier = (F.col("r.fpm") < F.col("q.q1") - k * iqr) | (F.col("r.fpm") > F.col("q.q3") + k * iqr)

@@ -214,7 +214,7 @@ WindowAssigner = Callable[[DataFrame], DataFrame]
 
 def hourly_windows(df: DataFrame) -> DataFrame:
     """Whole clock hours: one window per row."""
-    return df.select(PICKUP_ID, F.date_trunc("hour", F.col("pickup_datetime")).alias("window_start"))
+    return df.select(PICKUP_ID, F.window("pickup_datetime", "1 hour").start.alias("window_start"))
 
 
 def sliding_hour_windows(df: DataFrame) -> DataFrame:
