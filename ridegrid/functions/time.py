@@ -6,8 +6,10 @@ from pyspark.sql import functions as F
 
 
 def month_label(ts: Column) -> Column:
-    """``YYYY-MM`` of a timestamp, as stored (no time zone change)."""
-    return F.date_format(ts, "yyyy-MM")
+    """``YYYY-MM`` of a wall-clock timestamp, from its date fields, so the session time zone
+    never shifts a trip into another month."""
+    d = F.to_date(ts)
+    return F.format_string("%04d-%02d", F.year(d), F.month(d))
 
 
 def month_index(label: Column) -> Column:
