@@ -4,7 +4,8 @@ Arrow-batched Python steps (``mapInPandas``) run in Python workers on the
 executors, which must be able to import ``ridegrid``.  On a cluster the package
 is normally passed with ``--py-files``; :func:`ship_package` does the same for
 an existing session by zipping the package on the driver and handing it to
-``SparkContext.addPyFile``, once per session.
+``SparkContext.addPyFile``, once per session.  The steps that run Python on the
+executors call it before they start.
 """
 from __future__ import annotations
 

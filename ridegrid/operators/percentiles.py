@@ -138,7 +138,8 @@ def exact_percentiles_of(
         ]
     )
     counted = (
-        joined.select(*groups, F.explode(F.filter(entries, lambda e: e.isNotNull())).alias("e"))
+        joined.select(*groups, F.explode(entries).alias("e"))
+        .where(F.col("e").isNotNull())
         .select(*groups, "e.i", "e.kind", "e.x")
         .groupBy(*groups, "i", "kind", "x")
         .agg(F.count(F.lit(1)).alias("copies"))

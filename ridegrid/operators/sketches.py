@@ -19,6 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ridegrid.deploy import ship_package
+
 
 def _fold(summary: pd.Series, counts: pd.Series, k: int) -> pd.Series:
     merged = summary.add(counts, fill_value=0) if len(summary) else counts.astype("int64")
@@ -47,12 +49,16 @@ def misra_gries_summaries(df: DataFrame, keys: Sequence[str], k: int) -> DataFra
             seen += len(pdf)
             counts = pdf.groupby(keys, dropna=False).size()
             summary = _fold(summary, counts, k)
+        total = pd.DataFrame({**{c: [None] for c in keys}, "counter": [seen], "is_total": [True]})
+        if len(summary) == 0:
+            yield total
+            return
         rows = summary.reset_index()
         rows.columns = keys + ["counter"]
         rows["is_total"] = False
-        total = pd.DataFrame({**{c: [None] for c in keys}, "counter": [seen], "is_total": [True]})
-        yield pd.concat([rows, total], ignore_index=True) if len(rows) else total
+        yield pd.concat([rows, total], ignore_index=True)
 
+    ship_package(df.sparkSession)
     return df.select(*keys).mapInPandas(summarize, out_schema)
 
 

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ridegrid.deploy import ship_package
 from ridegrid.sources.schema import LANDING_SCHEMA
 
 # File names of monthly landing files: hv_trips_YYYY-MM.parquet (case-sensitive).
@@ -128,6 +129,7 @@ def _profile_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def profiles(spark: SparkSession, folder: str, glob: str = MONTHLY_GLOB) -> DataFrame:
     """Per matching file: ``file_name, month, row_count, column_count, columns, schema`` from its footer."""
     files = manifest(spark, folder, glob)
+    ship_package(spark)
     prof = files.select("path").mapInPandas(_profile_batches, PROFILE_SCHEMA)
     return files.join(prof, "path").select(
         "path", "file_name", "month", "row_count", "column_count", "columns", "schema"

@@ -86,3 +86,11 @@ def test_one_percent_sample_is_roughly_one_percent(spark, data_dir):
     sampled = sum(r.sampled_trips for r in got)
     exact = sum(r.trip_count for r in reports.borough_summary(spark, root).collect())
     assert abs(sampled - 0.01 * exact) < 5 * (0.01 * exact) ** 0.5
+
+
+def test_heavy_hitters_with_empty_partitions(spark):
+    df = spark.createDataFrame([(1, 1)] * 50 + [(2, 2)] * 5, "a long, b long").repartition(16)
+    got = {(r.a, r.b): (r.est_count, r.n) for r in heavy_hitters(df, ["a", "b"], 0.5, 4).collect()}
+    assert got == {(1, 1): (50, 55)}
+    empty = spark.createDataFrame([], "a long, b long").repartition(3)
+    assert heavy_hitters(empty, ["a", "b"], 0.5, 4).count() == 0
