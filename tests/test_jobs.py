@@ -308,3 +308,12 @@ def test_upsert_by_pickup_month_is_idempotent(spark, scratch):
     months = {(r.PULocationID, r.source_month) for r in df.collect()}
     assert (1, "2021-01") in months and (None, "2021-02") in months
     assert not any(math.isnan(r.base_passenger_fare) and r.source_month == "2021-02" for r in df.collect())
+
+
+def test_command_line_runs_the_report(spark, hand_case):
+    from ridegrid.__main__ import main
+
+    folder, zones, out = hand_case
+    main(["report", "--landing", folder, "--zones", zones, "--out", os.path.join(out, "cli"), "--variant", "join_first"])
+    rows = spark.read.parquet(os.path.join(out, "cli", "borough_summary")).collect()
+    assert [(r.pickup_borough, r.trip_count) for r in rows] == [("North", 13), ("South", 6), ("Other", 1)]
