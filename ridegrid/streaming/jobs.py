@@ -7,11 +7,11 @@ checkpoint, so a stopped job resumes where it left off and never reads a file
 twice.  Jobs are started with the ``availableNow`` trigger: they process every
 file present and stop; a scheduler starts them again when files arrive.
 
-Late data.  The jobs with a one-day rule drop a row when its pickup time is
+Late data.  The jobs with a late-data rule drop a row when its pickup time is
 earlier than ``T - delay``, where ``T`` is the greatest pickup time of all
-earlier files.  Spark's built-in watermark drops late rows per event-time
-*window* (a row is kept while its window is open), so these jobs keep their own
-row-level watermark: a ``foreachBatch`` step records each batch's greatest
+earlier files.  Spark's built-in watermark judges late rows per event-time
+*window* and against the watermark of the batch before the previous one, so
+these jobs keep their own row-level watermark: a ``foreachBatch`` step records each batch's greatest
 pickup time in a small table keyed by batch id, filters the batch against the
 previous batches' value, and keeps still-open windows as a versioned state
 table.  Every output write is keyed by batch id and replaces only that batch's
@@ -30,7 +30,8 @@ from pyspark.sql import types as T
 from ridegrid.functions.rounding import round_half_up
 from ridegrid.functions.time import month_label
 from ridegrid.functions.validity import FARE, PICKUP_ID, valid_trip
-from ridegrid.operators.lookup import attach, checked_broadcast
+from ridegrid.operators.lookup import checked_broadcast
+from ridegrid.operators.percentiles import null_safe_on
 from ridegrid.plans.reports import pickup_role
 from ridegrid.session import ensure_checkpoint_dir
 from ridegrid.sources.landing import MONTHLY_GLOB, month_of
@@ -135,31 +136,6 @@ def partition_rows(spark: SparkSession, table_dir: str) -> DataFrame:
     )
 
 
-# --------------------------------------------------------------------------
-# deduplication with bounded state
-
-
-def stream_dedupe(spark: SparkSession, landing_dir: str, table_dir: str, delay: str = "62 days") -> None:
-    """Emit each trip once; rows more than ``delay`` behind the stream's pickup-time watermark
-    are dropped, and so is the deduplication state for them, which bounds the state."""
-    rows = file_stream(spark, landing_dir).withColumn("event_time", wall_clock_instant(F.col("pickup_datetime")))
-    unique = rows.withWatermark("event_time", delay).dropDuplicates([*TRIP_COLUMNS, "event_time"])
-    _run(
-        unique.drop("event_time")
-        .writeStream.format("parquet")
-        .option("path", table_dir)
-        .option("checkpointLocation", f"{table_dir}_checkpoint")
-    )
-
-
-def trips_per_pickup_month(spark: SparkSession, table_dir: str) -> DataFrame:
-    return (
-        spark.read.parquet(table_dir)
-        .groupBy(month_label(F.col("pickup_datetime")).alias("pickup_month"))
-        .agg(F.count(F.lit(1)).alias("trip_count"))
-    )
-
-
 # --------------------------------------------------------------------------
 # row-level watermark with foreachBatch
 
@@ -202,11 +178,28 @@ def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     ).partitionBy("batch_id").parquet(path)
 
 
-def _split_late(batch: DataFrame, watermark: dt.datetime | None) -> tuple[DataFrame, DataFrame]:
-    if watermark is None:
-        return batch, batch.limit(0)
-    late = F.col("pickup_datetime") < F.lit(watermark)
-    return batch.where(~late | F.col("pickup_datetime").isNull()), batch.where(late)
+def file_watermarks(batch: DataFrame, t_prev: dt.datetime | None, delay: dt.timedelta):
+    """Per file of a micro-batch: its watermark ``T - delay``, where ``T`` is the greatest pickup
+    time of all earlier files (earlier batches and, in month order, earlier files of this
+    batch); also the greatest pickup time after the batch.  The first file of the stream has
+    no watermark.  Only one row per file reaches the driver."""
+    per_file = batch.groupBy("source_month").agg(F.max("pickup_datetime").alias("mx")).orderBy("source_month").collect()
+    marks = []
+    t = t_prev
+    for r in per_file:
+        marks.append((r.source_month, t - delay if t is not None else None))
+        if r.mx is not None:
+            t = r.mx if t is None else max(t, r.mx)
+    return marks, t
+
+
+def _split_late(batch: DataFrame, marks) -> tuple[DataFrame, DataFrame]:
+    """(kept rows, late rows): late when the pickup time is before its file's watermark."""
+    spark = batch.sparkSession
+    wm = spark.createDataFrame(marks, "source_month string, wm timestamp_ntz")
+    tagged = batch.join(F.broadcast(wm), "source_month", "left")
+    late = F.coalesce(F.col("pickup_datetime") < F.col("wm"), F.lit(False))
+    return tagged.where(~late).drop("wm"), tagged.where(late).drop("wm")
 
 
 WindowAssigner = Callable[[DataFrame], DataFrame]
@@ -233,6 +226,7 @@ def windowed_counts(
     windows: WindowAssigner,
     window_length: dt.timedelta,
     delay: dt.timedelta = dt.timedelta(days=1),
+    files_per_batch: int = 1,
 ) -> None:
     """Valid-trip counts per (pickup id, window) with a row-level watermark ``T - delay``.
 
@@ -241,25 +235,23 @@ def windowed_counts(
     still open are written as one folder per batch, ``<out_dir>/open/v=<batch>``,
     and the next batch reads the previous version; rows dropped as late go to
     ``<out_dir>/late``.  The batch's greatest pickup time is recorded last, so a
-    batch is complete once its watermark row exists.
+    batch is complete once its watermark row exists.  Watermarks are computed
+    per file, so results do not depend on ``files_per_batch``.
     """
     marks = BatchWatermark(spark, f"{out_dir}/watermark")
 
     def process(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         t_prev, last = marks.before(batch_id)
-        w_prev = t_prev - delay if t_prev is not None else None
-        kept, late = _split_late(batch, w_prev)
-        if w_prev is not None:
-            _write_batch(late, f"{out_dir}/late", batch_id)
+        file_marks, t_new = file_watermarks(batch, t_prev, delay)
+        kept, late = _split_late(batch, file_marks)
+        _write_batch(late, f"{out_dir}/late", batch_id)
         counts = windows(kept.where(valid_trip())).groupBy(PICKUP_ID, "window_start").agg(
             F.count(F.lit(1)).alias("trip_count")
         )
         if last is not None:
             counts = spark.read.schema(WINDOW_STATE_SCHEMA).parquet(f"{out_dir}/open/v={last}").unionByName(counts)
         merged = counts.groupBy(PICKUP_ID, "window_start").agg(F.sum("trip_count").alias("trip_count"))
-        batch_max = batch.agg(F.max("pickup_datetime")).first()[0]
-        t_new = max([t for t in (t_prev, batch_max) if t is not None], default=None)
         if t_new is not None:
             closes = F.col("window_start") + F.lit(window_length) <= F.lit(t_new - delay)
         else:
@@ -269,7 +261,78 @@ def windowed_counts(
         marks.record(batch_id, t_new)
         batch.unpersist()
 
-    _run(file_stream(spark, landing_dir).writeStream.foreachBatch(process).option("checkpointLocation", f"{out_dir}/_checkpoint"))
+    _run(
+        file_stream(spark, landing_dir, files_per_batch)
+        .writeStream.foreachBatch(process)
+        .option("checkpointLocation", f"{out_dir}/_checkpoint")
+    )
+
+
+# --------------------------------------------------------------------------
+# deduplication with bounded state
+
+
+def stream_dedupe(spark: SparkSession, landing_dir: str, table_dir: str, delay: str | dt.timedelta = "62 days",
+                  files_per_batch: int = 1) -> None:
+    """Append each trip once to ``table_dir``, dropping rows more than ``delay`` behind the
+    row-level watermark.
+
+    State is the set of trip identities already emitted whose pickup time is
+    not behind the watermark (``<table_dir>_state/v=<batch>``, one version per
+    batch): an equal trip behind the watermark would be late anyway, so older
+    identities are dropped from the state, which bounds it by ``delay``.
+    Copies inside a batch are collapsed by hash aggregation before the
+    anti-join with the state.  Emitted rows are written per batch id, so a
+    replayed batch writes the same rows again.
+    """
+    if isinstance(delay, str):
+        delay = _parse_days(delay)
+    identity = list(TRIP_COLUMNS)
+    marks = BatchWatermark(spark, f"{table_dir}_watermark")
+    state_dir = f"{table_dir}_state"
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        t_prev, last = marks.before(batch_id)
+        file_marks, t_new = file_watermarks(batch, t_prev, delay)
+        kept, _ = _split_late(batch, file_marks)
+        first = kept.groupBy(*identity).agg(F.min("source_month").alias("source_month"))
+        if last is not None:
+            seen = spark.read.parquet(f"{state_dir}/v={last}")
+            fresh = first.alias("n").join(seen.alias("s"), null_safe_on(first, seen, identity), "left_anti")
+        else:
+            seen, fresh = None, first
+        fresh = fresh.checkpoint(eager=True)
+        _write_batch(fresh, table_dir, batch_id)
+        keep_from = F.lit(t_new - delay) if t_new is not None else None
+        state = fresh.select(*identity) if seen is None else seen.unionByName(fresh.select(*identity))
+        if keep_from is not None:
+            state = state.where(F.col("pickup_datetime") >= keep_from)
+        state.write.mode("overwrite").parquet(f"{state_dir}/v={batch_id}")
+        marks.record(batch_id, t_new)
+        batch.unpersist()
+
+    ensure_checkpoint_dir(spark)
+    _run(
+        file_stream(spark, landing_dir, files_per_batch)
+        .writeStream.foreachBatch(process)
+        .option("checkpointLocation", f"{table_dir}_checkpoint")
+    )
+
+
+def _parse_days(text: str) -> dt.timedelta:
+    number, unit = text.split()
+    if not unit.startswith("day"):
+        raise ValueError(f"delay must be given in days, got {text!r}")
+    return dt.timedelta(days=int(number))
+
+
+def trips_per_pickup_month(spark: SparkSession, table_dir: str) -> DataFrame:
+    return (
+        spark.read.parquet(table_dir)
+        .groupBy(month_label(F.col("pickup_datetime")).alias("pickup_month"))
+        .agg(F.count(F.lit(1)).alias("trip_count"))
+    )
 
 
 def final_window_counts(spark: SparkSession, out_dir: str) -> DataFrame:
