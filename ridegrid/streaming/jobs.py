@@ -302,10 +302,10 @@ def stream_dedupe(spark: SparkSession, landing_dir: str, table_dir: str, delay:
             fresh = first.alias("n").join(seen.alias("s"), null_safe_on(first, seen, identity), "left_anti")
         else:
             seen, fresh = None, first
-        fresh = fresh.checkpoint(eager=True)
         _write_batch(fresh, table_dir, batch_id)
+        emitted = spark.read.schema(fresh.schema).parquet(f"{table_dir}/batch_id={batch_id}").select(*identity)
         keep_from = F.lit(t_new - delay) if t_new is not None else None
-        state = fresh.select(*identity) if seen is None else seen.unionByName(fresh.select(*identity))
+        state = emitted if seen is None else seen.unionByName(emitted)
         if keep_from is not None:
             state = state.where(F.col("pickup_datetime") >= keep_from)
         state.write.mode("overwrite").parquet(f"{state_dir}/v={batch_id}")
