@@ -317,3 +317,24 @@ def test_command_line_runs_the_report(spark, hand_case):
     main(["report", "--landing", folder, "--zones", zones, "--out", os.path.join(out, "cli"), "--variant", "join_first"])
     rows = spark.read.parquet(os.path.join(out, "cli", "borough_summary")).collect()
     assert [(r.pickup_borough, r.trip_count) for r in rows] == [("North", 13), ("South", 6), ("Other", 1)]
+
+
+def test_zone_dimension_load_and_merge(spark, scratch):
+    first = write_zones(
+        os.path.join(scratch, "v1.csv"), header=("service_zone", "Zone", "LocationID", "Borough"),
+        rows=[("Core", "Alpha", "1", "North"), ("Core", "Beta", "2", "North"), ("Core", "Zeta", "2", "North"),
+              ("", "Gamma", "3", "South"), ("Core", "", "4", "South"), ("Core", " Pad ", "5", "N/A")],
+    )
+    table = os.path.join(scratch, "zones")
+    loaded = {r.LocationID: (r.Borough, r.Zone, r.service_zone) for r in ingest.load_zone_lookup(spark, first, table).collect()}
+    assert loaded == {1: ("North", "Alpha", "Core"), 2: ("North", "Beta", "Core"), 3: ("South", "Gamma", None),
+                      5: ("N/A", " Pad ", "Core")}
+    second = write_zones(
+        os.path.join(scratch, "v2.csv"), header=("LocationID", "Borough", "Zone", "service_zone"),
+        rows=[("1", "North", "Alpha", "Core"), ("2", "North", "Beta East", "Core"), ("6", "West", "Delta", "Outer")],
+    )
+    merged = {r.LocationID: (r.Zone, r.changed) for r in ingest.merge_zone_update(spark, table, second).collect()}
+    assert merged == {1: ("Alpha", False), 2: ("Beta East", True), 3: ("Gamma", False), 5: (" Pad ", False),
+                      6: ("Delta", True)}
+    after = {r.LocationID: r.Zone for r in spark.read.parquet(table).collect()}
+    assert after == {1: "Alpha", 2: "Beta East", 3: "Gamma", 5: " Pad ", 6: "Delta"}
