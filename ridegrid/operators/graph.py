@@ -82,12 +82,9 @@ def pagerank(
                 break
         else:
             ranks = new.drop("old")
-    total = ranks.agg(F.sum("x").alias("total")).withColumn("one", F.lit(1))
-    return (
-        ranks.withColumn("one", F.lit(1))
-        .join(total, "one")
-        .select("node", (F.col("x") / F.col("total")).alias("score"))
-    )
+    ranks = _checkpoint(ranks)
+    total = ranks.agg(F.sum("x")).first()[0]
+    return ranks.select("node", (F.col("x") / F.lit(total)).alias("score"))
 
 
 def connected_components(edges: DataFrame, checkpoint_every: int = 3, max_iter: int = 1000) -> DataFrame:

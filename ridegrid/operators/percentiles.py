@@ -71,13 +71,15 @@ def exact_percentiles_of(
     groups: Sequence[str],
     specs: Sequence[tuple[str, float, str]],
     accuracy: int = DEFAULT_ACCURACY,
+    extra: dict[str, Column] | None = None,
 ) -> DataFrame:
     """Percentiles of several columns per group in the same two scans.
 
     ``specs`` lists ``(value column, probability, output name)``.  Returns
     ``*groups``, ``rows`` (all rows of the group), ``n_<column>`` (non-null
-    values of each column) and one column per spec; each column's NULLs are
-    ignored for that column only.
+    values of each column), the ``extra`` aggregates (name to aggregate
+    expression over ``df``, computed in the first scan) and one column per
+    spec; each column's NULLs are ignored for that column only.
     """
     groups = list(groups)
     specs = [(c, float(p), name) for c, p, name in specs]
@@ -89,7 +91,9 @@ def exact_percentiles_of(
     def v(c: str):
         return F.col(f"v_{columns.index(c)}")
 
-    base = df.select(*groups, *[F.col(c).cast("double").alias(f"v_{j}") for j, c in enumerate(columns)])
+    extra = dict(extra or {})
+    valued = df.withColumns({f"v_{j}": F.col(c).cast("double") for j, c in enumerate(columns)})
+    base = valued.select(*groups, *[f"v_{j}" for j in range(len(columns))])
     sketch_q = {c: [] for c in columns}
     for c, p, _ in specs:
         sketch_q[c] += [max(0.0, p - margin), min(1.0, p + margin)]
@@ -101,7 +105,9 @@ def exact_percentiles_of(
             F.max(v(c)).alias(f"max_{j}"),
             F.percentile_approx(v(c), sketch_q[c], accuracy).alias(f"sk_{j}"),
         ]
-    stats = base.groupBy(*groups).agg(F.count(F.lit(1)).alias("rows"), *aggs)
+    stats = valued.groupBy(*groups).agg(
+        F.count(F.lit(1)).alias("rows"), *aggs, *[agg.alias(name) for name, agg in extra.items()]
+    )
     brackets = []
     seen = {c: 0 for c in columns}
     for i, (c, p, _) in enumerate(specs):
@@ -113,7 +119,7 @@ def exact_percentiles_of(
             F.when(small, F.col(f"min_{j}")).otherwise(F.col(f"sk_{j}")[slot]).alias(f"lo_{i}"),
             F.when(small, F.col(f"max_{j}")).otherwise(F.col(f"sk_{j}")[slot + 1]).alias(f"hi_{i}"),
         ]
-    stats = stats.select(*groups, "rows", *[F.col(f"n_{j}") for j in range(len(columns))], *brackets)
+    stats = stats.select(*groups, "rows", *extra, *[F.col(f"n_{j}") for j in range(len(columns))], *brackets)
     # One row per group, read three times below: materialised once, lineage cut.
     ensure_checkpoint_dir(df.sparkSession)
     stats = stats.checkpoint(eager=True)
@@ -161,6 +167,7 @@ def exact_percentiles_of(
     ).select(*groups, "q.i", (F.col("q.p") * (F.col("q.n") - 1)).alias("pos"))
     targets = targets.withColumns({"r_lo": F.floor("pos"), "r_hi": F.ceil("pos"), "frac": F.col("pos") - F.floor("pos")})
 
+    targets = checked_broadcast(targets)
     located = ranked.alias("r").join(targets.alias("g"), null_safe_on(ranked, targets, keys_i)).select(
         *[F.col(f"g.{g}").alias(g) for g in groups],
         F.col("g.i").alias("i"),
@@ -181,11 +188,12 @@ def exact_percentiles_of(
     values = picked.groupBy(*groups).agg(
         *[F.max(F.when(F.col("i") == i, F.col("value"))).alias(name) for i, (_, _, name) in enumerate(specs)]
     )
-    counts = stats.select(*groups, "rows", *[F.col(f"n_{j}").alias(f"n_{c}") for j, c in enumerate(columns)])
+    counts = stats.select(*groups, "rows", *extra, *[F.col(f"n_{j}").alias(f"n_{c}") for j, c in enumerate(columns)])
     out = counts.alias("c").join(values.alias("x"), null_safe_on(counts, values, groups), "left")
     return out.select(
         *[F.col(f"c.{g}").alias(g) for g in groups],
         "c.rows",
+        *[F.col(f"c.{name}") for name in extra],
         *[F.col(f"c.n_{c}") for c in columns],
         *[F.col(f"x.{name}") for _, _, name in specs],
     )

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ridegrid.deploy import ship_package
+from ridegrid.session import ensure_checkpoint_dir
 
 
 def _fold(summary: pd.Series, counts: pd.Series, k: int) -> pd.Series:
@@ -75,7 +76,10 @@ def heavy_hitters(df: DataFrame, keys: Sequence[str], support: float, k: int | N
     slack = 1.0 / (k + 1)
     summaries = misra_gries_summaries(df, keys, k)
     merged = summaries.groupBy(*keys, "is_total").agg(F.sum("counter").alias("est_count"))
-    total = merged.where(F.col("is_total")).select(F.lit(1).alias("one"), F.col("est_count").alias("n"))
-    cands = merged.where(~F.col("is_total")).drop("is_total").withColumn("one", F.lit(1))
-    joined = cands.join(total, "one").drop("one")
-    return joined.where(F.col("est_count") >= (support - slack) * F.col("n"))
+    # The merged summaries hold at most one row per key seen in a summary; they
+    # are materialised once so the input is summarised in a single pass.
+    ensure_checkpoint_dir(df.sparkSession)
+    merged = merged.checkpoint(eager=True)
+    n = merged.where(F.col("is_total")).agg(F.coalesce(F.sum("est_count"), F.lit(0))).first()[0]
+    cands = merged.where(~F.col("is_total")).drop("is_total")
+    return cands.where(F.col("est_count") >= F.lit((support - slack) * n)).withColumn("n", F.lit(n).cast("long"))

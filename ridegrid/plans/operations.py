@@ -203,35 +203,31 @@ GROUP BY ALL
 
 
 def wait_time_by_licence(spark: SparkSession, root: str) -> DataFrame:
-    """Mean and exact median wait from request to pickup, per licence and pickup borough."""
+    """Mean and exact median wait from request to pickup, per licence and pickup borough.
+
+    One pass of the percentile operator also yields the counts, the mean and
+    the share of rows with an on-scene time, so the trips are read twice in
+    all (sketch pass and selection pass)."""
     trips, zones = trips_and_clean_zones(spark, root)
     rows = trips.where(
         F.col("request_datetime").isNotNull() & (F.col("request_datetime") <= F.col("pickup_datetime"))
     ).withColumn("wait", F.timestamp_diff("MICROSECOND", F.col("request_datetime"), F.col("pickup_datetime")) / 1e6)
-    dim = pickup_role(zones, ("Borough",))
-    # Means and shares: partial aggregates by pickup id, then the lookup.
-    parts = rows.groupBy("hvfhs_license_num", PICKUP_ID).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.sum("wait").alias("wait_sum"),
-        F.count("on_scene_datetime").alias("on_scene"),
-    )
-    summary = (
-        attach(parts, dim, PICKUP_ID)
-        .groupBy("hvfhs_license_num", "pickup_borough")
-        .agg(F.sum("n").alias("trip_count"), F.sum("wait_sum").alias("wait_sum"), F.sum("on_scene").alias("on_scene"))
+    per_row = attach(
+        rows.select("hvfhs_license_num", PICKUP_ID, "wait", "on_scene_datetime"), pickup_role(zones, ("Borough",)), PICKUP_ID
+    )
+    out = exact_percentiles_of(
+        per_row,
+        ["hvfhs_license_num", "pickup_borough"],
+        [("wait", 0.5, "median_wait")],
+        extra={"mean_wait": F.avg("wait"), "on_scene_share": F.count("on_scene_datetime") / F.count(F.lit(1))},
     )
-    # Medians need the row values: the lookup is joined row by row (broadcast).
-    per_row = attach(rows.select("hvfhs_license_num", PICKUP_ID, "wait"), dim, PICKUP_ID)
-    medians = exact_percentiles(per_row, ["hvfhs_license_num", "pickup_borough"], "wait", [0.5], ["median_wait"])
-    keys = ["hvfhs_license_num", "pickup_borough"]
-    out = summary.alias("s").join(medians.alias("m"), null_safe_on(summary, medians, keys), "left")
     return out.select(
-        F.col("s.hvfhs_license_num").alias("hvfhs_license_num"),
-        F.col("s.pickup_borough").alias("pickup_borough"),
-        F.col("s.trip_count").alias("trip_count"),
-        (F.col("s.wait_sum") / F.col("s.trip_count")).alias("mean_wait"),
-        F.col("m.median_wait").alias("median_wait"),
-        (F.col("s.on_scene") / F.col("s.trip_count")).alias("on_scene_share"),
+        "hvfhs_license_num",
+        "pickup_borough",
+        F.col("rows").alias("trip_count"),
+        "mean_wait",
+        "median_wait",
+        "on_scene_share",
     )
 
 
@@ -403,22 +399,22 @@ def borough_month_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def month_over_month_growth(spark: SparkSession, root: str) -> DataFrame:
-    """Valid trips per pickup borough and month (all 36 months) with the change on the month before."""
+    """Valid trips per pickup borough and month (all 36 months) with the change on the month before.
+
+    Per borough the monthly counts are gathered into a map of at most 36
+    entries, and the full month range is laid out from it, so months without
+    trips count 0 without a second pass over the trips or a join."""
     counts = borough_month_counts(spark, root).where(F.col("pickup_month").between(FIRST_MONTH, LAST_MONTH))
-    boroughs = counts.select("pickup_borough").distinct()
-    grid = boroughs.select("pickup_borough", F.explode(_months_array()).alias("month"))
-    full = grid.alias("g").join(
-        counts.alias("c"),
-        F.col("g.pickup_borough").eqNullSafe(F.col("c.pickup_borough")) & (F.col("g.month") == F.col("c.pickup_month")),
-        "left",
-    ).select(
-        F.col("g.pickup_borough").alias("pickup_borough"),
-        F.col("g.month").alias("month"),
-        F.coalesce(F.col("c.trip_count"), F.lit(0)).cast("long").alias("trip_count"),
+    per_borough = counts.groupBy("pickup_borough").agg(
+        F.map_from_entries(F.collect_list(F.struct("pickup_month", "trip_count"))).alias("by_month")
+    )
+    full = per_borough.select("pickup_borough", "by_month", F.explode(_months_array()).alias("month")).select(
+        "pickup_borough",
+        "month",
+        F.coalesce(F.element_at("by_month", F.col("month")), F.lit(0)).cast("long").alias("trip_count"),
     )
     w = Window.partitionBy("pickup_borough").orderBy("month")
-    prev = F.lag("trip_count").over(w)
-    out = full.withColumn("prev_count", prev)
+    out = full.withColumn("prev_count", F.lag("trip_count").over(w))
     return out.withColumn(
         "growth",
         F.when(F.col("prev_count").isNotNull() & (F.col("prev_count") != 0), F.col("trip_count") / F.col("prev_count") - 1),
@@ -481,22 +477,26 @@ GROUP BY a.pickup_borough, a.day, a.trip_count
 
 
 def zone_rank_changes(spark: SparkSession, root: str) -> DataFrame:
-    """Each pickup zone's rank in its borough per month and its move since the month before."""
+    """Each pickup zone's rank in its borough per month and its move since the month before.
+
+    The previous rank comes from a lag over the zone's own months (at most one
+    row per month), kept only when that row is the calendar month before."""
     trips, zones = trips_and_clean_zones(spark, root)
     v = _with_month(valid_trips(trips))
     parts = v.groupBy(PICKUP_ID, "pickup_month").agg(F.count(F.lit(1)).alias("trip_count"))
     joined = attach(parts, pickup_role(zones, ("Borough",)), PICKUP_ID, how="inner")
-    w = Window.partitionBy("pickup_month", "pickup_borough").orderBy(F.col("trip_count").desc())
+    by_borough = Window.partitionBy("pickup_month", "pickup_borough").orderBy(F.col("trip_count").desc())
     ranked = joined.select(
         PICKUP_ID,
         F.col("pickup_month").alias("month"),
         "pickup_borough",
         "trip_count",
-        F.rank().over(w).cast("long").alias("rank"),
+        F.rank().over(by_borough).cast("long").alias("rank"),
         month_index(F.col("pickup_month")).alias("mi"),
     )
-    prev = ranked.select(PICKUP_ID, (F.col("mi") + 1).alias("mi"), F.col("rank").alias("prev_rank"))
-    out = ranked.join(prev, [PICKUP_ID, "mi"], "left")
+    by_zone = Window.partitionBy(PICKUP_ID).orderBy("mi")
+    prev_rank = F.when(F.lag("mi").over(by_zone) == F.col("mi") - 1, F.lag("rank").over(by_zone))
+    out = ranked.withColumn("prev_rank", prev_rank)
     return out.select(
         PICKUP_ID,
         "month",

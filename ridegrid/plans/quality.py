@@ -155,7 +155,13 @@ STAGES = ("read", "missing_key", "bad_fare", "valid", "matched", "unmatched", "s
 
 
 def stage_count_reconciliation(spark: SparkSession, root: str) -> DataFrame:
-    """Row counts from read to report; the run fails if the counts do not reconcile."""
+    """Row counts from read to report; the run fails if the counts do not reconcile.
+
+    The trips are read once: partial counts per (pickup id, stage) are
+    materialised and feed both the stage totals and the borough summary whose
+    total is reconciled.  The laws are checked inside the plan
+    (``raise_error``), so the query fails instead of returning wrong totals.
+    """
     trips, zones = trips_and_clean_zones(spark, root)
     reason = rejection_reason()
     stage = (
@@ -168,25 +174,31 @@ def stage_count_reconciliation(spark: SparkSession, root: str) -> DataFrame:
         F.sum(F.when(F.col("stage") == "valid", F.col(FARE))).alias("fare_sum"),
     )
     ids = zones.select(F.col("LocationID").alias(PICKUP_ID), F.lit(True).alias("matched"))
-    tagged = attach(parts, ids, PICKUP_ID)
-    valid_parts = tagged.where(F.col("stage") == "valid")
-    summary = borough_summary_from_partials(valid_parts.select(PICKUP_ID, "trip_count", "fare_sum"), zones)
-    summarised = summary.agg(F.sum("trip_count").alias("summarised"))
-    counts = tagged.agg(
-        F.sum("trip_count").alias("read"),
-        F.sum(F.when(F.col("stage") == "missing_key", F.col("trip_count"))).alias("missing_key"),
-        F.sum(F.when(F.col("stage") == "bad_fare", F.col("trip_count"))).alias("bad_fare"),
-        F.sum(F.when(F.col("stage") == "valid", F.col("trip_count"))).alias("valid"),
-        F.sum(F.when((F.col("stage") == "valid") & F.col("matched"), F.col("trip_count"))).alias("matched"),
+    ensure_checkpoint_dir(spark)
+    tagged = attach(parts, ids, PICKUP_ID).checkpoint(eager=True)
+    valid_parts = tagged.where(F.col("stage") == "valid").select(PICKUP_ID, "trip_count", "fare_sum")
+    summary = borough_summary_from_partials(valid_parts, zones)
+    entries = F.array(
+        F.struct(F.lit("read").alias("stage"), F.col("trip_count").alias("n")),
+        F.struct(F.col("stage").alias("stage"), F.col("trip_count").alias("n")),
+        F.when(
+            (F.col("stage") == "valid") & F.col("matched").isNotNull(),
+            F.struct(F.lit("matched").alias("stage"), F.col("trip_count").alias("n")),
+        ),
     )
-    wide = counts.select(
-        *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in ("read", "missing_key", "bad_fare", "valid", "matched")]
-    ).withColumn("unmatched", F.col("valid") - F.col("matched"))
-    # Both sides are single-row totals; they are paired on a constant key.
-    wide = wide.withColumn("one", F.lit(1)).join(
-        summarised.select(F.lit(1).alias("one"), F.coalesce("summarised", F.lit(0)).cast("long").alias("summarised")),
-        "one",
+    per_stage = (
+        tagged.select(F.explode(entries).alias("e"))
+        .where(F.col("e").isNotNull())
+        .select("e.stage", "e.n")
+        .unionByName(summary.select(F.lit("summarised").alias("stage"), F.col("trip_count").alias("n")))
+        .groupBy("stage")
+        .agg(F.sum("n").alias("n"))
     )
+    # At most seven rows: one global row with every stage, checked, then one row per stage again.
+    wide = per_stage.agg(
+        *[F.coalesce(F.max(F.when(F.col("stage") == s, F.col("n"))), F.lit(0)).cast("long").alias(s)
+          for s in STAGES if s != "unmatched"]
+    ).withColumn("unmatched", F.col("valid") - F.col("matched"))
     laws = (
         (F.col("read") == F.col("missing_key") + F.col("bad_fare") + F.col("valid"))
         & (F.col("valid") == F.col("matched") + F.col("unmatched"))
