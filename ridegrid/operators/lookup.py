@@ -21,7 +21,7 @@ SERVICE_ZONE = "service_zone"
 ZONE_COLUMNS = (LOCATION_ID, BOROUGH, ZONE, SERVICE_ZONE)
 
 # Largest dimension that is broadcast to every task.
-DEFAULT_BROADCAST_ROWS = 1_000_000
+DEFAULT_BROADCAST_ROWS = 250_000
 
 
 _CHECKED: dict[tuple[str, int, int], bool] = {}
