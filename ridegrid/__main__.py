@@ -30,6 +30,7 @@ VARIANTS = {
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """Arguments of the sub-commands listed in the module docstring."""
     p = argparse.ArgumentParser(prog="ridegrid")
     sub = p.add_subparsers(dest="command", required=True)
     r = sub.add_parser("report", help="borough summary and top zones from landing files")
@@ -63,6 +64,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Run one sub-command on the session the launcher provides."""
     args = build_parser().parse_args(argv)
     spark = SparkSession.builder.appName(f"ridegrid-{args.command}").getOrCreate()
     ship_package(spark)

@@ -19,6 +19,7 @@ _SHIPPED: set[str] = set()
 
 
 def ship_package(spark: SparkSession) -> None:
+    """Add a zip of this package to the session's Python path on every executor, once per application."""
     sc = spark.sparkContext
     key = sc.applicationId
     if key in _SHIPPED:

@@ -43,4 +43,5 @@ def sql_round_half_up(expr: str) -> str:
 
 
 def sql_round_half_even(expr: str) -> str:
+    """Ties-to-even rounding to cents of the value times 100, as ``round_half_even``."""
     return f"(round_even(({expr}) * 100, 0) / 100)"

@@ -29,6 +29,7 @@ DEDUPED_COLUMNS = (
 
 
 def identity_columns(df: DataFrame, delivery: str = "source_month") -> list[str]:
+    """Columns that identify a trip: all but the delivery month."""
     return [c for c in df.columns if c != delivery]
 
 
@@ -39,6 +40,7 @@ def dedupe_trips(trips: DataFrame, delivery: str = "source_month") -> DataFrame:
 
 
 def write_deduped(trips: DataFrame, path: str) -> None:
+    """Write the deduplicated trips to ``path``, replacing what is there."""
     dedupe_trips(trips).write.mode("overwrite").parquet(path)
 
 
@@ -58,6 +60,7 @@ SELECT hvfhs_license_num, dispatching_base_num, pickup_datetime, dropoff_datetim
 
 
 def redelivered_from(trips: DataFrame) -> DataFrame:
+    """Per delivery month: rows, repeats within the month and trips first delivered earlier."""
     ident = identity_columns(trips)
     per_month = trips.groupBy(*ident, "source_month").agg(F.count(F.lit(1)).alias("copies"))
     # After the aggregation an identity has at most one row per delivery month.

@@ -51,6 +51,7 @@ def _read_or_none(spark: SparkSession, path: str, schema: T.StructType | None =
 
 
 def loaded_months(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Months recorded in the table's load log (committed loads only)."""
     log = _read_or_none(spark, f"{table_dir}/{LOG_DIR}", LOG_SCHEMA)
     if log is None:
         return spark.createDataFrame([], LOG_SCHEMA).select("month")
@@ -63,11 +64,13 @@ def write_months(df: DataFrame, table_dir: str, partition: str = "month") -> Non
 
 
 def record_loaded(spark: SparkSession, table_dir: str, months: Sequence[str]) -> None:
+    """Append months to the load log once their partitions are committed."""
     log = spark.createDataFrame([(m,) for m in months], "month string").withColumn("loaded_at", F.localtimestamp())
     log.write.mode("append").parquet(f"{table_dir}/{LOG_DIR}")
 
 
 def partition_counts(spark: SparkSession, table_dir: str, partition: str = "month") -> DataFrame:
+    """Rows per partition value of a partitioned table (empty if the table does not exist)."""
     table = _read_or_none(spark, table_dir)
     if table is None:
         return spark.createDataFrame([], f"{partition} string, row_count bigint")
@@ -230,6 +233,7 @@ def merge_zone_update(spark: SparkSession, table_dir: str, new_csv: str) -> Data
 
 
 def pickup_month_col():
+    """``YYYY-MM`` of ``pickup_datetime``."""
     return month_label(F.col("pickup_datetime"))
 
 

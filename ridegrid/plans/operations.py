@@ -28,6 +28,7 @@ def _with_month(df: DataFrame) -> DataFrame:
 
 
 def positive_fare():
+    """The fare is present, not NaN and above zero."""
     return present_number(FARE) & (F.col(FARE) > 0)
 
 

@@ -35,10 +35,12 @@ from ridegrid.sources import tables
 
 
 def pickup_role(zones: DataFrame, attrs=("Borough", "Zone")) -> DataFrame:
+    """The clean lookup keyed by ``PULocationID`` with ``pickup_*`` attributes."""
     return role(zones, PICKUP_ID, "pickup", attrs)
 
 
 def dropoff_role(zones: DataFrame, attrs=("Borough", "Zone")) -> DataFrame:
+    """The clean lookup keyed by ``DOLocationID`` with ``dropoff_*`` attributes."""
     return role(zones, DROPOFF_ID, "dropoff", attrs)
 
 
@@ -52,6 +54,7 @@ def location_partials_from(trips: DataFrame) -> DataFrame:
 
 
 def location_partials(spark: SparkSession, root: str) -> DataFrame:
+    """Mergeable count and fare sum of valid trips per pickup id."""
     return location_partials_from(tables.trip_records(spark, root))
 
 
@@ -78,6 +81,7 @@ def borough_summary_from_partials(parts: DataFrame, zones: DataFrame) -> DataFra
 
 
 def borough_summary_from(trips: DataFrame, zones: DataFrame) -> DataFrame:
+    """Borough summary of a trip table and a clean lookup (aggregate first, then join)."""
     return borough_summary_from_partials(location_partials_from(trips), zones)
 
 

@@ -30,14 +30,17 @@ REQUIRED_TRIP_COLUMNS = ("PULocationID", "DOLocationID", "base_passenger_fare")
 
 
 def landing_file_name(month: str) -> str:
+    """File name of the landing file of ``month``."""
     return f"hv_trips_{month}.parquet"
 
 
 def file_name_of(path_col) -> F.Column:
+    """The last segment of a path column."""
     return F.element_at(F.split(path_col, "/"), -1)
 
 
 def month_of(name_col) -> F.Column:
+    """``YYYY-MM`` taken from a landing file name (empty if the name does not match)."""
     return F.regexp_extract(name_col, MONTH_PATTERN, 1)
 
 

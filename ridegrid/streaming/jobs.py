@@ -107,6 +107,7 @@ def stream_borough_summary(spark: SparkSession, landing_dir: str, zones: DataFra
 
 
 def published_summary(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The borough summary last published by :func:`stream_borough_summary`."""
     return spark.read.parquet(f"{out_dir}/summary").select("pickup_borough", "trip_count", "avg_fare")
 
 
@@ -131,6 +132,7 @@ def stream_ingest(spark: SparkSession, landing_dir: str, table_dir: str) -> None
 
 
 def partition_rows(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Committed rows per ``month`` partition of a table written by :func:`stream_ingest`."""
     return spark.read.parquet(table_dir).groupBy(F.col("month").cast("string").alias("month")).agg(
         F.count(F.lit(1)).alias("row_count")
     )
@@ -328,6 +330,7 @@ def _parse_days(text: str) -> dt.timedelta:
 
 
 def trips_per_pickup_month(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Rows per pickup month of a table written by :func:`stream_dedupe`."""
     return (
         spark.read.parquet(table_dir)
         .groupBy(month_label(F.col("pickup_datetime")).alias("pickup_month"))
@@ -360,4 +363,5 @@ def late_rows_summary(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def surge_alerts(spark: SparkSession, out_dir: str, threshold: int = 25) -> DataFrame:
+    """Windows whose kept valid trips number at least ``threshold``."""
     return final_window_counts(spark, out_dir).where(F.col("trip_count") >= threshold)
