@@ -13,6 +13,7 @@ as stored (case, spaces, accents and the text ``N/A`` all matter).
 """
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -54,8 +55,10 @@ def location_partials_from(trips: DataFrame) -> DataFrame:
 
 
 def location_partials(spark: SparkSession, root: str) -> DataFrame:
-    """Mergeable count and fare sum of valid trips per pickup id."""
-    return location_partials_from(tables.trip_records(spark, root))
+    """Mergeable count and fare sum of valid trips per pickup id, persisted (memory, then disk)
+    so later results of the same run -- borough summary, top zones, top locations -- reuse
+    them instead of reading the trips again.  One row per pickup id, so the cache stays small."""
+    return location_partials_from(tables.trip_records(spark, root)).persist(StorageLevel.MEMORY_AND_DISK)
 
 
 LOCATION_PARTIALS_SQL = f"""
