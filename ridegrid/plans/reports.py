@@ -599,3 +599,27 @@ SELECT z.Borough AS pickup_borough, t.hvfhs_license_num, count(*) AS trip_count,
 FROM valid t LEFT JOIN clean_zones z ON t.PULocationID = z.LocationID
 GROUP BY ALL
 """
+
+
+def monthly_dropoff_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Valid trips and mean fare (half up, 2 decimals) per pickup month and dropoff borough."""
+    trips, zones = trips_and_clean_zones(spark, root)
+    v = valid_trips(trips).withColumn("pickup_month", month_label(F.col("pickup_datetime")))
+    parts = partials(v, [DROPOFF_ID, "pickup_month"], FARE)
+    joined = attach(parts, dropoff_role(zones, ("Borough",)), DROPOFF_ID)
+    merged = merge_partials(joined, ["pickup_month", "dropoff_borough"])
+    return merged.select(
+        "pickup_month",
+        "dropoff_borough",
+        "trip_count",
+        round_half_up(F.col("fare_sum") / F.col("trip_count")).alias("avg_fare"),
+    )
+
+
+MONTHLY_DROPOFF_SUMMARY_SQL = f"""
+WITH {VALID_TRIPS_SQL}, {CLEAN_ZONES_SQL}
+SELECT strftime(t.pickup_datetime, '%Y-%m') AS pickup_month, z.Borough AS dropoff_borough,
+       count(*) AS trip_count, {sql_round_half_up("avg(t.base_passenger_fare)")} AS avg_fare
+FROM valid t LEFT JOIN clean_zones z ON t.DOLocationID = z.LocationID
+GROUP BY ALL
+"""

@@ -12,6 +12,7 @@ ROUNDED = {
     "dropoff_borough_summary",
     "monthly_borough_summary",
     "borough_summary_by_licence",
+    "monthly_dropoff_summary",
 }
 
 CASES = [
@@ -33,6 +34,7 @@ CASES = [
     ("borough_zone_rollup", reports.borough_zone_rollup, reports.BOROUGH_ZONE_ROLLUP_SQL),
     ("dropoff_top_zones", reports.dropoff_top_zones, reports.DROPOFF_TOP_ZONES_SQL),
     ("borough_summary_by_licence", reports.borough_summary_by_licence, reports.BOROUGH_SUMMARY_BY_LICENCE_SQL),
+    ("monthly_dropoff_summary", reports.monthly_dropoff_summary, reports.MONTHLY_DROPOFF_SUMMARY_SQL),
 ]
 
 
