@@ -87,40 +87,38 @@ def pagerank(
     return ranks.select("node", (F.col("x") / F.lit(total)).alias("score"))
 
 
-def connected_components(edges: DataFrame, checkpoint_every: int = 3, max_iter: int = 1000) -> DataFrame:
-    """Components of an undirected graph ``(a, b)`` by min-label propagation.
-
-    Every node starts with its own id; each round a node takes the smallest
-    label among itself and its neighbours, until no label changes.  Returns
-    ``(node, component)`` with ``component`` the smallest node id of the
-    component.
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Components of an undirected graph ``(a, b)``: ``(node, component)``, the smallest node id of each.
+
+    Alternates the large-star and small-star steps of Kiveris et al. (2014):
+    every node passes its smallest neighbour on to its larger, then to its
+    smaller neighbours.  Links only ever move to smaller nodes, so the rounds
+    end by themselves, with every node linked to the smallest of its component;
+    long chains take few rounds.  Rows with a null end are ignored.
     """
-    spark = edges.sparkSession
-    ensure_checkpoint_dir(spark)
-    both = edges.select(F.col("a").alias("u"), F.col("b").alias("v")).union(
-        edges.select(F.col("b").alias("u"), F.col("a").alias("v"))
-    ).distinct()
-    both = _checkpoint(both)
-    labels = both.select(F.col("u").alias("node")).distinct().withColumn("label", F.col("node"))
-    labels = _checkpoint(labels)
-    for it in range(1, max_iter + 1):
-        offered = both.join(labels.select(F.col("node").alias("v"), F.col("label").alias("nl")), "v").groupBy(
-            F.col("u").alias("node")
-        ).agg(F.min("nl").alias("nl"))
-        new = labels.join(offered, "node", "left").select(
-            "node",
-            F.least(F.col("label"), F.coalesce(F.col("nl"), F.col("label"))).alias("label"),
-            (F.coalesce(F.col("nl"), F.col("label")) < F.col("label")).alias("moved"),
-        )
-        if it % checkpoint_every == 0:
-            new = _checkpoint(new)
-            moved = new.where(F.col("moved")).limit(1).count()
-            labels = new.drop("moved")
-            if moved == 0:
-                break
-        else:
-            labels = new.drop("moved")
-    return labels.select("node", F.col("label").alias("component"))
+    ensure_checkpoint_dir(edges.sparkSession)
+    given = _checkpoint(
+        edges.where(F.col("a").isNotNull() & F.col("b").isNotNull())
+        .select(F.greatest("a", "b").alias("hi"), F.least("a", "b").alias("lo"))
+        .distinct()
+    )
+    links = given.where("hi != lo")
+    before = None
+    while True:
+        both = links.union(links.select(F.col("lo").alias("hi"), F.col("hi").alias("lo")))
+        least = both.groupBy("hi").agg(F.least(F.col("hi"), F.min("lo")).alias("least"))
+        large = both.join(least, "hi").where("lo > hi").select(F.col("lo").alias("hi"), F.col("least").alias("lo")).distinct()
+        least = large.groupBy("hi").agg(F.min("lo").alias("least"))
+        small = large.join(least, "hi").where("lo != least").select(F.col("lo").alias("hi"), F.col("least").alias("lo"))
+        links = _checkpoint(small.union(least.select("hi", F.col("least").alias("lo"))).distinct())
+        now = links.agg(F.count(F.lit(1)), F.expr("bit_xor(xxhash64(hi, lo))")).first()
+        if now == before:
+            break
+        before = now
+    alone = given.select(F.explode(F.array("hi", "lo")).alias("node")).distinct()
+    return alone.join(links.withColumnRenamed("hi", "node"), "node", "left").select(
+        "node", F.coalesce("lo", "node").alias("component")
+    )
 
 
 def label_propagation(edges: DataFrame, max_iter: int = 20, checkpoint_every: int = 2) -> DataFrame:
