@@ -1,14 +1,12 @@
-"""SentencePiece encoding as joins and folds, and decoding.
+"""SentencePiece encoding as joins and a fold, and decoding.
 
 Every word spans a lattice: its substrings of bounded length are joined with
 the table of pieces, the matching edges are grouped by word, and one fold over
-the edges picks the path.
-
-* Unigram models: the fold is Viterbi's, the path with the highest total score.
-* Byte-pair models: scores are merge ranks, and the sum of ranks is not what
-  such a model maximises.  The fold takes the edges by rank and accepts an edge
-  if it covers exactly two symbols of the path so far, which is the order in
-  which the merges happen.
+the edges picks the path.  The scores of a byte-pair model are merge ranks.  The
+path with the best total, which Viterbi's fold would find, is not what such a
+model means; instead the fold takes the edges by rank and accepts one if it
+covers exactly two symbols of the path so far.  That is the order in which the
+merges happen, so the ids equal those of the sentencepiece library.
 
 Common words are segmented once and handed to all tasks; their number is
 bounded.  Documents are dealt into buckets of bounded size, and the other words
@@ -19,7 +17,6 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cache
 
@@ -53,126 +50,95 @@ SIMPLE_WORD = rf" *(?:[^ {SYMBOLS}]+|[{SYMBOLS}]+)| +"
 
 @dataclass(frozen=True)
 class Pieces:
-    """What encoding needs of a model file."""
+    """What encoding and decoding need of a model file; ``ranked`` and ``ids`` list the ordinary pieces by rank."""
 
-    path: str
-    texts: tuple[str, ...]
-    scores: tuple[float, ...]
-    ordinary: tuple[int, ...]
+    ranked: tuple[str, ...]
+    ids: tuple[int, ...]
     unknown: int
     first_byte: int | None
-    unigram: bool
     word: str
 
 
 @cache
 def load_pieces(path: str) -> Pieces:
-    """Read a model file; it must prefix a space, keep all spaces and not normalise otherwise."""
+    """Read a byte-pair model file; it must put a space before texts and not normalise them otherwise."""
     model = sentencepiece_model_pb2.ModelProto()
     with open(path, "rb") as file:
         model.ParseFromString(file.read())
     rules = model.normalizer_spec
     if rules.precompiled_charsmap or rules.remove_extra_whitespaces or not rules.add_dummy_prefix:
         raise ValueError("only models without text normalisation are supported")
+    if model.trainer_spec.model_type != model.trainer_spec.BPE:
+        raise ValueError("only byte-pair models are supported")
     kinds = [p.type for p in model.pieces]
-    piece = model.SentencePiece
-    first_byte = kinds.index(piece.BYTE) if piece.BYTE in kinds else None
+    kind = model.SentencePiece
+    ordinary = sorted((-p.score, i) for i, p in enumerate(model.pieces) if p.type == kind.NORMAL)
+    ranked = tuple(model.pieces[i].piece for _, i in ordinary)
     whole = re.compile(SIMPLE_WORD)
-    simple = all(whole.fullmatch(p.piece.replace(SPACE, " ")) for p in model.pieces if p.type == piece.NORMAL)
     return Pieces(
-        path,
-        tuple(p.piece for p in model.pieces),
-        tuple(p.score for p in model.pieces),
-        tuple(i for i, k in enumerate(kinds) if k == piece.NORMAL),
-        kinds.index(piece.UNKNOWN),
-        first_byte,
-        model.trainer_spec.model_type == model.trainer_spec.UNIGRAM,
-        SIMPLE_WORD if simple else WORD,
+        ranked,
+        tuple(i for _, i in ordinary),
+        kinds.index(kind.UNKNOWN),
+        kinds.index(kind.BYTE) if kind.BYTE in kinds else None,
+        SIMPLE_WORD if all(whole.fullmatch(p.replace(SPACE, " ")) for p in ranked) else WORD,
     )
 
 
-def _merge_path(edges: Column, size: Column, finish: Callable[[Column], Column]) -> Column:
-    """``finish`` of the end of the symbol starting at each character (0 inside a symbol), edges taken by rank."""
-    single = F.transform(F.sequence(F.lit(1), size), lambda i: i + 1)
-
-    def accept(ends: Column, edge: Column) -> Column:
-        middle = F.element_at(ends, edge["start"])
-        fits = (middle > 0) & (middle < edge["end"]) & (F.get(ends, middle - 1) == edge["end"])
-        merged = F.transform(ends, lambda e, i: F.when(i + 1 == edge["start"], edge["end"]).when(i + 1 == middle, 0).otherwise(e))
-        return F.when(fits, merged).otherwise(ends)
-
-    ordered = F.array_sort(F.filter(edges, lambda e: e["end"] - e["start"] > 1))
-    return F.aggregate(ordered, single, accept, finish)
-
-
-def _viterbi_path(edges: Column, size: Column, finish: Callable[[Column], Column]) -> Column:
-    """``finish`` of the end of the symbol starting at each character (0 inside a symbol), on the path with the highest total score."""
-    nothing = F.struct(F.lit(float("-inf")).alias("score"), F.lit(0).alias("start"))
-    begin = F.concat(F.array(F.struct(F.lit(0.0).alias("score"), F.lit(0).alias("start"))), F.array_repeat(nothing, size))
-
-    def relax(best: Column, edge: Column) -> Column:
-        score = F.element_at(best, edge["start"])["score"] - edge["cost"]
-        better = F.struct(score.alias("score"), edge["start"].alias("start"))
-        changed = F.transform(best, lambda b, i: F.when(i + 1 == edge["end"], better).otherwise(b))
-        return F.when(score > F.element_at(best, edge["end"])["score"], changed).otherwise(best)
-
-    by_end = F.array_sort(edges, lambda a, b: F.when(a["end"] != b["end"], a["end"] - b["end"]).otherwise(a["start"] - b["start"]))
-    state = F.struct((size + 1).alias("at"), F.array_repeat(F.lit(0), size).alias("ends"))
-
-    def trace(best: Column) -> Column:
-        def back(state: Column, _: Column) -> Column:
-            start = F.element_at(best, state["at"])["start"]
-            ends = F.transform(state["ends"], lambda e, i: F.when(i + 1 == start, state["at"]).otherwise(e))
-            return F.when(state["at"] > 1, F.struct(start.alias("at"), ends.alias("ends"))).otherwise(state)
-
-        return F.aggregate(F.sequence(F.lit(1), size), state, back, lambda s: finish(s["ends"]))
-
-    return F.aggregate(by_end, begin, relax, trace)
-
-
 def segment_words(words: DataFrame, pieces: Pieces) -> DataFrame:
-    """Add ``ids`` to distinct rows whose column ``word`` holds a non-empty word with its leading space mark.
+    """Add ``path`` to distinct rows whose column ``word`` holds a word of at most ``LONGEST_WORD`` characters.
 
-    If ``words`` is already partitioned by some of its columns, nothing is shuffled.
+    ``path`` lists the chosen edges, each as its start and, in the low 32 bits,
+    the rank of its piece; ``path_ids`` turns it into ids.  If ``words`` is
+    already partitioned by some of its columns, nothing is shuffled.
     """
     keys = words.columns
-    longest = max(len(pieces.texts[i]) for i in pieces.ordinary)
-    table = words.sparkSession.createDataFrame(
-        [(pieces.texts[i], i, -float(pieces.scores[i])) for i in pieces.ordinary], "piece string, id int, cost double"
-    )
+    longest = max(map(len, pieces.ranked))
+    unknown = len(pieces.ranked)
+    table = words.sparkSession.createDataFrame(list(enumerate(pieces.ranked)), "rank long, piece string")
     starts = words.withColumn("start", F.explode(F.sequence(F.lit(1), F.length("word"))))
     sizes = F.sequence(F.lit(1), F.least(F.lit(longest), F.length("word") + 1 - F.col("start")))
     cut = starts.withColumn("size", F.explode(sizes)).withColumn("piece", F.col("word").substr(F.col("start"), F.col("size")))
-    if pieces.first_byte is None:
-        unknown = F.array(F.lit(pieces.unknown))
-    else:
-        digits = F.hex(F.encode("piece", "UTF-8"))
-        number = F.sequence(F.lit(0), F.octet_length("piece") - 1)
-        unknown = F.transform(number, lambda k: F.conv(F.substring(digits, k * 2 + 1, F.lit(2)), 16, 10).cast("int") + pieces.first_byte)
-    worst = 10.0 - min(pieces.scores[i] for i in pieces.ordinary)
-    edge = F.struct(
-        F.coalesce("cost", F.lit(worst)).alias("cost"),
-        "start",
-        (F.col("start") + F.col("size")).alias("end"),
-        F.when(F.col("id").isNull(), unknown).otherwise(F.array("id")).alias("ids"),
-    )
+    # One number holds rank, start and end of an edge, so that edges sort by rank, then from the left.
+    edge = F.shiftleft(F.coalesce("rank", F.lit(unknown)), 32) + F.shiftleft(F.col("start"), 16) + F.col("start") + F.col("size")
     lattice = (
-        cut.join(F.broadcast(table), "piece", "left").where("id IS NOT NULL OR size = 1")
+        cut.join(F.broadcast(table), "piece", "left").where("rank IS NOT NULL OR size = 1")
         .groupBy(*keys).agg(F.collect_list(edge).alias("edges"))
     )
+    start = lambda e: F.shiftright(e, 16).bitwiseAND(0xFFFF).cast("int")
+    end = lambda e: e.bitwiseAND(0xFFFF).cast("int")
+
+    def accept(ends: Column, edge: Column) -> Column:
+        # ends: for each character the end of the symbol that starts there, 0 inside a symbol.
+        middle = F.element_at(ends, start(edge))
+        fits = (middle > 0) & (middle < end(edge)) & (F.get(ends, middle - 1) == end(edge))
+        merged = F.transform(ends, lambda e, i: F.when(i + 1 == start(edge), end(edge)).when(i + 1 == middle, 0).otherwise(e))
+        return F.when(fits, merged).otherwise(ends)
+
+    def path(ends: Column) -> Column:
+        on_path = F.filter("edges", lambda e: F.element_at(ends, start(e)) == end(e))
+        return F.array_sort(F.transform(on_path, lambda e: F.shiftleft(start(e).cast("long"), 32) + F.shiftright(e, 32)))
+
+    single = F.transform(F.sequence(F.lit(1), F.length("word")), lambda i: i + 1)
+    return lattice.select(*keys, F.aggregate(F.array_sort("edges"), single, accept, path).alias("path"))
 
-    def piece_ids(ends: Column) -> Column:
-        on_path = F.filter("edges", lambda e: F.element_at(ends, e["start"]) == e["end"])
-        by_start = F.array_sort(F.transform(on_path, lambda e: F.struct(e["start"].alias("start"), e["ids"].alias("ids"))))
-        return F.flatten(F.transform(by_start, lambda e: e["ids"]))
 
-    fold = _viterbi_path if pieces.unigram else _merge_path
-    return lattice.select(*keys, fold(F.col("edges"), F.length("word"), piece_ids).alias("ids"))
+def path_ids(word: str, path: list[int], pieces: Pieces) -> list[int]:
+    """The ids along a path; a character without a piece becomes its bytes, or the unknown id."""
+    ids = []
+    for edge in path:
+        rank = edge & 0xFFFFFFFF
+        if rank < len(pieces.ranked):
+            ids.append(pieces.ids[rank])
+        elif pieces.first_byte is None:
+            ids.append(pieces.unknown)
+        else:
+            ids += [pieces.first_byte + b for b in word[(edge >> 32) - 1].encode()]
+    return ids
 
 
-def _lookup(words: pa.Table) -> dict[str, list[int]]:
+def _lookup(words: pa.Table, pieces: Pieces) -> dict[str, list[int]]:
     """The ids of each word, spaces written as such."""
-    return {w.replace(SPACE, " "): i for w, i in zip(words["word"].to_pylist(), words["ids"].to_pylist())}
+    return {w.replace(SPACE, " "): path_ids(w, p, pieces) for w, p in zip(words["word"].to_pylist(), words["path"].to_pylist())}
 
 
 def _library_ids(library: sentencepiece.SentencePieceProcessor, word: str) -> list[int]:
@@ -201,9 +167,9 @@ def encode_documents(docs: DataFrame, model_path: str, carry: list[str], text: s
     sample = texts.sample(min(1.0, SAMPLE_BYTES / max(total, 1)), seed=7).where("text != ''")
     counts = sample.select(F.explode(words("text")).alias("word")).where(short).groupBy("word").count().where("count > 1")
     common = counts.orderBy(F.desc("count"), "word").limit(COMMON_WORDS)
-    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), buckets // 4)
+    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), buckets)
     known = segment_words(common.select(mark).repartition(parts, "word").distinct(), pieces).toArrow()
-    held = spark.sparkContext.broadcast(_lookup(known))
+    held = spark.sparkContext.broadcast(_lookup(known, pieces))
     listed = spark.createDataFrame(known.select(["word"])) if len(known) else spark.createDataFrame([], "word string")
 
     dealt = texts.select(
@@ -220,7 +186,7 @@ def encode_documents(docs: DataFrame, model_path: str, carry: list[str], text: s
     split = re.compile(pieces.word).findall
 
     def assemble(documents: pa.Table, words: pa.Table) -> pa.Table:
-        found, common, library = _lookup(words), held.value, None
+        found, common, library = _lookup(words, pieces), held.value, None
         column = documents["doc"].combine_chunks().flatten()
         ids, ends = [], [0]
         for t in column.field("text").to_pylist():
@@ -240,17 +206,16 @@ def encode_documents(docs: DataFrame, model_path: str, carry: list[str], text: s
 def decode_ids(encoded: DataFrame, model_path: str, carry: list[str], ids: str = "ids") -> DataFrame:
     """``row`` (a struct of the ``carry`` columns) and ``text``, the text behind piece ids; null ids give an empty text."""
     pieces = load_pieces(model_path)
-    ordinary = set(pieces.ordinary)
-    plain = [t.replace(SPACE, " ").encode() if i in ordinary else b"" for i, t in enumerate(pieces.texts)]
+    plain = {i: p.replace(SPACE, " ").encode() for i, p in zip(pieces.ids, pieces.ranked)}
     if pieces.first_byte is not None:
-        plain[pieces.first_byte : pieces.first_byte + 256] = [bytes([b]) for b in range(256)]
+        plain |= {pieces.first_byte + b: bytes([b]) for b in range(256)}
     narrow = encoded.select(F.struct(*[F.col(f"`{c}`") for c in carry]).alias("row"), F.col(f"`{ids}`").alias("ids"))
     result = T.StructType([narrow.schema["row"], T.StructField("text", T.StringType())])
 
     def run(batches):
         for batch in batches:
             found = batch.column(1)
-            texts = [b"".join([plain[i] for i in x.as_py() or ()]).decode("utf-8", "replace").removeprefix(" ") for x in found]
+            texts = [b"".join([plain.get(i, b"") for i in x.as_py() or ()]).decode("utf-8", "replace").removeprefix(" ") for x in found]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(texts, pa.string())], names=["row", "text"])
 
     return narrow.mapInArrow(run, result)
