@@ -17,6 +17,7 @@ import os
 import re
 import zlib
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -35,8 +36,8 @@ TOKENIZER_FILE = "byte_bpe_50k.json"
 END_ID = 0
 BLOCK_IDS = 1 << 16
 CHUNK_IDS = 1 << 20
-# Words whose ids each Python worker remembers at most, and their greatest length.
-REMEMBERED_WORDS = 300_000
+# Words whose ids a Python worker remembers at most, twice over, and their greatest length.
+REMEMBERED_WORDS = 200_000
 REMEMBERED_LENGTH = 40
 
 CHUNK = "shard int, chunk int, n_ids long, doc_ids array<long>, n_tokens array<int>, blocks array<array<binary>>"
@@ -56,26 +57,33 @@ class WordEncoder:
         self.tokenizer = tokenizers.Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
         self.known: dict[str, list[int]] = {}
+        self.older: dict[str, list[int]] = {}
 
     def encode(self, text: str) -> list[int]:
         first, *rest = self.border.split(text)
         words = [first, *[" " + w for w in rest]]
-        known = self.known
-        new = [w for w in dict.fromkeys(words) if w not in known]
-        if len(known) + len(new) > REMEMBERED_WORDS:
-            known.clear()
-            new = list(dict.fromkeys(words))
-        for word, found in zip(new, self.tokenizer.encode_batch(new, add_special_tokens=False)):
-            known[word] = found.ids
+        known, older = self.known, self.older
+        missing = [w for w in dict.fromkeys(words) if w not in known]
+        new = [w for w in missing if w not in older]
+        known.update((w, older[w]) for w in missing if w in older)
+        known.update(zip(new, [e.ids for e in self.tokenizer.encode_batch(new, add_special_tokens=False)]))
         ids: list[int] = []
         for word in words:
             ids += known[word]
         for word in new:
             if len(word) > REMEMBERED_LENGTH:
                 del known[word]
+        if len(known) > REMEMBERED_WORDS:  # words in use come back from the older ones
+            self.known, self.older = {}, known
         return ids
 
 
+@cache
+def word_encoder(path: str) -> WordEncoder:
+    """One encoder for all tasks of a Python worker."""
+    return WordEncoder(path)
+
+
 def to_planes(ids: np.ndarray) -> list[bytes]:
     """The compressed byte planes of one block, lowest byte first."""
     planes = ids.astype("<u4").view(np.uint8).reshape(-1, 4).T
@@ -101,7 +109,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_path: str, end_id: int =
     ordered = ordered.withColumn("_hash", F.xxhash64("text")).repartitionByRange(4 * parts, "doc_id", "_hash").sortWithinPartitions("doc_id", "_hash")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, shard, chunk = WordEncoder(tokenizer_path), TaskContext.get().partitionId(), 0
+        encoder, shard, chunk = word_encoder(tokenizer_path), TaskContext.get().partitionId(), 0
         keys, parts, size = [], [], 0
 
         def packed() -> pa.RecordBatch:
