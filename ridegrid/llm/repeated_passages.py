@@ -30,7 +30,7 @@ from ridegrid.session import ensure_checkpoint_dir
 from ridegrid.sources.tables import read_table
 
 LENGTH = 200
-ANCHOR_BYTES = 64
+ANCHOR_BYTES = 128
 BITMAP_BITS = 27
 # A text is searched in overlapping pieces of this size.
 PIECE = 1 << 22
@@ -40,21 +40,19 @@ PLACE = np.uint64((1 << 24) - 1)
 def _stretches(texts: Texts, hashes: SpanHashes, length: int) -> tuple[np.ndarray, ...]:
     """Text number, first and last start, anchor hash and whole hash of every stretch."""
     size, span = min(ANCHOR_BYTES, length), length - min(ANCHOR_BYTES, length) + 1
-    found = []
+    found, owner = [], np.repeat(np.arange(texts.n), np.diff(texts.bounds))
     for begin in range(0, max(len(texts.data) - length + 1, 0), PIECE):
         end = min(begin + PIECE + length - 1, len(texts.data))
-        at = np.arange(begin, end - size + 1)
-        anchors = hashes.of(at, at + size)
+        anchors = hashes.every(begin, end, size)
         # The hash with its low bits replaced by the place: the least value is the first of the smallest.
-        keys = np.full(-(-len(at) // span) * span, np.iinfo(np.uint64).max, np.uint64)
-        keys[: len(at)] = (anchors & ~PLACE) | (at - begin).astype(np.uint64)
+        keys = np.full(-(-len(anchors) // span) * span, np.iinfo(np.uint64).max, np.uint64)
+        keys[: len(anchors)] = (anchors & ~PLACE) | np.arange(len(anchors), dtype=np.uint64)
         blocks = keys.reshape(-1, span)
         upto = np.minimum.accumulate(blocks, axis=1).ravel()
         since = np.minimum.accumulate(blocks[:, ::-1], axis=1)[:, ::-1].ravel()
         n = end - begin - length + 1
         least = (np.minimum(since[:n], upto[span - 1 : span - 1 + n]) & PLACE).astype(np.int64)
-        starts = np.arange(begin, begin + n)
-        doc = np.searchsorted(texts.bounds, starts, "right") - 1
+        starts, doc = np.arange(begin, begin + n), owner[begin : begin + n]
         inside = starts + length <= texts.bounds[doc + 1]
         starts, least, doc = starts[inside], least[inside], doc[inside]
         if len(starts):

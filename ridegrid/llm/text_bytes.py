@@ -78,6 +78,10 @@ class SpanHashes:
         """One hash for each span, with its bits mixed."""
         return mixed((self.sums[ends] - self.sums[starts]) * self.inverse[starts])
 
+    def every(self, begin: int, end: int, size: int) -> np.ndarray:
+        """The hash of each span of ``size`` bytes between two places."""
+        return mixed((self.sums[begin + size : end + 1] - self.sums[begin : end - size + 1]) * self.inverse[begin : end - size + 1])
+
 
 _POWERS: list[np.ndarray] = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
 
