@@ -17,6 +17,11 @@ def month_index(label: Column) -> Column:
     return F.substring(label, 1, 4).cast("int") * 12 + F.substring(label, 6, 2).cast("int") - 1
 
 
+def earliest_month(column: str) -> Column:
+    """Aggregate: the earliest ``YYYY-MM`` label of a column, as an integer minimum, which Spark can hash."""
+    return month_label_from_index(F.min(month_index(F.col(column)))).alias(column)
+
+
 def month_label_from_index(idx: Column) -> Column:
     """Inverse of :func:`month_index`."""
     year = F.floor(idx / 12).cast("int")

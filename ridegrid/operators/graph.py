@@ -49,6 +49,7 @@ def pagerank(
     system needs no global sum per round; the sum is taken once at the end.
     The iteration contracts by ``d`` per round, so stopping when the largest
     relative change is below ``tol`` leaves an error below ``tol * d / (1 - d)``.
+    Raises if ``max_iter`` rounds are not enough.
     Returns ``(node, score)``.
     """
     spark = edges.sparkSession
@@ -82,6 +83,8 @@ def pagerank(
                 break
         else:
             ranks = new.drop("old")
+    else:
+        raise RuntimeError(f"PageRank did not reach the tolerance {tol} in {max_iter} rounds")
     ranks = _checkpoint(ranks)
     total = ranks.agg(F.sum("x")).first()[0]
     return ranks.select("node", (F.col("x") / F.lit(total)).alias("score"))
@@ -121,47 +124,27 @@ def connected_components(edges: DataFrame) -> DataFrame:
     )
 
 
-def label_propagation(edges: DataFrame, max_iter: int = 20, checkpoint_every: int = 2) -> DataFrame:
-    """Communities of a weighted undirected graph ``(a, b, weight)`` by label propagation.
+def partner_communities(edges: DataFrame) -> DataFrame:
+    """Communities of a weighted undirected graph ``(a, b, weight)``: ``(node, community)``.
 
-    Each round every node adopts the label with the largest total edge weight
-    among its neighbours (ties to the smaller label; a node keeps its label if
-    it is among the best).  Stops when no label changes or after ``max_iter``
-    rounds.  Returns ``(node, community)``.
+    Every node is linked to its strongest partner: the neighbour whose shared
+    weight exceeds by most what the sizes of the two nodes alone would give
+    (``w(a, b) - W(a) W(b) / 2m``, as in modularity; ties to the smaller node).
+    Nodes linked in this way form a community, labelled with its smallest node.
+    A large hub therefore attracts only the nodes that exchange more with it than
+    its size explains.  A node above expectation with nobody stays alone.
     """
-    spark = edges.sparkSession
-    ensure_checkpoint_dir(spark)
-    both = edges.select(F.col("a").alias("u"), F.col("b").alias("v"), "weight").union(
-        edges.select(F.col("b").alias("u"), F.col("a").alias("v"), "weight")
-    ).groupBy("u", "v").agg(F.sum("weight").alias("weight"))
-    both = _checkpoint(both)
-    labels = _checkpoint(both.select(F.col("u").alias("node")).distinct().withColumn("label", F.col("node")))
-    for it in range(1, max_iter + 1):
-        votes = (
-            both.join(labels.select(F.col("node").alias("v"), F.col("label").alias("nl")), "v")
-            .groupBy("u", "nl")
-            .agg(F.sum("weight").alias("w"))
-        )
-        with_own = votes.join(labels.select(F.col("node").alias("u"), F.col("label").alias("own")), "u")
-        best = with_own.groupBy(F.col("u").alias("node")).agg(
-            F.max("w").alias("best_w"),
-            F.min_by("nl", F.struct(-F.col("w"), F.col("nl"))).alias("best"),
-            F.max(F.when(F.col("nl") == F.col("own"), F.col("w"))).alias("own_w"),
-        )
-        new = labels.join(best, "node", "left").select(
-            "node",
-            F.when(F.col("best").isNull() | (F.col("own_w") == F.col("best_w")), F.col("label"))
-            .otherwise(F.col("best"))
-            .alias("new_label"),
-            "label",
-        )
-        new = new.select("node", F.col("new_label").alias("label"), (F.col("new_label") != F.col("label")).alias("moved"))
-        if it % checkpoint_every == 0 or it == max_iter:
-            new = _checkpoint(new)
-            moved = new.where(F.col("moved")).limit(1).count()
-            labels = new.drop("moved")
-            if moved == 0:
-                break
-        else:
-            labels = new.drop("moved")
-    return labels.select("node", F.col("label").alias("community"))
+    both = edges.where("a != b").select(F.col("a").alias("u"), F.col("b").alias("v"), "weight")
+    both = both.union(both.select(F.col("v").alias("u"), F.col("u").alias("v"), "weight"))
+    ensure_checkpoint_dir(edges.sparkSession)
+    both = _checkpoint(both.groupBy("u", "v").agg(F.sum("weight").alias("weight")))
+    sizes = both.groupBy(F.col("u").alias("node")).agg(F.sum("weight").alias("size"))
+    total = both.agg(F.sum("weight")).first()[0] or 1
+    excess = (
+        both.join(sizes.select(F.col("node").alias("u"), F.col("size").alias("size_u")), "u")
+        .join(sizes.select(F.col("node").alias("v"), F.col("size").alias("size_v")), "v")
+        .withColumn("excess", F.col("weight") - F.col("size_u").cast("double") * F.col("size_v") / F.lit(total))
+    )
+    best = excess.groupBy("u").agg(F.min(F.struct((-F.col("excess")).alias("order"), "v")).alias("best"))
+    partner = F.when(F.col("best.order") < 0, F.col("best.v")).otherwise(F.col("u"))
+    return connected_components(best.select(F.col("u").alias("a"), partner.alias("b"))).withColumnRenamed("component", "community")

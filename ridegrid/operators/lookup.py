@@ -24,22 +24,14 @@ ZONE_COLUMNS = (LOCATION_ID, BOROUGH, ZONE, SERVICE_ZONE)
 DEFAULT_BROADCAST_ROWS = 250_000
 
 
-_CHECKED: dict[tuple[str, int, int], bool] = {}
-
-
 def checked_broadcast(dim: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Mark ``dim`` for broadcast if it has at most ``max_rows`` rows.
 
     The check runs ``limit(max_rows + 1).count()``, which stops reading once
-    the bound is exceeded, so it is cheap for small and large inputs alike.
-    Its outcome is remembered per application and plan (``semanticHash``), so
-    reports built on the same lookup check it once.
+    the bound is exceeded, so it is cheap for small and large inputs alike.  It
+    runs every time, since the data behind a plan may have grown.
     """
-    key = (dim.sparkSession.sparkContext.applicationId, dim.semanticHash(), max_rows)
-    small = _CHECKED.get(key)
-    if small is None:
-        small = dim.limit(max_rows + 1).count() <= max_rows
-        _CHECKED[key] = small
+    small = dim.limit(max_rows + 1).count() <= max_rows
     return F.broadcast(dim) if small else dim
 
 

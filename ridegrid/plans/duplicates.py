@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ridegrid.functions.time import month_index, month_label
+from ridegrid.functions.time import earliest_month, month_index, month_label
 from ridegrid.session import run_folder
 from ridegrid.sources.schema import TRIP_COLUMNS
 from ridegrid.sources import tables
@@ -36,7 +36,7 @@ def identity_columns(df: DataFrame, delivery: str = "source_month") -> list[str]
 def dedupe_trips(trips: DataFrame, delivery: str = "source_month") -> DataFrame:
     """One row per distinct trip, under the earliest delivery month among its copies."""
     ident = identity_columns(trips, delivery)
-    return trips.groupBy(*ident).agg(F.min(delivery).alias(delivery)).select(*trips.columns)
+    return trips.groupBy(*ident).agg(earliest_month(delivery)).select(*trips.columns)
 
 
 def write_deduped(trips: DataFrame, path: str) -> None:
@@ -62,7 +62,8 @@ SELECT hvfhs_license_num, dispatching_base_num, pickup_datetime, dropoff_datetim
 def redelivered_from(trips: DataFrame) -> DataFrame:
     """Per delivery month: rows, repeats within the month and trips first delivered earlier."""
     ident = identity_columns(trips)
-    per_month = trips.groupBy(*ident, "source_month").agg(F.count(F.lit(1)).alias("copies"))
+    # One shuffle by identity serves the counts and the first month.
+    per_month = trips.repartition(*ident).groupBy(*ident, "source_month").agg(F.count(F.lit(1)).alias("copies"))
     # After the aggregation an identity has at most one row per delivery month.
     first = F.min("source_month").over(Window.partitionBy(*ident))
     tagged = per_month.withColumn("first_month", first)

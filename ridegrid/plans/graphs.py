@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridegrid.functions.validity import DROPOFF_ID, PICKUP_ID
-from ridegrid.operators.graph import connected_components, label_propagation, pagerank
+from ridegrid.operators.graph import connected_components, pagerank, partner_communities
 from ridegrid.plans.common import valid_trips
 from ridegrid.sources import tables
 
@@ -48,13 +48,13 @@ def zone_connected_components(spark: SparkSession, root: str, min_trips: int = 2
     )
 
 
-def zone_flow_communities(spark: SparkSession, root: str, min_trips: int = 1, max_iter: int = 20) -> DataFrame:
-    """Communities of zones exchanging many trips, by weighted label propagation.
+def zone_flow_communities(spark: SparkSession, root: str, min_trips: int = 1) -> DataFrame:
+    """Communities of zones exchanging many trips, by their strongest partners.
 
     Returns one row per zone id with its community label (the id of a member
     zone) and the community's size.
     """
     links = undirected_weights(tables.trip_records(spark, root)).where(F.col("weight") >= min_trips)
-    comm = label_propagation(links, max_iter=max_iter)
+    comm = partner_communities(links)
     sizes = comm.groupBy("community").agg(F.count(F.lit(1)).alias("community_size"))
     return comm.join(sizes, "community").select(F.col("node").alias("LocationID"), "community", "community_size")

@@ -14,12 +14,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.errors import AnalysisException
 
-from ridegrid.functions.time import month_label
+from ridegrid.functions.time import earliest_month, month_label
 from ridegrid.operators.lookup import clean_zones
 from ridegrid.operators.percentiles import null_safe_on
-from ridegrid.session import ensure_checkpoint_dir
+from ridegrid.session import ensure_checkpoint_dir, path_exists
 from ridegrid.sources import landing, tables
 from ridegrid.sources.schema import TRIP_COLUMNS
 from ridegrid.sources.zone_csv import read_zone_csv
@@ -43,11 +42,11 @@ def month_range(spark: SparkSession, first: str, last: str) -> DataFrame:
 
 
 def _read_or_none(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame | None:
-    try:
-        reader = spark.read.schema(schema) if schema is not None else spark.read
-        return reader.parquet(path)
-    except AnalysisException:
+    """The table at ``path``, or None if there is nothing; a table that cannot be read is an error."""
+    if not path_exists(spark, path):
         return None
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    return reader.parquet(path)
 
 
 def loaded_months(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -58,8 +57,13 @@ def loaded_months(spark: SparkSession, table_dir: str) -> DataFrame:
     return log.select("month").distinct()
 
 
-def write_months(df: DataFrame, table_dir: str, partition: str = "month") -> None:
-    """Replace exactly the partitions present in ``df``."""
+def write_months(df: DataFrame, table_dir: str, partition: str = "month", months: Sequence[str] = ()) -> None:
+    """Replace the partitions present in ``df`` and those of ``months``, which are emptied if ``df`` has no rows for them."""
+    filled = {r[0] for r in df.select(partition).distinct().collect()} if months else set()
+    for month in sorted(set(months) - filled):
+        df.drop(partition).limit(0).write.mode("overwrite").parquet(f"{table_dir}/{partition}={month}")
+    if months and not filled:
+        return
     df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition).parquet(table_dir)
 
 
@@ -95,7 +99,7 @@ def load_missing_months(
         raise FileNotFoundError(f"no landing file for month(s): {', '.join(missing)}")
     if todo:
         rows = landing.scan_files(spark, [files[m] for m in todo], month_column="month")
-        write_months(rows, table_dir)
+        write_months(rows, table_dir, months=todo)
         record_loaded(spark, table_dir, todo)
     actions = spark.createDataFrame([(m, "loaded" if m in todo else "present") for m in wanted], "month string, action string")
     counts = partition_counts(spark, table_dir)
@@ -177,7 +181,7 @@ def resume_load(spark: SparkSession, log_path: str, landing_dir: str, table_dir:
         started = [(run_id, m, have[m].file_name, "started", None) for m in months]
         _append_events(spark, log_path, started)
         rows = landing.scan_files(spark, [have[m].path for m in months], month_column="month")
-        write_months(rows, table_dir)
+        write_months(rows, table_dir, months=months)
         record_loaded(spark, table_dir, months)
         completed = [(run_id, m, have[m].file_name, "completed", int(have[m].size_bytes)) for m in months]
         _append_events(spark, log_path, completed)
@@ -237,11 +241,12 @@ def pickup_month_col():
     return month_label(F.col("pickup_datetime"))
 
 
-def upsert_file(spark: SparkSession, file_path: str, table_dir: str, identity: Sequence[str] = TRIP_COLUMNS) -> None:
+def upsert_file(spark: SparkSession, file_path: str, table_dir: str, identity: Sequence[str] = TRIP_COLUMNS,
+                check: bool = True) -> None:
     """Merge one landing file into a table partitioned by ``pickup_month``: only trips not yet in
     the table are inserted, and only the partitions the file touches are rewritten."""
-    new = landing.scan_files(spark, [file_path])
-    new = new.groupBy(*identity).agg(F.min("source_month").alias("source_month"))
+    new = landing.scan_files(spark, [file_path], check=check)
+    new = new.groupBy(*identity).agg(earliest_month("source_month"))
     new = new.withColumn("pickup_month", pickup_month_col())
     touched = [r.pickup_month for r in new.select("pickup_month").distinct().collect()]
     existing = _read_or_none(spark, table_dir)
@@ -257,8 +262,10 @@ def upsert_file(spark: SparkSession, file_path: str, table_dir: str, identity: S
 
 def upsert_monthly_files(spark: SparkSession, landing_dir: str, table_dir: str) -> DataFrame:
     """Apply every landing file in month order; returns ``(pickup_month, trip_count)``."""
-    for r in landing.manifest(spark, landing_dir).select("path").collect():
-        upsert_file(spark, r.path, table_dir)
+    files = landing.manifest(spark, landing_dir)
+    landing.check_required_columns(files)
+    for r in files.orderBy("file_name").select("path").collect():
+        upsert_file(spark, r.path, table_dir, check=False)
     return partition_counts(spark, table_dir, "pickup_month").select(
         "pickup_month", F.col("row_count").alias("trip_count")
     )
@@ -268,5 +275,5 @@ def replace_month(spark: SparkSession, table_dir: str, month: str, new_file: str
     """Replace the partition of ``month`` with the rows of ``new_file``; other partitions are not
     touched.  Returns ``(month, row_count)`` per partition."""
     rows = landing.scan_files(spark, [new_file], month_column="month").withColumn("month", F.lit(month))
-    write_months(rows, table_dir)
+    write_months(rows, table_dir, months=[month])
     return partition_counts(spark, table_dir)

@@ -405,9 +405,10 @@ def month_over_month_growth(spark: SparkSession, root: str) -> DataFrame:
     Per borough the monthly counts are gathered into a map of at most 36
     entries, and the full month range is laid out from it, so months without
     trips count 0 without a second pass over the trips or a join."""
-    counts = borough_month_counts(spark, root).where(F.col("pickup_month").between(FIRST_MONTH, LAST_MONTH))
-    per_borough = counts.groupBy("pickup_borough").agg(
-        F.map_from_entries(F.collect_list(F.struct("pickup_month", "trip_count"))).alias("by_month")
+    inside = F.col("pickup_month").between(FIRST_MONTH, LAST_MONTH)
+    # Months outside the range still count as trips of their borough, so it is listed.
+    per_borough = borough_month_counts(spark, root).groupBy("pickup_borough").agg(
+        F.map_from_entries(F.collect_list(F.when(inside, F.struct("pickup_month", "trip_count")))).alias("by_month")
     )
     full = per_borough.select("pickup_borough", "by_month", F.explode(_months_array()).alias("month")).select(
         "pickup_borough",
@@ -427,7 +428,6 @@ WITH {VALID_TRIPS_SQL}, {CLEAN_ZONES_SQL},
 c AS (
   SELECT z.Borough AS pickup_borough, strftime(t.pickup_datetime, '%Y-%m') AS month, count(*) AS n
   FROM valid t LEFT JOIN clean_zones z ON t.PULocationID = z.LocationID
-  WHERE strftime(t.pickup_datetime, '%Y-%m') BETWEEN '2020-01' AND '2022-12'
   GROUP BY ALL
 ),
 months AS (

@@ -9,7 +9,7 @@ from ridegrid.functions.validity import DROPOFF_ID, FARE, PICKUP_ID, rejection_r
 from ridegrid.operators.lookup import attach, checked_broadcast, clean_zones
 from ridegrid.operators.percentiles import exact_percentiles, null_safe_on
 from ridegrid.plans.common import CLEAN_ZONES_SQL, VALID_TRIPS_SQL, trips_and_clean_zones, valid_trips
-from ridegrid.plans.reports import borough_summary_from_partials, pickup_role
+from ridegrid.plans.reports import borough_summary, pickup_role
 from ridegrid.session import ensure_checkpoint_dir, run_folder
 from ridegrid.sources.schema import TRIP_COLUMNS
 from ridegrid.sources import tables
@@ -154,54 +154,19 @@ SELECT LocationID, issue, count(*) AS row_count FROM t GROUP BY ALL
 STAGES = ("read", "missing_key", "bad_fare", "valid", "matched", "unmatched", "summarised")
 
 
-def stage_count_reconciliation(spark: SparkSession, root: str) -> DataFrame:
-    """Row counts from read to report; the run fails if the counts do not reconcile.
+def reconciled(counts: DataFrame) -> DataFrame:
+    """``stage, row_count`` from rows ``stage, n``; reading the result fails if the counts contradict each other.
 
-    The trips are read once: partial counts per (pickup id, stage) are
-    materialised and feed both the stage totals and the borough summary whose
-    total is reconciled.  The laws are checked inside the plan
-    (``raise_error``), so the query fails instead of returning wrong totals.
+    Rows read are those with a missing key, a bad fare or valid; the report
+    covers exactly the valid ones, of which no more than all can be matched.
     """
-    trips, zones = trips_and_clean_zones(spark, root)
-    reason = rejection_reason()
-    stage = (
-        F.when(reason.isin("missing_pickup", "missing_dropoff"), "missing_key")
-        .when(reason.isNotNull(), "bad_fare")
-        .otherwise("valid")
-    )
-    parts = trips.select(PICKUP_ID, FARE, stage.alias("stage")).groupBy(PICKUP_ID, "stage").agg(
-        F.count(F.lit(1)).alias("trip_count"),
-        F.sum(F.when(F.col("stage") == "valid", F.col(FARE))).alias("fare_sum"),
-    )
-    ids = zones.select(F.col("LocationID").alias(PICKUP_ID), F.lit(True).alias("matched"))
-    ensure_checkpoint_dir(spark)
-    tagged = attach(parts, ids, PICKUP_ID).checkpoint(eager=True)
-    valid_parts = tagged.where(F.col("stage") == "valid").select(PICKUP_ID, "trip_count", "fare_sum")
-    summary = borough_summary_from_partials(valid_parts, zones)
-    entries = F.array(
-        F.struct(F.lit("read").alias("stage"), F.col("trip_count").alias("n")),
-        F.struct(F.col("stage").alias("stage"), F.col("trip_count").alias("n")),
-        F.when(
-            (F.col("stage") == "valid") & F.col("matched").isNotNull(),
-            F.struct(F.lit("matched").alias("stage"), F.col("trip_count").alias("n")),
-        ),
-    )
-    per_stage = (
-        tagged.select(F.explode(entries).alias("e"))
-        .where(F.col("e").isNotNull())
-        .select("e.stage", "e.n")
-        .unionByName(summary.select(F.lit("summarised").alias("stage"), F.col("trip_count").alias("n")))
-        .groupBy("stage")
-        .agg(F.sum("n").alias("n"))
-    )
     # At most seven rows: one global row with every stage, checked, then one row per stage again.
-    wide = per_stage.agg(
-        *[F.coalesce(F.max(F.when(F.col("stage") == s, F.col("n"))), F.lit(0)).cast("long").alias(s)
-          for s in STAGES if s != "unmatched"]
+    wide = counts.agg(
+        *[F.coalesce(F.sum(F.when(F.col("stage") == s, F.col("n"))), F.lit(0)).cast("long").alias(s) for s in STAGES if s != "unmatched"]
     ).withColumn("unmatched", F.col("valid") - F.col("matched"))
     laws = (
         (F.col("read") == F.col("missing_key") + F.col("bad_fare") + F.col("valid"))
-        & (F.col("valid") == F.col("matched") + F.col("unmatched"))
+        & (F.col("unmatched") >= 0)
         & (F.col("valid") == F.col("summarised"))
     )
     checked = wide.withColumn("ok", F.when(laws, F.lit(True)).otherwise(F.raise_error(F.lit("stage counts do not reconcile"))))
@@ -212,6 +177,28 @@ def stage_count_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     return stacked.where(F.col("ok")).select("s.stage", "s.row_count")
 
 
+def stage_count_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Row counts from read to report; the run fails if the counts do not reconcile.
+
+    The rows read, the stages and the report's total are counted independently:
+    from the table, by the rejection rules, and from the borough summary itself.
+    """
+    trips, zones = trips_and_clean_zones(spark, root)
+    reason = rejection_reason()
+    stage = (
+        F.when(reason.isin("missing_pickup", "missing_dropoff"), "missing_key")
+        .when(reason.isNotNull(), "bad_fare")
+        .otherwise("valid")
+    )
+    parts = trips.select(PICKUP_ID, stage.alias("stage")).groupBy(PICKUP_ID, "stage").agg(F.count(F.lit(1)).alias("n"))
+    ids = zones.select(F.col("LocationID").alias(PICKUP_ID), F.lit(True).alias("matched"))
+    matched = F.when((F.col("stage") == "valid") & F.col("matched"), F.lit("matched"))
+    stages = attach(parts, ids, PICKUP_ID).select(F.explode(F.array("stage", matched)).alias("stage"), "n").where("stage IS NOT NULL")
+    read = trips.agg(F.count(F.lit(1)).alias("n")).select(F.lit("read").alias("stage"), "n")
+    summary = borough_summary(spark, root).select(F.lit("summarised").alias("stage"), F.col("trip_count").alias("n"))
+    return reconciled(stages.union(read).union(summary))
+
+
 STAGE_COUNT_RECONCILIATION_SQL = f"""
 WITH {CLEAN_ZONES_SQL},
 t AS (SELECT *, {REASON_SQL} AS reason FROM trip_records),

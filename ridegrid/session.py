@@ -7,9 +7,11 @@ survive the loss of an executor on a cluster.
 """
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -30,3 +32,14 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, name: str) -> str:
     """A new, unique folder for one run of a job that writes tables."""
     return f"{checkpoint_root(spark)}/ridegrid-runs/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists in the file system its path names."""
+    where = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return where.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).exists(where)
+
+
+def local_time(moment: dt.datetime) -> Column:
+    """A wall-clock time as a zone-free timestamp, whatever the zones of the session and the driver."""
+    return F.lit(moment.isoformat(sep=" ")).cast("timestamp_ntz")

@@ -45,14 +45,14 @@ def month_of(name_col) -> F.Column:
 
 
 def manifest(spark: SparkSession, folder: str, glob: str = MONTHLY_GLOB) -> DataFrame:
-    """``(path, file_name, month, size_bytes)`` of the matching files, in name order."""
+    """``(path, file_name, month, size_bytes)`` of the matching files."""
     files = spark.read.format("binaryFile").option("pathGlobFilter", glob).load(folder)
     out = files.select(
         "path",
         file_name_of(F.col("path")).alias("file_name"),
         F.col("length").alias("size_bytes"),
     ).withColumn("month", month_of(F.col("file_name")))
-    return out.select("path", "file_name", "month", "size_bytes").orderBy("file_name")
+    return out.select("path", "file_name", "month", "size_bytes")
 
 
 # Spark SQL names of Arrow types, for describing a file's footer.
@@ -129,20 +129,24 @@ def _profile_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame(out, columns=[f.name for f in PROFILE_SCHEMA.fields])
 
 
+def _footers(files: DataFrame) -> DataFrame:
+    """The footer of every file in column ``path``, the files spread over the tasks."""
+    ship_package(files.sparkSession)
+    tasks = files.sparkSession.sparkContext.defaultParallelism
+    return files.select("path").repartition(tasks, "path").mapInPandas(_profile_batches, PROFILE_SCHEMA)
+
+
 def profiles(spark: SparkSession, folder: str, glob: str = MONTHLY_GLOB) -> DataFrame:
     """Per matching file: ``file_name, month, row_count, column_count, columns, schema`` from its footer."""
     files = manifest(spark, folder, glob)
-    ship_package(spark)
-    prof = files.select("path").mapInPandas(_profile_batches, PROFILE_SCHEMA)
-    return files.join(prof, "path").select(
+    return files.join(_footers(files), "path").select(
         "path", "file_name", "month", "row_count", "column_count", "columns", "schema"
     )
 
 
-def check_required_columns(spark: SparkSession, folder: str, required: Sequence[str] = REQUIRED_TRIP_COLUMNS,
-                           glob: str = MONTHLY_GLOB) -> None:
-    """Raise naming the first file (by name) whose footer lacks a required column."""
-    prof = profiles(spark, folder, glob)
+def check_required_columns(files: DataFrame, required: Sequence[str] = REQUIRED_TRIP_COLUMNS) -> None:
+    """Raise naming the first file (by name) in column ``path`` whose footer lacks a required column."""
+    prof = _footers(files).withColumn("file_name", file_name_of(F.col("path")))
     lacking = F.filter(F.array(*[F.lit(c) for c in required]), lambda c: ~F.array_contains(F.col("columns"), c))
     bad = (
         prof.select("file_name", lacking.alias("missing"))
@@ -159,14 +163,17 @@ def scan(spark: SparkSession, folder: str, glob: str = MONTHLY_GLOB, schema: T.S
          month_column: str = "source_month", check: bool = True) -> DataFrame:
     """All matching landing files as one table, with ``month_column`` from the file name."""
     if check:
-        check_required_columns(spark, folder, glob=glob)
+        check_required_columns(manifest(spark, folder, glob))
     df = spark.read.schema(schema).option("pathGlobFilter", glob).parquet(folder)
     return df.withColumn(month_column, month_of(F.col("_metadata.file_name")))
 
 
 def scan_files(spark: SparkSession, paths: Sequence[str], schema: T.StructType = LANDING_SCHEMA,
-               month_column: str = "source_month") -> DataFrame:
-    """The given landing files as one table, with ``month_column`` from each file name."""
+               month_column: str = "source_month", check: bool = True) -> DataFrame:
+    """The given landing files as one table, with ``month_column`` from each file name; a file
+    that lacks a required column is an error."""
+    if check:
+        check_required_columns(spark.createDataFrame([(p,) for p in paths], "path string"))
     df = spark.read.schema(schema).parquet(*paths)
     return df.withColumn(month_column, month_of(F.col("_metadata.file_name")))
 

@@ -33,7 +33,7 @@ from ridegrid.functions.validity import FARE, PICKUP_ID, valid_trip
 from ridegrid.operators.lookup import checked_broadcast
 from ridegrid.operators.percentiles import null_safe_on
 from ridegrid.plans.reports import pickup_role
-from ridegrid.session import ensure_checkpoint_dir
+from ridegrid.session import ensure_checkpoint_dir, local_time
 from ridegrid.sources.landing import MONTHLY_GLOB, month_of
 from ridegrid.sources.schema import LANDING_SCHEMA, TRIP_COLUMNS
 
@@ -52,7 +52,7 @@ def file_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = 1)
 def wall_clock_instant(ntz):
     """A TIMESTAMP for a wall-clock TIMESTAMP_NTZ, read as UTC so differences stay exact
     (watermarks need TIMESTAMP; a session-zone cast would shift at daylight-saving changes)."""
-    epoch = F.lit(dt.datetime(1970, 1, 1)).cast("timestamp_ntz")
+    epoch = local_time(dt.datetime(1970, 1, 1))
     return F.timestamp_micros(F.timestamp_diff("MICROSECOND", epoch, ntz))
 
 
@@ -255,7 +255,7 @@ def windowed_counts(
             counts = spark.read.schema(WINDOW_STATE_SCHEMA).parquet(f"{out_dir}/open/v={last}").unionByName(counts)
         merged = counts.groupBy(PICKUP_ID, "window_start").agg(F.sum("trip_count").alias("trip_count"))
         if t_new is not None:
-            closes = F.col("window_start") + F.lit(window_length) <= F.lit(t_new - delay)
+            closes = F.col("window_start") + F.lit(window_length) <= local_time(t_new - delay)
         else:
             closes = F.lit(False)
         _write_batch(merged.where(closes), f"{out_dir}/emitted", batch_id)
@@ -306,7 +306,7 @@ def stream_dedupe(spark: SparkSession, landing_dir: str, table_dir: str, delay:
             seen, fresh = None, first
         _write_batch(fresh, table_dir, batch_id)
         emitted = spark.read.schema(fresh.schema).parquet(f"{table_dir}/batch_id={batch_id}").select(*identity)
-        keep_from = F.lit(t_new - delay) if t_new is not None else None
+        keep_from = local_time(t_new - delay) if t_new is not None else None
         state = emitted if seen is None else seen.unionByName(emitted)
         if keep_from is not None:
             state = state.where(F.col("pickup_datetime") >= keep_from)

@@ -4,9 +4,10 @@ from __future__ import annotations
 import math
 
 import duckdb
+import pytest
 import numpy as np
 
-from ridegrid.operators.graph import connected_components, label_propagation, pagerank
+from ridegrid.operators.graph import connected_components, pagerank, partner_communities
 from ridegrid.plans import graphs
 
 
@@ -87,10 +88,32 @@ def test_zone_components_match_union_find(spark, data_dir):
     assert got == want
 
 
-def test_label_propagation_separates_two_cliques(spark):
+def test_communities_separate_two_cliques(spark):
     edges = [(1, 2, 5.0), (2, 3, 5.0), (1, 3, 5.0), (4, 5, 5.0), (5, 6, 5.0), (4, 6, 5.0), (3, 4, 1.0)]
     df = spark.createDataFrame(edges, "a long, b long, weight double")
-    got = {r.node: r.community for r in label_propagation(df).collect()}
+    got = {r.node: r.community for r in partner_communities(df).collect()}
     assert got[1] == got[2] == got[3]
     assert got[4] == got[5] == got[6]
     assert got[1] != got[4]
+
+
+def test_long_chain_is_one_component(spark):
+    df = spark.range(300).selectExpr("(id * 7919) % 301 AS a", "((id + 1) * 7919) % 301 AS b")
+    assert {r.component for r in connected_components(df).collect()} == {0}
+
+
+def test_single_edge_is_one_community(spark):
+    df = spark.createDataFrame([(1, 2, 3.0)], "a long, b long, weight double")
+    assert {(r.node, r.community) for r in partner_communities(df).collect()} == {(1, 1), (2, 1)}
+
+
+def test_pagerank_raises_when_rounds_do_not_suffice(spark):
+    df = spark.createDataFrame([(1, 2, 1.0), (2, 3, 1.0), (3, 1, 1.0), (3, 2, 5.0)], "src long, dst long, weight double")
+    with pytest.raises(RuntimeError, match="did not reach"):
+        pagerank(df, max_iter=4)
+
+
+def test_zone_communities_are_several(spark, data_dir):
+    rows = graphs.zone_flow_communities(spark, f"{data_dir}/sf0.01").collect()
+    assert len({r.community for r in rows}) > 1
+    assert len(rows) == len({r.LocationID for r in rows})

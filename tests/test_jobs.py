@@ -13,9 +13,12 @@ import os
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
 from ridegrid.plans import ingest, jobs
 from ridegrid.sources import landing
+from ridegrid.sources.schema import LANDING_SCHEMA
 from ridegrid.sources.zone_csv import read_zone_csv
 
 ZONES = [
@@ -176,7 +179,7 @@ def test_scan_reads_matching_files_and_widens_ids(spark, scratch):
     assert sorted((r.source_month, r.PULocationID) for r in df.collect()) == [
         ("2021-01", 1), ("2021-02", 5), ("2021-02", 2**40),
     ]
-    names = [r.file_name for r in landing.manifest(spark, folder).collect()]
+    names = [r.file_name for r in landing.manifest(spark, folder).orderBy("file_name").collect()]
     assert names == ["hv_trips_2021-01.parquet", "hv_trips_2021-02.parquet"]
     prof = {r.file_name: r for r in landing.profiles(spark, folder).collect()}
     assert "PULocationID:int" in prof["hv_trips_2021-01.parquet"].schema
@@ -338,3 +341,39 @@ def test_zone_dimension_load_and_merge(spark, scratch):
                       6: ("Delta", True)}
     after = {r.LocationID: r.Zone for r in spark.read.parquet(table).collect()}
     assert after == {1: "Alpha", 2: "Beta East", 3: "Gamma", 5: " Pad ", 6: "Delta"}
+
+
+def _landing_file(spark, folder, month, rows):
+    """One landing file with the given (pickup id, fare) rows."""
+    columns = [F.lit(None).cast(f.dataType).alias(f.name) for f in LANDING_SCHEMA.fields if f.name not in ("PULocationID", "base_passenger_fare")]
+    df = spark.createDataFrame(rows, "PULocationID long, base_passenger_fare double").select("*", *columns)
+    df.coalesce(1).write.parquet(f"{folder}/{month}-parts")
+    part = next(p for p in os.listdir(f"{folder}/{month}-parts") if p.startswith("part-"))
+    path = f"{folder}/{landing.landing_file_name(month)}"
+    os.link(f"{folder}/{month}-parts/{part}", path)
+    return path
+
+
+def test_empty_file_empties_its_month(spark, scratch):
+    _landing_file(spark, scratch, "2021-01", [(1, 2.0)])
+    _landing_file(spark, scratch, "2021-02", [(1, 2.0), (2, 3.0)])
+    table = f"{scratch}/table"
+    ingest.load_missing_months(spark, scratch, table, "2021-01", "2021-02")
+    os.makedirs(f"{scratch}/new")
+    empty = _landing_file(spark, f"{scratch}/new", "2021-02", [])
+    counts = {r.month: r.row_count for r in ingest.replace_month(spark, table, "2021-02", empty).collect()}
+    assert counts == {"2021-01": 1}
+
+
+def test_file_without_fares_is_an_error(spark, scratch):
+    path = f"{scratch}/{landing.landing_file_name('2021-01')}"
+    spark.range(3).selectExpr("id AS PULocationID", "id AS DOLocationID").write.parquet(path)
+    part = next(p for p in os.listdir(path) if p.startswith("part-"))
+    with pytest.raises(ValueError, match="base_passenger_fare"):
+        landing.scan_files(spark, [f"{path}/{part}"])
+
+
+def test_unreadable_table_is_not_taken_for_a_missing_one(spark, scratch):
+    os.makedirs(f"{scratch}/table")
+    with pytest.raises(AnalysisException):
+        ingest.partition_counts(spark, f"{scratch}/table")

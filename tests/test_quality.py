@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from ridegrid.plans import bases, duplicates, quality
 from ridegrid.plans.duplicates import dedupe_trips
-from ridegrid.plans.quality import split_valid_and_rejected
+from ridegrid.plans.quality import reconciled, split_valid_and_rejected
 from tests.oracle import assert_rows_match
 
 CASES = [
@@ -60,10 +60,12 @@ def test_dedupe_is_idempotent_and_keeps_earliest_month(spark):
 
 
 def test_reconciliation_fails_when_counts_disagree(spark):
-    df = spark.range(1).select(F.lit(1).alias("a"))
-    bad = df.withColumn("ok", F.when(F.col("a") == 2, True).otherwise(F.raise_error(F.lit("stage counts do not reconcile"))))
-    with pytest.raises(Exception, match="reconcile"):
-        bad.collect()
+    counts = {"read": 10, "missing_key": 2, "bad_fare": 1, "valid": 7, "matched": 6, "summarised": 7}
+    frame = lambda c: spark.createDataFrame(list(c.items()), "stage string, n long")
+    assert {r.stage: r.row_count for r in reconciled(frame(counts)).collect()} == counts | {"unmatched": 1}
+    for stage in ("read", "summarised"):
+        with pytest.raises(Exception, match="reconcile"):
+            reconciled(frame(counts | {stage: 9})).collect()
 
 
 def test_enriched_trips_match_sql(spark, data_dir):
