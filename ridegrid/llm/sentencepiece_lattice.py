@@ -17,9 +17,11 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from dataclasses import dataclass
 from functools import cache
 
+import numpy as np
 import pyarrow as pa
 import sentencepiece
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -35,8 +37,8 @@ SPACE = "▁"
 # many of them are handed to every task.  Both only save time: a word gets the
 # same ids wherever it is segmented.
 SAMPLE_BYTES = 40_000_000
-COMMON_WORDS = 150_000
-BUCKET_BYTES = 4_000_000
+COMMON_WORDS = 100_000
+BUCKET_BYTES = 3_000_000
 # Longer words (texts without spaces) would need quadratic time in the fold;
 # the sentencepiece library segments them.
 LONGEST_WORD = 200
@@ -122,9 +124,9 @@ def segment_words(words: DataFrame, pieces: Pieces) -> DataFrame:
     return lattice.select(*keys, F.aggregate(F.array_sort("edges"), single, accept, path).alias("path"))
 
 
-def path_ids(word: str, path: list[int], pieces: Pieces) -> list[int]:
+def path_ids(word: str, path: list[int], pieces: Pieces) -> array:
     """The ids along a path; a character without a piece becomes its bytes, or the unknown id."""
-    ids = []
+    ids = array("i")
     for edge in path:
         rank = edge & 0xFFFFFFFF
         if rank < len(pieces.ranked):
@@ -132,11 +134,11 @@ def path_ids(word: str, path: list[int], pieces: Pieces) -> list[int]:
         elif pieces.first_byte is None:
             ids.append(pieces.unknown)
         else:
-            ids += [pieces.first_byte + b for b in word[(edge >> 32) - 1].encode()]
+            ids.extend(pieces.first_byte + b for b in word[(edge >> 32) - 1].encode())
     return ids
 
 
-def _lookup(words: pa.Table, pieces: Pieces) -> dict[str, list[int]]:
+def _lookup(words: pa.Table, pieces: Pieces) -> dict[str, array]:
     """The ids of each word, spaces written as such."""
     return {w.replace(SPACE, " "): path_ids(w, p, pieces) for w, p in zip(words["word"].to_pylist(), words["path"].to_pylist())}
 
@@ -188,16 +190,16 @@ def encode_documents(docs: DataFrame, model_path: str, carry: list[str], text: s
     def assemble(documents: pa.Table, words: pa.Table) -> pa.Table:
         found, common, library = _lookup(words, pieces), held.value, None
         column = documents["doc"].combine_chunks().flatten()
-        ids, ends = [], [0]
+        ids, ends = array("i"), [0]
         for t in column.field("text").to_pylist():
             for w in split(" " + t) if t else ():
                 got = common.get(w) or found.get(w)
                 if got is None:
                     library = library or sentencepiece.SentencePieceProcessor(model_file=model_path)
-                    got = _library_ids(library, w)
+                    got = array("i", _library_ids(library, w))
                 ids += got
             ends.append(len(ids))
-        lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids, pa.int32()))
+        lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.array(ids, np.int32)))
         return pa.table({"row": column.field("row"), "ids": lists})
 
     return dealt.groupBy("bucket").cogroup(own.groupBy("of_bucket")).applyInArrow(assemble, result)
