@@ -33,6 +33,15 @@ FILES = {
 }
 
 
+@pytest.fixture(params=["UTC", "Asia/Tokyo"], autouse=True)
+def zone(spark, request):
+    """Trip times have no zone, so no result may depend on the session's."""
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", request.param)
+    yield
+    spark.conf.set("spark.sql.session.timeZone", before)
+
+
 def write_files(folder, months):
     os.makedirs(folder, exist_ok=True)
     for i, m in enumerate(months):
