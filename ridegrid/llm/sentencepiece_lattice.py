@@ -9,26 +9,29 @@ covers exactly two symbols of the path so far.  That is the order in which the
 merges happen, so the ids equal those of the sentencepiece library.
 
 Common words are segmented once and handed to all tasks; their number is
-bounded.  Documents are dealt into buckets of bounded size, and the other words
-of a bucket are segmented beside its documents, so texts are shuffled once and
-nothing else is.
+bounded.  Documents are dealt into buckets of bounded size.  The other words are
+stored with the buckets they occur in, segmented once each, and meet the
+documents there, so texts are shuffled once.
 """
 from __future__ import annotations
 
 import os
 import re
 from array import array
+from collections import Counter
 from dataclasses import dataclass
 from functools import cache
 
 import numpy as np
 import pyarrow as pa
 import sentencepiece
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from sentencepiece import sentencepiece_model_pb2
 
+from ridegrid.llm.text_bytes import slices
+from ridegrid.session import run_folder
 from ridegrid.sources.tables import read_table
 
 MODEL_FILE = "piece_bpe_32k.model"
@@ -39,9 +42,9 @@ SPACE = "▁"
 SAMPLE_BYTES = 40_000_000
 COMMON_WORDS = 100_000
 BUCKET_BYTES = 3_000_000
-# Longer words (texts without spaces) would need quadratic time in the fold;
-# the sentencepiece library segments them.
-LONGEST_WORD = 200
+# The fold keeps the borders of a word's symbols as the bits of one number.
+# The sentencepiece library segments longer words (texts without spaces).
+LONGEST_WORD = 60
 # A word is a run of other characters with the spaces before it.  If no piece
 # mixes letters with symbols or digits, words also end where those meet:
 # no merge crosses such a border, and far fewer words are distinct.
@@ -52,95 +55,79 @@ SIMPLE_WORD = rf" *(?:[^ {SYMBOLS}]+|[{SYMBOLS}]+)| +"
 
 @dataclass(frozen=True)
 class Pieces:
-    """What encoding and decoding need of a model file; ``ranked`` and ``ids`` list the ordinary pieces by rank."""
+    """What encoding and decoding need of a model file; ``ids`` has the ordinary pieces, spaces written as such, by rank."""
 
-    ranked: tuple[str, ...]
-    ids: tuple[int, ...]
-    unknown: int
-    first_byte: int | None
+    ids: dict[str, int]
+    first_byte: int
     word: str
 
+    def split(self, text: str | None) -> list[str]:
+        """The words of a text, after the space that the model puts before it; none if the text is null or empty."""
+        return re.findall(self.word, " " + text.replace(SPACE, " ")) if text else []
+
 
 @cache
 def load_pieces(path: str) -> Pieces:
-    """Read a byte-pair model file; it must put a space before texts and not normalise them otherwise."""
+    """Read a byte-pair model file; it must have byte pieces, put a space before texts and not normalise them otherwise."""
     model = sentencepiece_model_pb2.ModelProto()
     with open(path, "rb") as file:
         model.ParseFromString(file.read())
     rules = model.normalizer_spec
     if rules.precompiled_charsmap or rules.remove_extra_whitespaces or not rules.add_dummy_prefix:
         raise ValueError("only models without text normalisation are supported")
-    if model.trainer_spec.model_type != model.trainer_spec.BPE:
-        raise ValueError("only byte-pair models are supported")
-    kinds = [p.type for p in model.pieces]
+    if model.trainer_spec.model_type != model.trainer_spec.BPE or not model.trainer_spec.byte_fallback:
+        raise ValueError("only byte-pair models with byte pieces are supported")
     kind = model.SentencePiece
     ordinary = sorted((-p.score, i) for i, p in enumerate(model.pieces) if p.type == kind.NORMAL)
-    ranked = tuple(model.pieces[i].piece for _, i in ordinary)
+    ids = {model.pieces[i].piece.replace(SPACE, " "): i for _, i in ordinary}
     whole = re.compile(SIMPLE_WORD)
-    return Pieces(
-        ranked,
-        tuple(i for _, i in ordinary),
-        kinds.index(kind.UNKNOWN),
-        kinds.index(kind.BYTE) if kind.BYTE in kinds else None,
-        SIMPLE_WORD if all(whole.fullmatch(p.replace(SPACE, " ")) for p in ranked) else WORD,
-    )
+    return Pieces(ids, [p.type for p in model.pieces].index(kind.BYTE), SIMPLE_WORD if all(map(whole.fullmatch, ids)) else WORD)
 
 
-def segment_words(words: DataFrame, pieces: Pieces) -> DataFrame:
-    """Add ``path`` to distinct rows whose column ``word`` holds a word of at most ``LONGEST_WORD`` characters.
+def segment_words(words: DataFrame, pieces: Pieces, parts: int) -> DataFrame:
+    """Add ``cuts`` to rows whose column ``word`` holds a word of at most ``LONGEST_WORD`` characters.
 
-    ``path`` lists the chosen edges, each as its start and, in the low 32 bits,
-    the rank of its piece; ``path_ids`` turns it into ids.  If ``words`` is
-    already partitioned by some of its columns, nothing is shuffled.
+    Bit i of ``cuts`` is set if a piece starts at character i, or the word ends
+    there; null means that every character stays on its own.  Each distinct word
+    is segmented once, in ``parts`` tasks.
     """
-    keys = words.columns
-    longest = max(map(len, pieces.ranked))
-    unknown = len(pieces.ranked)
-    table = words.sparkSession.createDataFrame(list(enumerate(pieces.ranked)), "rank long, piece string")
-    starts = words.withColumn("start", F.explode(F.sequence(F.lit(1), F.length("word"))))
-    sizes = F.sequence(F.lit(1), F.least(F.lit(longest), F.length("word") + 1 - F.col("start")))
-    cut = starts.withColumn("size", F.explode(sizes)).withColumn("piece", F.col("word").substr(F.col("start"), F.col("size")))
+    longest = max(map(len, pieces.ids))
+    merges = [(rank, piece) for rank, piece in enumerate(pieces.ids) if len(piece) > 1]
+    table = words.sparkSession.createDataFrame(merges, "rank long, piece string")
+    distinct = words.select("word").where("length(word) > 1").repartition(parts, "word").distinct()
+    starts = distinct.selectExpr("word", "explode(sequence(0, length(word) - 2)) AS start")
+    spans = starts.selectExpr("word", "start", f"explode(sequence(start + 2, least(start + {longest}, length(word)))) AS end")
     # One number holds rank, start and end of an edge, so that edges sort by rank, then from the left.
-    edge = F.shiftleft(F.coalesce("rank", F.lit(unknown)), 32) + F.shiftleft(F.col("start"), 16) + F.col("start") + F.col("size")
     lattice = (
-        cut.join(F.broadcast(table), "piece", "left").where("rank IS NOT NULL OR size = 1")
-        .groupBy(*keys).agg(F.collect_list(edge).alias("edges"))
+        spans.withColumn("piece", F.expr("substr(word, start + 1, end - start)")).join(F.broadcast(table), "piece")
+        .groupBy("word").agg(F.expr("collect_list(shiftleft(rank, 16) + start * 256 + end)").alias("edges"))
     )
-    start = lambda e: F.shiftright(e, 16).bitwiseAND(0xFFFF).cast("int")
-    end = lambda e: e.bitwiseAND(0xFFFF).cast("int")
-
-    def accept(ends: Column, edge: Column) -> Column:
-        # ends: for each character the end of the symbol that starts there, 0 inside a symbol.
-        middle = F.element_at(ends, start(edge))
-        fits = (middle > 0) & (middle < end(edge)) & (F.get(ends, middle - 1) == end(edge))
-        merged = F.transform(ends, lambda e, i: F.when(i + 1 == start(edge), end(edge)).when(i + 1 == middle, 0).otherwise(e))
-        return F.when(fits, merged).otherwise(ends)
-
-    def path(ends: Column) -> Column:
-        on_path = F.filter("edges", lambda e: F.element_at(ends, start(e)) == end(e))
-        return F.array_sort(F.transform(on_path, lambda e: F.shiftleft(start(e).cast("long"), 32) + F.shiftright(e, 32)))
-
-    single = F.transform(F.sequence(F.lit(1), F.length("word")), lambda i: i + 1)
-    return lattice.select(*keys, F.aggregate(F.array_sort("edges"), single, accept, path).alias("path"))
-
-
-def path_ids(word: str, path: list[int], pieces: Pieces) -> array:
-    """The ids along a path; a character without a piece becomes its bytes, or the unknown id."""
-    ids = array("i")
-    for edge in path:
-        rank = edge & 0xFFFFFFFF
-        if rank < len(pieces.ranked):
-            ids.append(pieces.ids[rank])
-        elif pieces.first_byte is None:
-            ids.append(pieces.unknown)
-        else:
-            ids.extend(pieces.first_byte + b for b in word[(edge >> 32) - 1].encode())
+    start, end = "int(shiftright(edge, 8) & 255)", "int(edge & 255)"
+    inside = f"(shiftleft(1L, {end}) - shiftleft(2L, {start}))"
+    path = f"""
+        aggregate(sort_array(edges), shiftleft(2L, length(word)) - 1, (cuts, edge) ->
+            CASE WHEN bit_get(cuts, {start}) = 1 AND bit_get(cuts, {end}) = 1 AND bit_count(cuts & {inside}) = 1
+                 THEN cuts & ~{inside} ELSE cuts END)"""
+    return words.join(lattice.select("word", F.expr(path).alias("cuts")), "word", "left")
+
+
+def piece_ids(word: str, cuts: int | None, pieces: Pieces) -> array:
+    """The ids of a word cut into pieces (null: into characters); a character without a piece becomes its bytes."""
+    ids, start = array("i"), 0
+    for end in range(1, len(word) + 1):
+        if cuts is None or cuts >> end & 1:
+            known = pieces.ids.get(word[start:end])
+            if known is None:
+                ids.extend(pieces.first_byte + b for b in word[start:end].encode())
+            else:
+                ids.append(known)
+            start = end
     return ids
 
 
 def _lookup(words: pa.Table, pieces: Pieces) -> dict[str, array]:
-    """The ids of each word, spaces written as such."""
-    return {w.replace(SPACE, " "): path_ids(w, p, pieces) for w, p in zip(words["word"].to_pylist(), words["path"].to_pylist())}
+    """The ids of each word."""
+    return {w: piece_ids(w, c, pieces) for w, c in zip(words["word"].to_pylist(), words["cuts"].to_pylist())}
 
 
 def _library_ids(library: sentencepiece.SentencePieceProcessor, word: str) -> list[int]:
@@ -150,67 +137,77 @@ def _library_ids(library: sentencepiece.SentencePieceProcessor, word: str) -> li
     return library.encode("\n" + word)[len(library.encode("\n")) :]
 
 
+def _common_words(texts: DataFrame, total: int, pieces: Pieces) -> DataFrame:
+    """The most frequent words of a sample of bounded size."""
+
+    def count(batches):
+        seen = Counter()
+        for batch in batches:
+            for text in batch.column(0):
+                seen.update(pieces.split(text.as_py()))
+        kept = [(w, n) for w, n in seen.items() if len(w) <= LONGEST_WORD]
+        yield pa.RecordBatch.from_arrays([pa.array([w for w, _ in kept], pa.string()), pa.array([n for _, n in kept], pa.int64())], names=["word", "n"])
+
+    sample = texts.select("text").sample(min(1.0, SAMPLE_BYTES / max(total, 1)), seed=7)
+    counts = sample.mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n")).where("n > 1")
+    return counts.orderBy(F.desc("n"), "word").limit(COMMON_WORDS).select("word")
+
+
 def encode_documents(docs: DataFrame, model_path: str, carry: list[str], text: str = "text") -> DataFrame:
     """``row`` (a struct of the ``carry`` columns) and ``ids``, the piece ids of every whole text.
 
     Null and empty texts have no ids.  The ids equal those of the sentencepiece
-    library for the same model file.  ``docs`` is read twice.
+    library for the same model file.  ``docs`` is read several times.
     """
     pieces = load_pieces(model_path)
     spark = docs.sparkSession
-    texts = docs.select(F.struct(*[F.col(f"`{c}`") for c in carry]).alias("row"), F.coalesce(F.col(f"`{text}`"), F.lit("")).alias("text"))
+    texts = docs.select(F.struct(*[F.col(f"`{c}`") for c in carry]).alias("row"), F.col(f"`{text}`").cast("string").alias("text"))
     total = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = 1 + total // BUCKET_BYTES
-
-    pattern = F.lit(pieces.word)
-    words = lambda text: F.regexp_extract_all(F.concat(F.lit(" "), text), pattern, F.lit(0))
-    mark = F.translate("word", " ", SPACE).alias("word")
-    short = F.length("word") <= LONGEST_WORD
-    sample = texts.sample(min(1.0, SAMPLE_BYTES / max(total, 1)), seed=7).where("text != ''")
-    counts = sample.select(F.explode(words("text")).alias("word")).where(short).groupBy("word").count().where("count > 1")
-    common = counts.orderBy(F.desc("count"), "word").limit(COMMON_WORDS)
     parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), buckets)
-    known = segment_words(common.select(mark).repartition(parts, "word").distinct(), pieces).toArrow()
-    held = spark.sparkContext.broadcast(_lookup(known, pieces))
-    listed = spark.createDataFrame(known.select(["word"])) if len(known) else spark.createDataFrame([], "word string")
-
-    dealt = texts.select(
-        F.array(F.struct("row", "text")).alias("doc"), F.pmod(F.xxhash64("row", "text"), F.lit(buckets)).alias("bucket")
-    ).repartition(parts, "bucket")
-    rare = (
-        # Inside transform() Spark leaves the column whole, so that both uses of it share one shuffle.
-        dealt.select("bucket", F.explode(F.transform("doc", lambda d: words(d["text"]))[0]).alias("word"))
-        .where(short).select("bucket", mark)
-        .join(F.broadcast(listed), "word", "left_anti").select("bucket", "word").distinct()
-    )
-    own = segment_words(rare, pieces).withColumnRenamed("bucket", "of_bucket")
+
+    common = spark.createDataFrame(_common_words(texts, total, pieces).collect(), "word string")
+    held = spark.sparkContext.broadcast(_lookup(segment_words(common, pieces, parts).toArrow(), pieces))
+    # Rows are dealt by their place, so that repeated rows spread over all buckets.
+    dealt = texts.withColumn("bucket", F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(buckets)))
+
+    def other_words(batches):
+        for batch in batches:
+            for a, b in slices(batch.column(1)):
+                found, of = [], []
+                for bucket, text in zip(batch.column(0).slice(a, b - a).to_pylist(), batch.column(1).slice(a, b - a).to_pylist()):
+                    new = [w for w in set(pieces.split(text)).difference(held.value) if len(w) <= LONGEST_WORD]
+                    found += new
+                    of += [bucket] * len(new)
+                yield pa.RecordBatch.from_arrays([pa.array(of, pa.int64()), pa.array(found, pa.string())], names=["of_bucket", "word"])
+
+    folder = run_folder(spark, "words")
+    dealt.select("bucket", "text").mapInArrow(other_words, "of_bucket long, word string").write.parquet(folder)
+    own = segment_words(spark.read.parquet(folder), pieces, parts)
     result = T.StructType([T.StructField("row", texts.schema["row"].dataType), T.StructField("ids", T.ArrayType(T.IntegerType()))])
-    split = re.compile(pieces.word).findall
 
     def assemble(documents: pa.Table, words: pa.Table) -> pa.Table:
         found, common, library = _lookup(words, pieces), held.value, None
-        column = documents["doc"].combine_chunks().flatten()
         ids, ends = array("i"), [0]
-        for t in column.field("text").to_pylist():
-            for w in split(" " + t) if t else ():
+        for text in documents["text"]:
+            for w in pieces.split(text.as_py()):
                 got = common.get(w) or found.get(w)
                 if got is None:
                     library = library or sentencepiece.SentencePieceProcessor(model_file=model_path)
-                    got = array("i", _library_ids(library, w))
+                    got = found[w] = array("i", _library_ids(library, w))
                 ids += got
             ends.append(len(ids))
         lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.array(ids, np.int32)))
-        return pa.table({"row": column.field("row"), "ids": lists})
+        return pa.table({"row": documents["row"], "ids": lists})
 
-    return dealt.groupBy("bucket").cogroup(own.groupBy("of_bucket")).applyInArrow(assemble, result)
+    documents, words = dealt.repartition(parts, "bucket"), own.repartition(parts, "of_bucket")
+    return documents.groupBy("bucket").cogroup(words.groupBy("of_bucket")).applyInArrow(assemble, result)
 
 
 def decode_ids(encoded: DataFrame, model_path: str, carry: list[str], ids: str = "ids") -> DataFrame:
     """``row`` (a struct of the ``carry`` columns) and ``text``, the text behind piece ids; null ids give an empty text."""
     pieces = load_pieces(model_path)
-    plain = {i: p.replace(SPACE, " ").encode() for i, p in zip(pieces.ids, pieces.ranked)}
-    if pieces.first_byte is not None:
-        plain |= {pieces.first_byte + b: bytes([b]) for b in range(256)}
+    plain = {i: p.encode() for p, i in pieces.ids.items()} | {pieces.first_byte + b: bytes([b]) for b in range(256)}
     narrow = encoded.select(F.struct(*[F.col(f"`{c}`") for c in carry]).alias("row"), F.col(f"`{ids}`").alias("ids"))
     result = T.StructType([narrow.schema["row"], T.StructField("text", T.StringType())])
 
