@@ -37,8 +37,10 @@ END_ID = 0
 BLOCK_IDS = 1 << 16
 CHUNK_IDS = 1 << 20
 # Words whose ids a Python worker remembers at most, twice over, and their greatest length.
-REMEMBERED_WORDS = 200_000
+REMEMBERED_WORDS = 400_000
 REMEMBERED_LENGTH = 40
+# How a byte-level vocabulary writes a space.
+SPACE = "Ġ"
 
 CHUNK = "shard int, chunk int, n_ids long, doc_ids array<long>, n_tokens array<int>, blocks array<array<binary>>"
 
@@ -47,34 +49,50 @@ class WordEncoder:
     """The ids of whole texts by the ``tokenizers`` library, asking it once for each word.
 
     A byte-level tokenizer never joins what stands before a space with a
-    following word, so a text may be cut before each last space of a run.
+    following word, so a text may be cut before each last space of a run.  New
+    words are encoded together: only their first tokens start with a space.
     """
 
     border = re.compile(r" (?=\S)")
+    run_of_spaces = re.compile(r" (?=\s|\Z)")
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = tokenizers.Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
-        self.known: dict[str, list[int]] = {}
-        self.older: dict[str, list[int]] = {}
-
-    def encode(self, text: str) -> list[int]:
-        first, *rest = self.border.split(text)
-        words = [first, *[" " + w for w in rest]]
-        known, older = self.known, self.older
-        missing = [w for w in dict.fromkeys(words) if w not in known]
-        new = [w for w in missing if w not in older]
-        known.update((w, older[w]) for w in missing if w in older)
-        known.update(zip(new, [e.ids for e in self.tokenizer.encode_batch(new, add_special_tokens=False)]))
-        ids: list[int] = []
-        for word in words:
-            ids += known[word]
+        self.added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        vocabulary = self.tokenizer.get_vocab()
+        self.opens = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.opens[[i for token, i in vocabulary.items() if token.startswith(SPACE)]] = True
+        # Ids as packed bytes by word; each word stands for itself after a space.
+        self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
+
+    def by_library(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
+
+    def learn(self, words: list[str]) -> None:
+        """Encode new words."""
+        simple = [w for w in words if " " not in w]
+        if simple:
+            ids = self.by_library(" " + " ".join(simple))
+            raw, cuts = ids.tobytes(), (4 * np.flatnonzero(self.opens[ids])).tolist()
+            self.known.update(zip(simple, [raw[a:b] for a, b in zip(cuts, [*cuts[1:], len(raw)])], strict=True))
+        self.known.update((w, self.by_library(" " + w).tobytes()) for w in words if " " in w)
+
+    def encode(self, text: str) -> np.ndarray:
+        if any(token in text for token in self.added):
+            return self.by_library(text)
+        first, *words = self.border.split(text) if self.run_of_spaces.search(text) else text.split(" ")
+        missing = set(words).difference(self.known)
+        new = [w for w in missing if w not in self.older]
+        self.known.update((w, self.older[w]) for w in missing if w in self.older)
+        self.learn(new)
+        ids = np.frombuffer(b"".join([self.by_library(first).tobytes(), *map(self.known.__getitem__, words)]), np.uint32)
         for word in new:
             if len(word) > REMEMBERED_LENGTH:
-                del known[word]
-        if len(known) > REMEMBERED_WORDS:  # words in use come back from the older ones
-            self.known, self.older = {}, known
+                del self.known[word]
+        if len(self.known) > REMEMBERED_WORDS:  # words in use come back from the older ones
+            self.known, self.older = {}, self.known
         return ids
 
 
@@ -121,9 +139,8 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_path: str, end_id: int =
 
         for batch in batches:
             for key, said in zip(batch.column(0).to_pylist(), batch.column(1)):
-                found = encoder.encode(t) if (t := said.as_py()) else []
                 keys.append(key)
-                parts.append(np.array([*found, end_id], np.uint32))
+                parts.append(np.append(encoder.encode(said.as_py()), np.uint32(end_id)))
                 size += len(parts[-1])
                 if size >= CHUNK_IDS:
                     yield packed()
