@@ -20,7 +20,7 @@ import re
 from array import array
 from collections import Counter
 from dataclasses import dataclass
-from functools import cache
+from functools import cache, cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -111,8 +111,8 @@ def segment_words(words: DataFrame, pieces: Pieces, parts: int) -> DataFrame:
     return words.join(lattice.select("word", F.expr(path).alias("cuts")), "word", "left")
 
 
-def piece_ids(word: str, cuts: int | None, pieces: Pieces) -> array:
-    """The ids of a word cut into pieces (null: into characters); a character without a piece becomes its bytes."""
+def piece_ids(word: str, cuts: int | None, pieces: Pieces) -> bytes:
+    """The ids of a word cut into pieces (null: into characters), as packed integers; a character without a piece becomes its bytes."""
     ids, start = array("i"), 0
     for end in range(1, len(word) + 1):
         if cuts is None or cuts >> end & 1:
@@ -122,11 +122,11 @@ def piece_ids(word: str, cuts: int | None, pieces: Pieces) -> array:
             else:
                 ids.append(known)
             start = end
-    return ids
+    return ids.tobytes()
 
 
-def _lookup(words: pa.Table, pieces: Pieces) -> dict[str, array]:
-    """The ids of each word."""
+def _lookup(words: pa.Table, pieces: Pieces) -> dict[str, bytes]:
+    """The packed ids of each word."""
     return {w: piece_ids(w, c, pieces) for w, c in zip(words["word"].to_pylist(), words["cuts"].to_pylist())}
 
 
@@ -137,6 +137,22 @@ def _library_ids(library: sentencepiece.SentencePieceProcessor, word: str) -> li
     return library.encode("\n" + word)[len(library.encode("\n")) :]
 
 
+class WordIds(dict):
+    """Packed ids by word; the sentencepiece library gives those of other words."""
+
+    def __init__(self, known: dict[str, bytes], model_path: str):
+        super().__init__(known)
+        self.model_path = model_path
+
+    @cached_property
+    def library(self) -> sentencepiece.SentencePieceProcessor:
+        return sentencepiece.SentencePieceProcessor(model_file=self.model_path)
+
+    def __missing__(self, word: str) -> bytes:
+        self[word] = ids = array("i", _library_ids(self.library, word)).tobytes()
+        return ids
+
+
 def _common_words(texts: DataFrame, total: int, pieces: Pieces) -> DataFrame:
     """The most frequent words of a sample of bounded size."""
 
@@ -187,17 +203,11 @@ def encode_documents(docs: DataFrame, model_path: str, carry: list[str], text: s
     result = T.StructType([T.StructField("row", texts.schema["row"].dataType), T.StructField("ids", T.ArrayType(T.IntegerType()))])
 
     def assemble(documents: pa.Table, words: pa.Table) -> pa.Table:
-        found, common, library = _lookup(words, pieces), held.value, None
-        ids, ends = array("i"), [0]
-        for text in documents["text"]:
-            for w in pieces.split(text.as_py()):
-                got = common.get(w) or found.get(w)
-                if got is None:
-                    library = library or sentencepiece.SentencePieceProcessor(model_file=model_path)
-                    got = found[w] = array("i", _library_ids(library, w))
-                ids += got
-            ends.append(len(ids))
-        lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.array(ids, np.int32)))
+        known = WordIds(held.value, model_path)
+        known.update(_lookup(words, pieces))
+        ids = [b"".join(map(known.__getitem__, pieces.split(text.as_py()))) for text in documents["text"]]
+        ends = np.cumsum([0, *map(len, ids)]) // 4
+        lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(ids), np.int32)))
         return pa.table({"row": documents["row"], "ids": lists})
 
     documents, words = dealt.repartition(parts, "bucket"), own.repartition(parts, "of_bucket")

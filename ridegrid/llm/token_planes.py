@@ -15,7 +15,6 @@ from __future__ import annotations
 
 import os
 import re
-import zlib
 from collections.abc import Iterator
 from functools import cache
 
@@ -48,13 +47,13 @@ CHUNK = "shard int, chunk int, n_ids long, doc_ids array<long>, n_tokens array<i
 class WordEncoder:
     """The ids of whole texts by the ``tokenizers`` library, asking it once for each word.
 
-    A byte-level tokenizer never joins what stands before a space with a
-    following word, so a text may be cut before each last space of a run.  New
-    words are encoded together: only their first tokens start with a space.
+    Ids are packed as little-endian 32-bit integers.  A byte-level tokenizer
+    never joins what stands before a space with a following word, so a text may
+    be cut before each last space of a run.  New words are encoded together:
+    only their first tokens start with a space.
     """
 
     border = re.compile(r" (?=\S)")
-    run_of_spaces = re.compile(r" (?=\s|\Z)")
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -63,12 +62,12 @@ class WordEncoder:
         vocabulary = self.tokenizer.get_vocab()
         self.opens = np.zeros(max(vocabulary.values()) + 1, bool)
         self.opens[[i for token, i in vocabulary.items() if token.startswith(SPACE)]] = True
-        # Ids as packed bytes by word; each word stands for itself after a space.
+        # Packed ids by word; each word stands for itself after a space.
         self.known: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
 
     def by_library(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
 
     def learn(self, words: list[str]) -> None:
         """Encode new words."""
@@ -79,15 +78,18 @@ class WordEncoder:
             self.known.update(zip(simple, [raw[a:b] for a, b in zip(cuts, [*cuts[1:], len(raw)])], strict=True))
         self.known.update((w, self.by_library(" " + w).tobytes()) for w in words if " " in w)
 
-    def encode(self, text: str) -> np.ndarray:
+    def encode(self, text: str) -> bytes:
         if any(token in text for token in self.added):
-            return self.by_library(text)
-        first, *words = self.border.split(text) if self.run_of_spaces.search(text) else text.split(" ")
+            return self.by_library(text).tobytes()
+        first, *words = text.split(" ")
         missing = set(words).difference(self.known)
+        if any(not w or w[0].isspace() for w in missing):  # there are runs of spaces
+            first, *words = self.border.split(text)
+            missing = set(words).difference(self.known)
         new = [w for w in missing if w not in self.older]
         self.known.update((w, self.older[w]) for w in missing if w in self.older)
         self.learn(new)
-        ids = np.frombuffer(b"".join([self.by_library(first).tobytes(), *map(self.known.__getitem__, words)]), np.uint32)
+        ids = b"".join([self.by_library(first).tobytes(), *map(self.known.__getitem__, words)])
         for word in new:
             if len(word) > REMEMBERED_LENGTH:
                 del self.known[word]
@@ -128,20 +130,20 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_path: str, end_id: int =
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, shard, chunk = word_encoder(tokenizer_path), TaskContext.get().partitionId(), 0
-        keys, parts, size = [], [], 0
+        keys, parts, size, end = [], [], 0, end_id.to_bytes(4, "little")
 
         def packed() -> pa.RecordBatch:
-            ids = np.concatenate(parts)
+            ids = np.frombuffer(b"".join(parts), "<u4")
             blocks = [to_planes(ids[a : a + BLOCK_IDS]) for a in range(0, len(ids), BLOCK_IDS)]
-            row = {"shard": shard, "chunk": chunk, "n_ids": len(ids), "doc_ids": keys, "n_tokens": [len(p) for p in parts], "blocks": blocks}
+            row = {"shard": shard, "chunk": chunk, "n_ids": len(ids), "doc_ids": keys, "n_tokens": [len(p) // 4 for p in parts], "blocks": blocks}
             kinds = (pa.int32(), pa.int32(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int32()), pa.list_(pa.list_(pa.binary())))
             return pa.RecordBatch.from_arrays([pa.array([v], k) for v, k in zip(row.values(), kinds)], names=list(row))
 
         for batch in batches:
             for key, said in zip(batch.column(0).to_pylist(), batch.column(1)):
                 keys.append(key)
-                parts.append(np.append(encoder.encode(said.as_py()), np.uint32(end_id)))
-                size += len(parts[-1])
+                parts.append(encoder.encode(said.as_py()) + end)
+                size += len(parts[-1]) // 4
                 if size >= CHUNK_IDS:
                     yield packed()
                     keys, parts, size, chunk = [], [], 0, chunk + 1
@@ -151,8 +153,11 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_path: str, end_id: int =
     ordered.select("doc_id", "text").mapInArrow(run, CHUNK).write.option("compression", "none").parquet(path)
 
 
-def read_tokens(spark: SparkSession, path: str) -> DataFrame:
-    """``doc_id, start, ids`` of every stored document; ``start`` counts the ids of all documents before it."""
+def read_tokens(spark: SparkSession, path: str, packed: bool = False) -> DataFrame:
+    """``doc_id, start, ids`` of every stored document; ``start`` counts the ids of all documents before it.
+
+    ``ids`` is an array of integers or, if ``packed``, their bytes (little-endian, 32 bits each).
+    """
     stored = spark.read.schema(CHUNK).parquet(path)
     # One row for each shard reaches the driver.
     sizes = stored.groupBy("shard").agg(F.sum("n_ids").alias("n")).orderBy("shard").collect()
@@ -169,10 +174,14 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
                 start, keys, counts, blocks = (batch.column(k)[row].as_py() for k in range(4))
                 ids = np.concatenate([from_planes(b) for b in blocks])
                 ends = np.cumsum([0, *counts])
-                lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids.astype(np.int32)))
+                if packed:
+                    raw = ids.tobytes()
+                    lists = pa.array([raw[4 * a : 4 * b] for a, b in zip(ends, ends[1:])], pa.binary())
+                else:
+                    lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids.astype(np.int32)))
                 yield pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), pa.array(start + ends[:-1]), lists], names=["doc_id", "start", "ids"])
 
-    return placed.select("start", "doc_ids", "n_tokens", "blocks").mapInArrow(run, "doc_id long, start long, ids array<int>")
+    return placed.select("start", "doc_ids", "n_tokens", "blocks").mapInArrow(run, f"doc_id long, start long, ids {'binary' if packed else 'array<int>'}")
 
 
 def document_tokens(spark: SparkSession, root: str) -> DataFrame:
@@ -182,15 +191,5 @@ def document_tokens(spark: SparkSession, root: str) -> DataFrame:
     """
     path = run_folder(spark, "tokens")
     write_tokens(read_table(spark, root, "documents"), path, os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
-
-    def digest(batches):
-        for batch in batches:
-            lists = batch.column(2)
-            ids, ends = np.asarray(lists.values).astype("<u4"), np.asarray(lists.offsets)
-            sums = [zlib.crc32(ids[a:b].tobytes()) for a, b in zip(ends, ends[1:])]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(1), pa.array(np.diff(ends).astype(np.int64)), pa.array(sums, pa.int64())],
-                names=["doc_id", "start", "n_tokens", "ids_crc32"],
-            )
-
-    return read_tokens(spark, path).mapInArrow(digest, "doc_id long, start long, n_tokens long, ids_crc32 long")
+    length = (F.octet_length("ids") / 4).cast("long")
+    return read_tokens(spark, path, packed=True).select("doc_id", "start", length.alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
