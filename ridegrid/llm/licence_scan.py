@@ -1,20 +1,26 @@
 """Find licence notices in texts by their word pairs.
 
-Every line of a text is normalised (lower case, letters and digits only) and
-compared with licence templates by the Dice coefficient over pairs of adjacent
-words; a repeated pair counts as often as both sides have it.  A line can reach the wanted similarity only with a
-template of similar size, so most lines and templates never meet.  Only
-DataFrame functions are used.
+A text is normalised (lower case, letters and digits only) with its lines
+joined, so a notice may be wrapped over lines or stand inside a paragraph.
+Licence templates are compared by the Dice coefficient over pairs of adjacent
+words with every stretch of the template's size, and with every single line,
+which may be somewhat shorter or longer; a repeated pair counts as often as both
+sides have it.  Texts that share too few pairs with a template are dropped
+early.  Only DataFrame functions are used.
 """
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from ridegrid.operators.lookup import checked_broadcast
+from ridegrid.session import ensure_checkpoint_dir
 from ridegrid.sources.tables import read_table
 
 SIMILARITY = 0.8
+# What tells a text and a notice that share word pairs; sizes are numbers of pairs.
+NOTICE = ("doc_id", "said", "n_said", "licence", "notice", "n_notice")
 
 # Licence (SPDX identifier) and the sentences by which texts declare it.
 TEMPLATES = (
@@ -42,42 +48,102 @@ def _pairs(words: Column) -> Column:
     return F.zip_with(F.slice(words, F.lit(1), F.size(words) - 1), F.slice(words, F.lit(2), F.size(words)), lambda a, b: F.concat_ws(" ", a, b))
 
 
+def _likely(docs: DataFrame, notices: DataFrame, similarity: float) -> DataFrame:
+    """The texts that have enough of some notice's words; all others share too few pairs with each.
+
+    Of n pairs a text may lack n - n * s / (2 - s), and with each of them one word.
+    """
+    lacking = F.col("n_notice") * (2 - 2 * similarity) / (2 - similarity) + 1e-6
+    own = notices.groupBy("licence", "notice", "n_notice").agg(F.array_distinct(F.flatten(F.collect_list(F.split("pair", " ")))).alias("words"))
+    wanted = own.select(F.struct("words", (F.size("words") - lacking).alias("least")).alias("wanted")).agg(F.collect_list("wanted").alias("wanted"))
+    wanted = wanted.withColumn("known", F.array_distinct(F.flatten("wanted.words")))
+    enough = lambda words: F.exists("wanted", lambda w: F.size(F.array_intersect(words, w["words"])) >= w["least"])
+    # The words pass through a one-element array, so that they are found once and not for every notice.
+    likely = F.exists(F.array(F.array_intersect(_words(F.col("text")), F.col("known"))), enough)
+    return docs.join(F.broadcast(wanted), likely).select("doc_id", "text")
+
+
+def _hits(docs: DataFrame, notices: DataFrame, similarity: float) -> DataFrame:
+    """One row for each text and notice that share enough pairs, with the places of those pairs in ``hits``."""
+    lines = F.transform(F.split("text", "\n"), lambda line: F.array_remove(_words(line), ""))
+    placed = F.flatten(F.transform(lines, lambda words, i: F.transform(words, lambda w: F.struct(w.alias("word"), i.alias("line"), F.size(words).alias("size")))))
+    after = F.slice("words", F.lit(2), F.size("words"))
+    pair = lambda a, b: F.struct(
+        F.concat_ws(" ", a["word"], b["word"]).alias("pair"), a["line"].alias("line"), F.when(a["line"] == b["line"], a["size"] - 1).alias("n_line")
+    )
+    texts = _likely(docs, notices, similarity).select("doc_id", F.xxhash64("text").alias("said"), placed.alias("words"))
+    pairs = texts.select(
+        "doc_id", "said", (F.size("words") - 1).alias("n_said"),
+        F.posexplode(F.zip_with(F.slice("words", F.lit(1), F.greatest(F.lit(0), F.size("words") - 1)), after, pair)).alias("at", "found"),
+    ).select("doc_id", "said", "n_said", "at", "found.*")
+    # Places are collected as a set, so that a repeated row adds nothing.
+    return (
+        pairs.join(checked_broadcast(notices), "pair")
+        .groupBy(*NOTICE)
+        .agg(F.collect_set(F.struct("pair", "n_pair", "at", "line", "n_line")).alias("hits"))
+        .where(F.size("hits") + 1e-6 >= F.col("n_notice") * similarity / (2 - similarity))
+    )
+
+
+def _alike_lines(hits: DataFrame) -> DataFrame:
+    """Each line that shares pairs with a notice: its first place, size and shared pairs."""
+    return (
+        hits.where("n_line IS NOT NULL").groupBy(*NOTICE, "line", "n_line", "pair", "n_pair")
+        .agg(F.count(F.lit(1)).alias("n_found"), F.min("at").alias("start"))
+        .groupBy(*NOTICE, "line", F.col("n_line").alias("size"))
+        .agg(F.min("start").alias("start"), F.sum(F.least("n_found", "n_pair")).alias("n_shared"))
+    )
+
+
+def _alike_stretches(hits: DataFrame) -> DataFrame:
+    """Stretches of a notice's size, wherever they begin: first place, size and shared pairs.
+
+    A pair at place x counts for the stretches that begin at most ``n_notice - 1``
+    places before it, but after the ``n_pair``-th equal pair before it.  A running
+    sum over the borders of these ranges gives the shared pairs of every stretch.
+    """
+    begins = lambda x, i: F.greatest(F.lit(0), x["at"] - F.col("n_notice") + 1, F.get("places", i - F.col("n_pair").cast("int"))["at"] + 1)
+    border = lambda place, step, line: F.struct(place.alias("place"), F.lit(step).alias("step"), line.alias("line"))
+    borders = lambda x, i: F.array(border(begins(x, i), 1, F.lit(None).cast("int")), border(x["at"] + 1, -1, x["line"]))
+    steps = (
+        hits.groupBy(*NOTICE, "pair", "n_pair").agg(F.array_sort(F.collect_list(F.struct("at", "line"))).alias("places"))
+        .select(*NOTICE, F.inline(F.flatten(F.transform("places", borders))))
+        .groupBy(*NOTICE, "place").agg(F.sum("step").alias("step"), F.max("line").alias("line"))
+    )
+    order = W.partitionBy(*NOTICE).orderBy("place")
+    # Of stretches that share equally many pairs the last is taken; it begins with a shared pair, or the next ones share more.
+    found = steps.select(
+        *NOTICE, F.lead("line").over(order).alias("line"), (F.lead("place").over(order) - 1).alias("start"), F.sum("step").over(order).alias("n_shared")
+    )
+    return found.where("line IS NOT NULL").withColumn("size", F.least("n_notice", F.col("n_said") - F.col("start")))
+
+
 def find_licences(
     docs: DataFrame, templates: DataFrame, doc_id: str = "doc_id", text: str = "text", similarity: float = SIMILARITY
 ) -> DataFrame:
     """``doc_id, licence, similarity, n_lines, first_line`` for each licence declared in a document.
 
     ``templates`` has the columns ``licence, notice``.  Lines are counted from
-    0; a line counts for its most similar template, of equal ones for the first
-    licence by name.  Null and empty texts declare none.
+    0; ``n_lines`` is the number of lines in which a notice begins.  Where
+    findings overlap, the most similar one counts, of equal ones the longest,
+    then the first licence by name.  Null and empty texts declare none.
     """
     notices = templates.where("notice IS NOT NULL").select("licence", _words(F.col("notice")).alias("words")).distinct().where("size(words) > 1")
     notices = notices.select("licence", (F.size("words") - 1).alias("n_notice"), F.xxhash64("words").alias("notice"), F.explode(_pairs(F.col("words"))).alias("pair"))
     notices = notices.groupBy("licence", "n_notice", "notice", "pair").agg(F.count(F.lit(1)).alias("n_pair"))
-    # 2 * min(a, b) / (a + b) >= s holds only for b between a * s / (2 - s) and its inverse.
-    reach = similarity / (2 - similarity)
-    smallest, largest = notices.agg(F.min("n_notice"), F.max("n_notice")).first()
-    if smallest is None:
-        smallest = largest = 0
-
-    lines = docs.select(
-        F.col(f"`{doc_id}`").alias("doc_id"), F.posexplode(F.transform(F.split(F.col(f"`{text}`"), "\n"), _words)).alias("line", "words")
-    )
-    lines = lines.withColumn("n_line", F.size("words") - 1).where(F.col("n_line").between(smallest * reach, largest / reach))
-    lines = lines.select("doc_id", "line", "n_line", F.xxhash64("words").alias("said"), F.posexplode(_pairs(F.col("words"))).alias("at", "pair"))
-    near = F.col("n_notice").between(F.col("n_line") * reach, F.col("n_line") / reach)
-    alike = (
-        lines.join(checked_broadcast(notices), "pair").where(near)
-        .groupBy("doc_id", "line", "said", "n_line", "licence", "notice", "n_notice", "pair", "n_pair")
-        .agg(F.size(F.collect_set("at")).alias("n_found"))  # places, so that a repeated row adds nothing
-        .groupBy("doc_id", "line", "said", "n_line", "licence", "notice", "n_notice")
-        .agg(F.sum(F.least("n_found", "n_pair")).alias("n_shared"))
-        .withColumn("similarity", 2 * F.col("n_shared") / (F.col("n_line") + F.col("n_notice")))
-        .where(F.col("similarity") >= similarity)
-    )
-    best = alike.groupBy("doc_id", "line", "said").agg(F.min(F.struct((-F.col("similarity")).alias("order"), "licence")).alias("best"))
-    return best.groupBy("doc_id", F.col("best.licence").alias("licence")).agg(
-        F.max(-F.col("best.order")).alias("similarity"), F.count(F.lit(1)).alias("n_lines"), F.min("line").alias("first_line")
+
+    texts = docs.select(F.col(f"`{doc_id}`").alias("doc_id"), F.col(f"`{text}`").alias("text"))
+    ensure_checkpoint_dir(docs.sparkSession)
+    hits = _hits(texts, notices, similarity).select(*NOTICE, F.inline("hits")).checkpoint()
+    columns = [*NOTICE, "line", "start", "size", "n_shared"]
+    alike = _alike_lines(hits).select(columns).union(_alike_stretches(hits).select(columns))
+    alike = alike.withColumn("similarity", 2 * F.col("n_shared") / (F.col("size") + F.col("n_notice"))).where(F.col("similarity") >= similarity)
+    best_first = F.struct((-F.col("similarity")).alias("order"), (-F.col("n_notice")).alias("longest"), "licence", "start", (F.col("start") + F.col("size")).alias("end"), "line")
+    apart = lambda kept, x: F.forall(kept, lambda k: (k["start"] > x["end"]) | (x["start"] > k["end"]))
+    chosen = F.aggregate("found", F.slice("found", 1, 0), lambda kept, x: F.when(apart(kept, x), F.concat(kept, F.array(x))).otherwise(kept))
+    found = alike.groupBy("doc_id", "said").agg(F.array_sort(F.collect_set(best_first)).alias("found")).select("doc_id", "said", F.inline(chosen))
+    return found.groupBy("doc_id", "licence").agg(
+        F.max(-F.col("order")).alias("similarity"), F.count_distinct("said", "line").alias("n_lines"), F.min("line").alias("first_line")
     )
 
 
