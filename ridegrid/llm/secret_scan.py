@@ -4,13 +4,16 @@ Three plain rules find assignments of long values to names like ``token``,
 access key ids and long hexadecimal runs.  Encoded candidates are reported only
 after they have been decoded and their inner structure holds:
 
-* ``key_block``: a PEM block whose Base64 content is a private key;
+* ``key_block``: a PEM block whose Base64 content is a private key, also with
+  header lines, and inside JSON or source code with escaped line ends;
 * ``signed_token``: three dot-separated parts whose first two are JSON objects,
   the header naming an algorithm;
 * ``encoded_key``: a free-standing Base64 or hexadecimal run that is a private key.
 
 A private key is either a DER sequence whose nested lengths fill it exactly and
-that starts with a version number, or the length-prefixed OpenSSH format.
+that starts with a version number, such a sequence of a password-based cipher
+and the encrypted key, or the length-prefixed OpenSSH format.  A block whose
+headers name a cipher holds nothing but encrypted bytes; there the headers count.
 """
 from __future__ import annotations
 
@@ -40,10 +43,16 @@ RULES = {
     "access": (re.compile(r"AKIA[A-Z0-9]+"), 0, 18),
     "hex": (re.compile(r"[0-9a-f]{16,}"), 0, 16),
 }
-KEY_BLOCK = re.compile(r"-----BEGIN ([A-Z ]*)PRIVATE KEY-----([A-Za-z0-9+/=\s]+)-----END \1PRIVATE KEY-----")
+KEY_BLOCK = re.compile(r"-----BEGIN ([A-Z ]*)PRIVATE KEY-----((?:(?!-----).)+)-----END \1PRIVATE KEY-----", re.DOTALL)
+# In JSON and source code: a line end written as an escape, and the end of one string with the start of the next.
+ESCAPED_END = re.compile(r"\\+(?:[nrt]|u000[aAdD])")
+NEXT_STRING = re.compile(r"""["']\s*[+.,\\]?\s*["']|\\+(?=[/\r\n])""")
+PEM_HEADER = re.compile(r"^[^\S\n]*([A-Za-z][A-Za-z0-9-]*):(.*)$", re.MULTILINE)
 SIGNED_TOKEN = re.compile(r"(?<![A-Za-z0-9_.-])(eyJ[A-Za-z0-9_-]+)\.(eyJ[A-Za-z0-9_-]+)\.[A-Za-z0-9_-]+")
 BASE64_RUN = re.compile(r"[A-Za-z0-9+/]{40,}={0,2}")
 OPENSSH = b"openssh-key-v1\0"
+# Object identifiers of password-based encryption (PKCS #5 and #12) begin so.
+PASSWORD_CIPHERS = (bytes.fromhex("2a864886f70d0105"), bytes.fromhex("2a864886f70d010c01"))
 
 
 def _fields(data: bytes) -> list[tuple[int, bytes]] | None:
@@ -78,6 +87,9 @@ def is_private_key(data: bytes) -> bool:
     if not outer or len(outer) != 1:
         return False
     inner = _fields(outer[0][1])
+    if inner and [tag for tag, _ in inner] == [0x30, 0x04]:
+        cipher = _fields(inner[0][1])
+        return bool(cipher and inner[1][1]) and cipher[0][0] == 0x06 and cipher[0][1].startswith(PASSWORD_CIPHERS)
     return bool(inner) and len(inner) >= 3 and inner[0][0] == 0x02 and len(inner[0][1]) == 1 and inner[0][1][0] <= 1
 
 
@@ -90,6 +102,16 @@ def _decoded(text: str, url: bool = False) -> bytes:
         return b""
 
 
+def _is_key_block(body: str) -> bool:
+    """Whether the text between the BEGIN and END lines is a private key."""
+    body = NEXT_STRING.sub("", ESCAPED_END.sub("\n", body))
+    headers = {name.lower(): value for name, value in PEM_HEADER.findall(body)}
+    data = _decoded(PEM_HEADER.sub("", body))
+    if "ENCRYPTED" in headers.get("proc-type", "") and "dek-info" in headers:
+        return len(data) >= 16 and len(data) % 8 == 0
+    return is_private_key(data)
+
+
 def _is_object(part: str, key: str = "") -> bool:
     try:
         found = json.loads(_decoded(part, url=True))
@@ -104,7 +126,7 @@ def find_secrets(text: str) -> list[tuple[int, int, str]]:
     for kind, (pattern, group, least) in RULES.items():
         found += [(*m.span(), kind) for m in pattern.finditer(text) if len(m[group]) >= least]
     if "PRIVATE KEY-----" in text:
-        found += [(*m.span(), "key_block") for m in KEY_BLOCK.finditer(text) if is_private_key(_decoded(m[2]))]
+        found += [(*m.span(), "key_block") for m in KEY_BLOCK.finditer(text) if _is_key_block(m[2])]
     if "eyJ" in text:
         found += [(*m.span(), "signed_token") for m in SIGNED_TOKEN.finditer(text) if _is_object(m[1], "alg") and _is_object(m[2])]
     blocks = [(a, b) for a, b, kind in found if kind == "key_block"]
