@@ -7,6 +7,9 @@ benchmark.  Windows on one diagonal (same distance between the position in the
 document and in the item) belong to one copy of the item; in a true copy each
 original value was replaced by one new value throughout, which is checked.
 
+Windows with many placeholders say little each; a copy found by them must have
+enough literal words in all.  Windows without any literal word keep their values.
+
 Documents pass through a bitmap of the benchmark's window hashes first, so only
 the few windows that can match are shuffled.
 """
@@ -14,7 +17,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridegrid.llm.text_bytes import SpanHashes, Texts, joined, slices
@@ -22,8 +25,10 @@ from ridegrid.session import ensure_checkpoint_dir
 from ridegrid.sources.tables import read_table
 
 WINDOW = 8
-# Placeholders allowed in a window; with more it would say little.
+# A window with more placeholders says little on its own.
 MAX_SLOTS = 3
+# Literal words that a copy must share if too few of its windows say much; items with fewer need all of theirs.
+MIN_LITERALS = 5
 # Shorter items cannot be told from ordinary text and are never reported.
 MIN_ITEM_WORDS = 5
 # Windows on one diagonal that make a finding; shorter items need all of theirs.
@@ -44,6 +49,8 @@ DIGIT[0x30:0x3A] = True
 STOP = np.zeros(256, bool)
 STOP[list(b".!?:\n\"'-|#*$%&>")] = True
 NUMBER, NAME, UNIT = (np.uint64(k) for k in (1, 2, 3))
+# The two readings of words that begin a sentence, as bits.
+PLAIN, NAMED = 1, 2
 
 
 def _lower(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -62,8 +69,8 @@ def _member(values: np.ndarray, ordered: np.ndarray) -> np.ndarray:
     return ordered[np.minimum(np.searchsorted(ordered, values), len(ordered) - 1)] == values
 
 
-def template_words(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Start, end, text number, template hash and placeholder flag of each word."""
+def template_words(texts: Texts) -> tuple[np.ndarray, ...]:
+    """Start, end, text number, template hash, placeholder flag, own hash and "may be a name" flag of each word."""
     data = texts.data
     digit = DIGIT[data]
     inner = np.zeros(len(data), bool)  # the point or comma inside a number
@@ -83,47 +90,76 @@ def template_words(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np
     name = np.zeros(len(starts), bool)
     name[1:] = capital[1:] & (doc[1:] == doc[:-1]) & (stops[starts[1:]] == stops[ends[:-1]])
     slot = number | unit | name
+    own = codes.copy()
     codes[name], codes[unit], codes[number] = NAME, UNIT, NUMBER
-    return starts, ends, doc, codes, slot
+    return starts, ends, doc, codes, slot, own, np.zeros(len(starts), bool)
+
 
+def _windows(column: pa.Array, sizes: list[int], wanted: np.ndarray | None) -> tuple[list[np.ndarray], list[list[list]]]:
+    """Text number, position, hash, readings and "says much" flag of each window; then the values at its placeholders and the places of its other words.
 
-def _windows(column: pa.Array, sizes: list[int], wanted: np.ndarray | None) -> tuple[list[np.ndarray], list[list[list[str]]]]:
-    """Text number, position and hash of each window, and the values at its placeholders; ``wanted`` is a bitmap of hashes."""
+    ``wanted`` is a bitmap of hashes.
+    """
     texts = Texts(column)
-    starts, ends, doc, codes, slot = template_words(texts)
-    slots = np.concatenate([[0], np.cumsum(slot)])
+    starts, ends, doc, codes, slot, own, maybe = template_words(texts)
     first = np.searchsorted(doc, np.arange(texts.n))
-    found, values = [], []
+    unsure = np.concatenate([[0], np.cumsum(maybe)])
+    found, values, literals = [], [], []
     for size in sizes:
         if len(doc) < size:
             continue
-        at = np.arange(len(doc) - size + 1)
-        hashes = joined(np.full(len(at), size, np.uint64), *[codes[k : len(at) + k] for k in range(size)])
-        fits = (doc[size - 1 :] == doc[: len(at)]) & (slots[size:] - slots[: len(at)] <= min(MAX_SLOTS, size - 3))
-        if wanted is not None:
-            fits &= wanted[(hashes >> np.uint64(64 - BITMAP_BITS)).astype(np.int64)]
-        at = at[fits]
-        found.append((doc[at], at - first[doc[at]], hashes[at].view(np.int64)))
-        values += [[bytes(texts.data[starts[j] : ends[j]]).decode("utf-8", "replace").lower() for j in range(i, i + size) if slot[j]] for i in at.tolist()]
-    return [np.concatenate(x) if found else np.zeros(0, np.int64) for x in (zip(*found) if found else [()] * 3)], values
+        whole = np.flatnonzero(doc[size - 1 :] == doc[: len(doc) - size + 1])
+        open_ = unsure[whole + size] > unsure[whole]
+        readings = (
+            (whole, np.where(open_, PLAIN, PLAIN | NAMED), codes, slot),
+            (whole[open_], np.full(open_.sum(), NAMED), np.where(maybe, NAME, codes), slot | maybe),
+        )
+        for at, reading, words, gaps in readings:
+            n_gaps = np.concatenate([[0], np.cumsum(gaps)])
+            n_gaps = n_gaps[at + size] - n_gaps[at]
+            hashes = joined(np.full(len(at), size, np.uint64), *[words[at + k] for k in range(size)])
+            bare = np.flatnonzero(n_gaps == size)
+            hashes[bare] = joined(np.full(len(bare), size, np.uint64), *[own[at[bare] + k] for k in range(size)])
+            if wanted is not None:
+                kept = np.flatnonzero(wanted[(hashes >> np.uint64(64 - BITMAP_BITS)).astype(np.int64)])
+                at, reading, hashes, n_gaps = at[kept], reading[kept], hashes[kept], n_gaps[kept]
+            found.append((doc[at], at - first[doc[at]], hashes.view(np.int64), reading, n_gaps <= min(MAX_SLOTS, size - 3)))
+            for i, begin in zip(at.tolist(), first[doc[at]].tolist()):
+                values.append([bytes(texts.data[starts[j] : ends[j]]).decode("utf-8", "replace").lower() for j in range(i, i + size) if gaps[j]])
+                literals.append([j - begin for j in range(i, i + size) if not gaps[j]])
+    return [np.concatenate(x) for x in zip(*found)] if found else [np.zeros(0, t) for t in (int, int, int, int, bool)], [values, literals]
 
 
 def _window_rows(docs: DataFrame, key: str, text: str, sizes: list[int], wanted=None) -> DataFrame:
-    """``key, at, window, slots`` of the windows of every text; null texts have none."""
+    """``key, at, window, reading, strong, slots, literals`` of the windows of every text; null texts have none."""
     kind = docs.schema[key].dataType.simpleString()
 
     def run(batches):
         bits = None if wanted is None else np.unpackbits(wanted.value).astype(bool)
         for batch in batches:
             for a, b in slices(batch.column(1)):
-                (doc, at, hashes), values = _windows(batch.column(1).slice(a, b - a), sizes, bits)
+                (doc, *numbers), (values, literals) = _windows(batch.column(1).slice(a, b - a), sizes, bits)
                 keys = batch.column(0).slice(a, b - a).take(pa.array(doc))
                 yield pa.RecordBatch.from_arrays(
-                    [keys, pa.array(at), pa.array(hashes), pa.array(values, pa.list_(pa.string()))], names=["key", "at", "window", "slots"]
+                    [keys, *map(pa.array, numbers), pa.array(values, pa.list_(pa.string())), pa.array(literals, pa.list_(pa.int64()))],
+                    names=["key", "at", "window", "reading", "strong", "slots", "literals"],
                 )
 
     narrow = docs.select(F.col(f"`{key}`").alias("key"), F.col(f"`{text}`").alias("text"))
-    return narrow.mapInArrow(run, f"key {kind}, at long, window long, slots array<string>")
+    return narrow.mapInArrow(run, f"key {kind}, at long, window long, reading long, strong boolean, slots array<string>, literals array<long>")
+
+
+def _readings(bits: Column) -> Column:
+    return F.explode(F.filter(F.array(F.lit(PLAIN), F.lit(NAMED)), lambda x: bits.bitwiseAND(x) != 0)).alias("reading")
+
+
+def _evidence(prefix: str) -> list[Column]:
+    """Numbers of windows, of those that say much, and of literal words."""
+    return [
+        F.count_distinct("at").alias(f"{prefix}_windows"),
+        F.count_distinct(F.when(F.col("strong"), F.col("at"))).alias(f"{prefix}_strong"),
+        F.size(F.array_distinct(F.flatten(F.collect_set("literals")))).alias(f"{prefix}_literals"),
+    ]
 
 
 def find_benchmark_items(
@@ -162,27 +198,26 @@ def find_benchmark_items(
     bitmap = np.zeros((1 << BITMAP_BITS) // 8, np.uint8)
     bitmap[marks["at"]] = marks["bits"]
 
-    total = asked.groupBy(F.col("key").alias("item_id")).agg(F.count_distinct("at").alias("n_asked"))
-    asked = asked.select(F.col("key").alias("item_id"), F.col("at").alias("item_at"), "window", F.col("slots").alias("item_slots"))
+    total = asked.select(F.col("key").alias("item_id"), _readings(F.col("reading")), "at", "strong", "literals").groupBy("item_id", "reading").agg(*_evidence("all"))
+    asked = asked.select(F.col("key").alias("item_id"), F.col("at").alias("item_at"), "window", F.col("reading").alias("item_reading"), F.col("slots").alias("item_slots"))
     seen = _window_rows(docs, doc_id, text, sizes, spark.sparkContext.broadcast(bitmap)).withColumnRenamed("key", "doc_id")
     pairs = F.arrays_zip(F.col("item_slots").alias("old"), F.col("slots").alias("new"))
     copies = (
         seen.join(asked, "window")
-        .groupBy("doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("diagonal"))
-        .agg(
-            F.count_distinct("at").alias("n_windows"),
-            F.min("at").alias("first_word"),
-            F.array_distinct(F.flatten(F.collect_set(pairs))).alias("pairs"),
-        )
+        .select("doc_id", "item_id", "at", (F.col("at") - F.col("item_at")).alias("diagonal"), _readings(F.col("reading").bitwiseAND(F.col("item_reading"))), "strong", "literals", pairs.alias("pairs"))
+        .groupBy("doc_id", "item_id", "diagonal", "reading")
+        .agg(*_evidence("n"), F.min("at").alias("first_word"), F.array_distinct(F.flatten(F.collect_set("pairs"))).alias("pairs"))
     )
     same = F.size("pairs")
     consistent = (F.size(F.array_distinct("pairs.old")) == same) & (F.size(F.array_distinct("pairs.new")) == same)
+    telling = (F.col("n_strong") > 0) & (F.col("n_strong") >= F.least(F.lit(MIN_WINDOWS), "all_strong"))
+    wordy = (F.col("n_windows") >= F.least(F.lit(MIN_WINDOWS), "all_windows")) & (F.col("n_literals") >= F.least(F.lit(MIN_LITERALS), "all_literals"))
     return (
         copies.where(consistent)
-        .join(total, "item_id")
-        .where(F.col("n_windows") >= F.least(F.lit(MIN_WINDOWS), "n_asked"))
+        .join(total, ["item_id", "reading"])
+        .where(telling | wordy)
         .groupBy("doc_id", "item_id")
-        .agg(F.max("n_windows").alias("n_windows"), F.min_by("first_word", -F.col("n_windows")).alias("first_word"), F.count(F.lit(1)).alias("n_copies"))
+        .agg(F.max("n_windows").alias("n_windows"), F.min_by("first_word", -F.col("n_windows")).alias("first_word"), F.count_distinct("diagonal").alias("n_copies"))
     )
 
 
