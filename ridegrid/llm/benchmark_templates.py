@@ -7,6 +7,8 @@ benchmark.  Windows on one diagonal (same distance between the position in the
 document and in the item) belong to one copy of the item; in a true copy each
 original value was replaced by one new value throughout, which is checked.
 
+A capitalised word that begins a sentence may be a name or not.  Windows with
+such words are therefore hashed in two readings, and a copy must hold in one.
 Windows with many placeholders say little each; a copy found by them must have
 enough literal words in all.  Windows without any literal word keep their values.
 
@@ -92,7 +94,7 @@ def template_words(texts: Texts) -> tuple[np.ndarray, ...]:
     slot = number | unit | name
     own = codes.copy()
     codes[name], codes[unit], codes[number] = NAME, UNIT, NUMBER
-    return starts, ends, doc, codes, slot, own, np.zeros(len(starts), bool)
+    return starts, ends, doc, codes, slot, own, capital & ~slot
 
 
 def _windows(column: pa.Array, sizes: list[int], wanted: np.ndarray | None) -> tuple[list[np.ndarray], list[list[list]]]:
@@ -208,8 +210,7 @@ def find_benchmark_items(
         .groupBy("doc_id", "item_id", "diagonal", "reading")
         .agg(*_evidence("n"), F.min("at").alias("first_word"), F.array_distinct(F.flatten(F.collect_set("pairs"))).alias("pairs"))
     )
-    same = F.size("pairs")
-    consistent = (F.size(F.array_distinct("pairs.old")) == same) & (F.size(F.array_distinct("pairs.new")) == same)
+    consistent = F.size(F.array_distinct("pairs.old")) == F.size("pairs")
     telling = (F.col("n_strong") > 0) & (F.col("n_strong") >= F.least(F.lit(MIN_WINDOWS), "all_strong"))
     wordy = (F.col("n_windows") >= F.least(F.lit(MIN_WINDOWS), "all_windows")) & (F.col("n_literals") >= F.least(F.lit(MIN_LITERALS), "all_literals"))
     return (
