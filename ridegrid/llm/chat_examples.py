@@ -69,11 +69,16 @@ def _stored(context: Column, reply: Column) -> Column:
     return F.concat(context, F.coalesce(F.concat(reply, F.lit(END)), F.lit("")))
 
 
-def full_contexts(examples: DataFrame) -> DataFrame:
-    """The examples that have a reply, each with its complete context; the size grows with the square of a conversation."""
+def _complete(examples: DataFrame) -> DataFrame:
+    """All rows, each with everything said before it in ``context``."""
     earlier = W.partitionBy("conv_id").orderBy("example").rowsBetween(W.unboundedPreceding, -1)
     before = F.array_join(F.collect_list(_stored(F.col("context"), F.col("reply"))).over(earlier), "")
-    return examples.withColumn("context", F.concat(before, "context")).where("reply IS NOT NULL")
+    return examples.withColumn("context", F.concat(before, "context"))
+
+
+def full_contexts(examples: DataFrame) -> DataFrame:
+    """The examples that have a reply, each with its complete context; the size grows with the square of a conversation."""
+    return _complete(examples).where("reply IS NOT NULL")
 
 
 def read_back(examples: DataFrame) -> DataFrame:
@@ -84,6 +89,18 @@ def read_back(examples: DataFrame) -> DataFrame:
         F.array_join(F.transform("parts", lambda p: _stored(p["context"], p["reply"])), "").alias("formatted"),
         F.transform(F.filter("parts", lambda p: p["reply"].isNotNull()), lambda p: unescape(p["reply"])).alias("replies"),
     )
+    return _with_turns(whole)
+
+
+def read_back_complete(examples: DataFrame) -> DataFrame:
+    """Like ``read_back``, from examples with complete contexts: the turns are those of the last one."""
+    replies = F.array_sort(F.collect_list(F.when(F.col("reply").isNotNull(), F.struct("example", "reply"))))
+    whole = examples.groupBy("conv_id").agg(F.max_by(_stored(F.col("context"), F.col("reply")), "example").alias("formatted"), replies.alias("replies"))
+    return _with_turns(whole.withColumn("replies", F.transform("replies", lambda p: unescape(p["reply"]))))
+
+
+def _with_turns(whole: DataFrame) -> DataFrame:
+    """Split ``formatted`` into turns."""
     pieces = F.split("formatted", r"<\|im_end\|>\n")
     turns = F.transform(F.slice(pieces, F.lit(1), F.size(pieces) - 1), lambda t: F.substring(t, F.lit(len(START) + 1), F.length(t)))
 
@@ -96,10 +113,10 @@ def read_back(examples: DataFrame) -> DataFrame:
 
 
 def conversation_digests(turns: DataFrame) -> DataFrame:
-    """Format conversations, read them back and digest what was read: all turns, and the text trained on."""
+    """Build every example with its complete context, read them back and digest what was read: all turns, and the text trained on."""
     said = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
     trained = F.array_join("replies", "")
-    return read_back(prefix_examples(turns)).select(
+    return read_back_complete(_complete(prefix_examples(turns))).select(
         "conv_id",
         F.size("turns").cast("long").alias("n_turns"),
         F.sha2(said, 256).alias("turns_sha256"),
