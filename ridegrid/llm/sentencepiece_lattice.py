@@ -231,7 +231,11 @@ def decode_ids(encoded: DataFrame, model_path: str, carry: list[str], ids: str =
 
 
 def document_pieces(spark: SparkSession, root: str) -> DataFrame:
-    """Piece ids of every document in ``<root>/documents``, with the model in the folder ``TOKENIZER_DIR`` names."""
+    """Piece ids of every document in ``<root>/documents`` and the digest of the text decoded from them.
+
+    The model is in the folder ``TOKENIZER_DIR`` names.
+    """
     path = os.path.join(os.environ["TOKENIZER_DIR"], MODEL_FILE)
-    encoded = encode_documents(read_table(spark, root, "documents"), path, ["doc_id"])
-    return encoded.select("row.doc_id", F.size("ids").cast("long").alias("n_pieces"), "ids")
+    encoded = encode_documents(read_table(spark, root, "documents"), path, ["doc_id"]).select("row.doc_id", "ids")
+    decoded = decode_ids(encoded, path, ["doc_id", "ids"], "ids")
+    return decoded.select("row.doc_id", F.size("row.ids").cast("long").alias("n_pieces"), "row.ids", F.sha2("text", 256).alias("text_sha256"))
