@@ -19,7 +19,7 @@ import argparse
 from pyspark.sql import SparkSession
 
 from ridegrid.deploy import ship_package
-from ridegrid.plans import ingest, jobs
+from ridegrid.plans import compaction, ingest, jobs, refresh
 
 VARIANTS = {
     "default": jobs.DEFAULT_REPORT,
@@ -57,6 +57,15 @@ def build_parser() -> argparse.ArgumentParser:
     c.add_argument("--table", required=True)
     c.add_argument("--month", required=True)
     c.add_argument("--file", required=True)
+    f = sub.add_parser("refresh-report", help="bring the default report up to date, reading only new and changed landing files")
+    f.add_argument("--landing", required=True)
+    f.add_argument("--zones", required=True)
+    f.add_argument("--state", required=True)
+    f.add_argument("--out", required=True)
+    t = sub.add_parser("compact", help="merge the small files of a partitioned table")
+    t.add_argument("--table", required=True)
+    t.add_argument("--partition", default="month")
+    t.add_argument("--target-mb", type=int, default=compaction.TARGET_BYTES >> 20)
     k = sub.add_parser("upsert-by-pickup-month", help="merge landing files into a table by pickup month")
     k.add_argument("--landing", required=True)
     k.add_argument("--table", required=True)
@@ -82,6 +91,10 @@ def main(argv: list[str] | None = None) -> None:
         print(merged.where("changed").count(), "zones changed or added")
     elif args.command == "replace-month":
         ingest.replace_month(spark, args.table, args.month, args.file).show(100, truncate=False)
+    elif args.command == "refresh-report":
+        refresh.refresh_report(spark, args.landing, args.zones, args.state, args.out).show(1000, truncate=False)
+    elif args.command == "compact":
+        compaction.compact_table(spark, args.table, args.partition, args.target_mb << 20).show(1000, truncate=False)
     elif args.command == "upsert-by-pickup-month":
         ingest.upsert_monthly_files(spark, args.landing, args.table).show(100, truncate=False)
 

@@ -262,6 +262,33 @@ SELECT * FROM (
 """
 
 
+def top_dropoff_locations_from(trips: DataFrame, na_zones: DataFrame, n: int = 3) -> DataFrame:
+    """Busiest dropoff ids per borough with every zone column; unmatched ids left out."""
+    dim = role(na_zones, DROPOFF_ID, "dropoff", ("Borough", "Zone", "service_zone")).withColumnRenamed("dropoff_service_zone", "service_zone")
+    joined = attach(partials(valid_trips(trips), [DROPOFF_ID]), dim, DROPOFF_ID, how="inner")
+    ranked = top_n_with_ties(joined, ["dropoff_borough"], "trip_count", n)
+    return ranked.select(DROPOFF_ID, "dropoff_borough", "dropoff_zone", "service_zone", "trip_count", "rank")
+
+
+def top_dropoff_locations(spark: SparkSession, root: str) -> DataFrame:
+    """The three busiest dropoff ids per dropoff borough, lookup N/A texts read as missing."""
+    return top_dropoff_locations_from(tables.trip_records(spark, root), na_clean_zones(tables.zone_lookup(spark, root)))
+
+
+TOP_DROPOFF_LOCATIONS_SQL = f"""
+WITH {VALID_TRIPS_SQL}, {NA_CLEAN_ZONES_SQL},
+counts AS (
+  SELECT t.DOLocationID, z.Borough AS dropoff_borough, z.Zone AS dropoff_zone, z.service_zone, count(*) AS trip_count
+  FROM valid t JOIN na_zones z ON t.DOLocationID = z.LocationID
+  GROUP BY ALL
+)
+SELECT * FROM (
+  SELECT *, CAST(rank() OVER (PARTITION BY dropoff_borough ORDER BY trip_count DESC) AS BIGINT) AS rank
+  FROM counts
+) WHERE rank <= 3
+"""
+
+
 def monthly_top_zones(spark: SparkSession, root: str) -> DataFrame:
     """The three busiest pickup zones of each borough in each pickup month, ties included."""
     trips, zones = trips_and_clean_zones(spark, root)

@@ -55,6 +55,14 @@ def manifest(spark: SparkSession, folder: str, glob: str = MONTHLY_GLOB) -> Data
     return out.select("path", "file_name", "month", "size_bytes")
 
 
+def versions(spark: SparkSession, folder: str, glob: str = MONTHLY_GLOB) -> DataFrame:
+    """``(month, path, size_bytes, modified_at)`` of the matching files, enough to notice a replaced one."""
+    files = spark.read.format("binaryFile").option("pathGlobFilter", glob).load(folder)
+    return files.select(
+        month_of(file_name_of(F.col("path"))).alias("month"), "path", F.col("length").alias("size_bytes"), F.unix_micros("modificationTime").alias("modified_at")
+    )
+
+
 # Spark SQL names of Arrow types, for describing a file's footer.
 def _spark_type_name(t) -> str:
     import pyarrow as pa
