@@ -19,14 +19,16 @@ from __future__ import annotations
 from collections.abc import Callable
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.broadcast import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from ridegrid.llm.text_bytes import SpanHashes, Texts, joined, slices
-from ridegrid.session import ensure_checkpoint_dir
+from ridegrid.llm.row_numbers import number_rows
+from ridegrid.llm.text_bytes import SpanHashes, Texts, joined, mixed, slices
+from ridegrid.session import run_folder
 from ridegrid.sources.tables import read_table
 
 LENGTH = 200
@@ -34,6 +36,7 @@ ANCHOR_BYTES = 128
 BITMAP_BITS = 27
 # A text is searched in overlapping pieces of this size.
 PIECE = 1 << 22
+ROW = "_row_number_"
 PLACE = np.uint64((1 << 24) - 1)
 
 
@@ -86,6 +89,16 @@ def _bitmap(hashes: DataFrame) -> Broadcast:
     return hashes.sparkSession.sparkContext.broadcast(words)
 
 
+def _hashes(rows: DataFrame, hashed: Callable[..., np.ndarray]) -> DataFrame:
+    """One 64-bit hash of the columns of each row."""
+
+    def run(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array(hashed(*(np.asarray(c) for c in batch.columns)).view(np.int64))], names=["hash"])
+
+    return rows.mapInArrow(run, "hash long")
+
+
 def _in(words: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     at, bits = _bits(hashes)
     return (words[at] & bits) != 0
@@ -106,9 +119,15 @@ def _emit(docs: DataFrame, length: int, pick: Callable, schema: str) -> DataFram
     return docs.mapInArrow(run, schema)
 
 
+def _stored(rows: DataFrame) -> DataFrame:
+    """The rows, written to the session's shared folder: compressed columns take half the room of a checkpoint."""
+    path = run_folder(rows.sparkSession, "repeats")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.parquet(path)
+
+
 def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """``row, first, last``: starts of repeated strings in the texts of ``docs`` (columns ``row``, a unique number, and ``text``)."""
-    ensure_checkpoint_dir(docs.sparkSession)
 
     def anchors(rows, texts, hashes, stretches):
         values, counts = np.unique(stretches[3], return_counts=True)
@@ -121,20 +140,17 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
         doc, first, last, anchor, whole = (x[_in(wanted.value, stretches[3])] for x in stretches)
         return rows[doc], first - texts.bounds[doc], last - texts.bounds[doc], anchor, whole
 
-    found = _emit(docs, length, suspects, "row long, first long, last long, anchor long, whole long").checkpoint()
-    kinds = found.groupBy("anchor", "whole").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("row", "first")).alias("one")).checkpoint()
-    copies = found.join(kinds.where("n > 1").select("anchor", "whole"), ["anchor", "whole"], "left_semi").select("row", "first", "last")
+    found = _stored(_emit(docs, length, suspects, "row long, first long, last long, anchor long, whole long"))
+    # The hash of a stretch covers where its anchor stands, so equal hashes have equal anchors.
+    kinds = _stored(found.groupBy("whole").agg(F.count(F.lit(1)).alias("n"), F.min("anchor").alias("anchor"), F.min(F.struct("row", "first")).alias("one")))
+    copies = found.select("whole", "row", "first", "last").join(kinds.where("n > 1").select("whole"), "whole", "left_semi").select("row", "first", "last")
 
-    mixed = kinds.groupBy("anchor").agg(F.count(F.lit(1)).alias("n_kinds")).where("n_kinds > 1")
+    shared = kinds.groupBy("anchor").agg(F.count(F.lit(1)).alias("n_kinds")).where("n_kinds > 1")
     # One stretch of each kind stands for its copies.
     place = lambda row, first: joined(row.astype(np.uint64), first.astype(np.uint64))
-    asked = kinds.join(mixed, "anchor", "left_semi").select("one.row", "one.first")
-
-    def places(batches):
-        for batch in batches:
-            yield pa.RecordBatch.from_arrays([pa.array(place(*(np.asarray(c) for c in batch.columns)).view(np.int64))], names=["place"])
+    asked = kinds.join(shared, "anchor", "left_semi").select("one.row", "one.first")
 
-    open_places = _bitmap(asked.mapInArrow(places, "place long"))
+    open_places = _bitmap(_hashes(asked, place))
 
     def strings(rows, texts, hashes, stretches):
         doc, first, last = stretches[:3]
@@ -156,10 +172,11 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     texts are empty; texts shorter than ``length`` stay whole.  A repeated row
     is a copy like any other.
     """
-    numbered = docs.select(
-        F.monotonically_increasing_id().alias("row"), F.col(f"`{doc_id}`").alias("doc_id"), F.coalesce(F.col(f"`{text}`"), F.lit("")).alias("text")
+    numbered = number_rows(docs, ROW).select(
+        F.col(ROW).alias("row"), F.col(f"`{doc_id}`").alias("doc_id"), F.coalesce(F.col(f"`{text}`"), F.lit("")).alias("text")
     )
     spans = repeated_spans(numbered.select("row", "text"), length).groupBy("row").agg(F.collect_list("first").alias("first"), F.collect_list("last").alias("last"))
+    spans = _stored(spans)
     kind = docs.schema[doc_id].dataType.simpleString()
 
     def cut(batches):
@@ -179,8 +196,14 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                 columns = [pa.array(x, k) for x, k in zip(zip(*out), (pa.int64(), pa.int64(), pa.int64(), pa.binary()))]
                 yield pa.RecordBatch.from_arrays([part.column(0), *columns], names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
-    whole = numbered.join(spans, "row", "left").select("doc_id", "text", "first", "last")
-    return whole.mapInArrow(cut, f"doc_id {kind}, n_bytes long, n_removed long, n_spans long, kept binary")
+    # Only texts that may hold repeats are moved to their spans.
+    hashed = lambda rows: mixed(np.asarray(rows).astype(np.uint64))
+    marked = _bitmap(_hashes(spans.select("row"), hashed))
+    suspect = F.pandas_udf(lambda rows: pd.Series(_in(marked.value, hashed(rows))), "boolean")
+    none = F.lit(None).cast("array<long>")
+    clean = numbered.where(~suspect("row")).select("doc_id", "text", none.alias("first"), none.alias("last"))
+    moved = numbered.where(suspect("row")).join(spans, "row", "left").select("doc_id", "text", "first", "last")
+    return clean.union(moved).mapInArrow(cut, f"doc_id {kind}, n_bytes long, n_removed long, n_spans long, kept binary")
 
 
 def document_repeats(spark: SparkSession, root: str) -> DataFrame:
