@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ridegrid.llm.benchmark_templates import find_benchmark_items
 from ridegrid.llm.quality_rules import fit_quality_model, rate_documents, trusted_ids
+from ridegrid.llm.row_numbers import number_rows
 from ridegrid.llm.secret_scan import scan_secrets
 from ridegrid.llm.sentencepiece_lattice import MODEL_FILE, encode_documents
 from ridegrid.llm.simhash_groups import near_duplicate_groups
@@ -34,10 +35,10 @@ def keep_good_text(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keep the first document of every group of near duplicates.
 
-    Rows are told apart by their place in the stored table, so repeated rows and
-    repeated or missing ids are no obstacle.
+    Rows are told apart by their file and place in it, so repeated rows and repeated
+    or missing ids are no obstacle.
     """
-    numbered = docs.withColumn(ROW, F.monotonically_increasing_id())
+    numbered = number_rows(docs, ROW)
     groups = near_duplicate_groups(numbered, doc_id=ROW)
     repeats = groups.where("doc_id != component_id").select(F.col("doc_id").alias(ROW)).checkpoint()
     return numbered.join(checked_broadcast(repeats), ROW, "left_anti").drop(ROW)
@@ -45,7 +46,7 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, root: str) -> DataFra
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents that contain a benchmark item."""
-    numbered = docs.withColumn(ROW, F.monotonically_increasing_id())
+    numbered = number_rows(docs, ROW)
     found = find_benchmark_items(numbered, read_table(spark, root, "benchmark"), doc_id=ROW)
     leaks = found.select(F.col("doc_id").alias(ROW)).distinct().checkpoint()
     return numbered.join(checked_broadcast(leaks), ROW, "left_anti").drop(ROW)
