@@ -5,10 +5,11 @@ else.  Each such string has an anchor: of the short strings inside it, the one
 with the smallest hash.  Equal strings have equal anchors at equal places, so
 only strings whose anchor occurs twice need a closer look.
 
-Neighbouring strings with one anchor form a stretch.  Stretches that occur
-twice as a whole, as those inside copies do, are repeated throughout.  Only
-where an anchor stands in different stretches, around the ends of a shared
-passage, are the strings compared one by one.
+Neighbouring strings with one anchor form a stretch, and neighbouring stretches
+whose anchors occur twice form a run.  Runs that occur twice as a whole, as those
+of copied documents do, are repeated throughout.  One run of each kind is looked
+at by stretches in the same way.  Only where an anchor stands in different
+stretches, around the ends of a shared passage, are the strings compared one by one.
 
 Texts are read in place for each of these steps.  What a step needs from the
 one before it is a bitmap of fixed size, which can only let too many through;
@@ -119,6 +120,33 @@ def _emit(docs: DataFrame, length: int, pick: Callable, schema: str) -> DataFram
     return docs.mapInArrow(run, schema)
 
 
+def _suspect_runs(docs: DataFrame, length: int, wanted: Broadcast) -> DataFrame:
+    """Unbroken runs of stretches whose anchors are in the bitmap ``wanted``.
+
+    ``run`` is the hash of all of a run, so that copies of a document are one row each
+    and not one for every stretch; the arrays describe the stretches inside.
+    """
+
+    def run(batches):
+        for batch in batches:
+            rows = np.asarray(batch.column(0))
+            for a, b in slices(batch.column(1)):
+                texts = Texts(batch.column(1).slice(a, b - a))
+                hashes = SpanHashes(texts.data)
+                stretches = _stretches(texts, hashes, length)
+                doc, first, last, anchor, whole = (x[_in(wanted.value, stretches[3])] for x in stretches)
+                new = np.flatnonzero(np.concatenate([[True], (doc[1:] != doc[:-1]) | (first[1:] != last[:-1] + 1)])[: len(doc)])
+                bounds = np.append(new, len(doc))
+                begin, end = first[new], last[bounds[1:] - 1]
+                hashed = joined(hashes.of(begin, end + length), (end - begin).astype(np.uint64))
+                offset = texts.bounds[doc]
+                lists = [pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(x.view(np.int64))) for x in (first - offset, last - offset, anchor, whole)]
+                narrow = [pa.array(x.view(np.int64)) for x in (rows[a:b][doc[new]], begin - offset[new], end - offset[new], hashed)]
+                yield pa.RecordBatch.from_arrays([*narrow, *lists], names=["row", "first", "last", "run", "begin", "end", "anchor", "whole"])
+
+    return docs.mapInArrow(run, "row long, first long, last long, run long, begin array<long>, end array<long>, anchor array<long>, whole array<long>")
+
+
 def _stored(rows: DataFrame) -> DataFrame:
     """The rows, written to the session's shared folder: compressed columns take half the room of a checkpoint."""
     path = run_folder(rows.sparkSession, "repeats")
@@ -136,18 +164,22 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     twice = _emit(docs, length, anchors, "anchor long, n long").groupBy("anchor").agg(F.sum("n").alias("n")).where("n > 1")
     wanted = _bitmap(twice.select("anchor"))
 
-    def suspects(rows, texts, hashes, stretches):
-        doc, first, last, anchor, whole = (x[_in(wanted.value, stretches[3])] for x in stretches)
-        return rows[doc], first - texts.bounds[doc], last - texts.bounds[doc], anchor, whole
+    runs = _stored(_suspect_runs(docs, length, wanted))
+    same = runs.groupBy("run").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("row", "first")).alias("one"))
+    same = _stored(same.select("run", "n", "one.*"))
+    copied = runs.select("run", "row", "first", "last").join(same.where("n > 1").select("run"), "run", "left_semi").select("row", "first", "last")
+    # One of each kind of run is looked at closer; a copy let through as well changes nothing, since all of it is repeated.
+    place = lambda row, first: joined(np.asarray(row).astype(np.uint64), np.asarray(first).astype(np.uint64))
+    chosen = _bitmap(_hashes(same.select("row", "first"), place))
+    single_run = F.pandas_udf(lambda row, first: pd.Series(_in(chosen.value, place(row, first))), "boolean")
+    found = runs.where(single_run("row", "first")).select("row", F.inline(F.arrays_zip("begin", "end", "anchor", "whole"))).withColumnsRenamed({"begin": "first", "end": "last"})
 
-    found = _stored(_emit(docs, length, suspects, "row long, first long, last long, anchor long, whole long"))
     # The hash of a stretch covers where its anchor stands, so equal hashes have equal anchors.
     kinds = _stored(found.groupBy("whole").agg(F.count(F.lit(1)).alias("n"), F.min("anchor").alias("anchor"), F.min(F.struct("row", "first")).alias("one")))
     copies = found.select("whole", "row", "first", "last").join(kinds.where("n > 1").select("whole"), "whole", "left_semi").select("row", "first", "last")
 
     shared = kinds.groupBy("anchor").agg(F.count(F.lit(1)).alias("n_kinds")).where("n_kinds > 1")
     # One stretch of each kind stands for its copies.
-    place = lambda row, first: joined(row.astype(np.uint64), first.astype(np.uint64))
     asked = kinds.join(shared, "anchor", "left_semi").select("one.row", "one.first")
 
     open_places = _bitmap(_hashes(asked, place))
@@ -162,7 +194,7 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
 
     single = _emit(docs, length, strings, "string long, row long, first long")
     single = single.withColumn("n", F.count(F.lit(1)).over(W.partitionBy("string"))).where("n > 1")
-    return copies.union(single.select("row", "first", F.col("first").alias("last")))
+    return copied.union(copies).union(single.select("row", "first", F.col("first").alias("last")))
 
 
 def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", length: int = LENGTH) -> DataFrame:
