@@ -35,6 +35,8 @@ from ridegrid.sources.tables import read_table
 LENGTH = 200
 ANCHOR_BYTES = 128
 BITMAP_BITS = 27
+# For the fewer whole runs and documents.
+SMALL_BITS = 24
 # A text is searched in overlapping pieces of this size.
 PIECE = 1 << 22
 ROW = "_row_number_"
@@ -67,26 +69,26 @@ def _stretches(texts: Texts, hashes: SpanHashes, length: int) -> tuple[np.ndarra
     return tuple(np.concatenate(x) for x in zip(*found)) if found else (np.zeros(0, np.int64),) * 3 + (np.zeros(0, np.uint64),) * 2
 
 
-def _bits(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Word and bit of each hash in a bitmap."""
-    at = hashes >> np.uint64(64 - BITMAP_BITS)
-    return (at >> np.uint64(6)).astype(np.int64), np.uint64(1) << (at & np.uint64(63))
+def _bits(hashes: np.ndarray, size: int) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Word and bit of each hash, for each of its two places in a bitmap of 2^``size`` bits."""
+    places = [h >> np.uint64(64 - size) for h in (hashes, mixed(hashes))]
+    return [((at >> np.uint64(6)).astype(np.int64), np.uint64(1) << (at & np.uint64(63))) for at in places]
 
 
-def _bitmap(hashes: DataFrame) -> Broadcast:
+def _bitmap(hashes: DataFrame, size: int = BITMAP_BITS) -> Broadcast:
     """A bitmap of the single column of 64-bit hashes, for all tasks; its size does not depend on their number."""
 
     def mark(batches):
-        words = np.zeros(1 << (BITMAP_BITS - 6), np.uint64)
+        words = np.zeros(1 << (size - 6), np.uint64)
         for batch in batches:
-            at, bits = _bits(np.asarray(batch.column(0)).view(np.uint64))
-            np.bitwise_or.at(words, at, bits)
+            for at, bits in _bits(np.asarray(batch.column(0)).view(np.uint64), size):
+                np.bitwise_or.at(words, at, bits)
         used = np.flatnonzero(words)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(words[used].view(np.int64))], names=["at", "bits"])
 
-    marks = hashes.mapInArrow(mark, "at long, bits long").groupBy("at").agg(F.bit_or("bits").alias("bits")).toPandas()
-    words = np.zeros(1 << (BITMAP_BITS - 6), np.uint64)
-    words[marks["at"]] = marks["bits"].to_numpy(np.int64).view(np.uint64)
+    marks = hashes.mapInArrow(mark, "at long, bits long").groupBy("at").agg(F.bit_or("bits").alias("bits")).toArrow()
+    words = np.zeros(1 << (size - 6), np.uint64)
+    words[marks["at"].to_numpy()] = marks["bits"].to_numpy().view(np.uint64)
     return hashes.sparkSession.sparkContext.broadcast(words)
 
 
@@ -101,8 +103,8 @@ def _hashes(rows: DataFrame, hashed: Callable[..., np.ndarray]) -> DataFrame:
 
 
 def _in(words: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    at, bits = _bits(hashes)
-    return (words[at] & bits) != 0
+    one, two = _bits(hashes, len(words).bit_length() + 5)
+    return ((words[one[0]] & one[1]) != 0) & ((words[two[0]] & two[1]) != 0)
 
 
 def _emit(docs: DataFrame, length: int, pick: Callable, schema: str) -> DataFrame:
@@ -170,7 +172,7 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     copied = runs.select("run", "row", "first", "last").join(same.where("n > 1").select("run"), "run", "left_semi").select("row", "first", "last")
     # One of each kind of run is looked at closer; a copy let through as well changes nothing, since all of it is repeated.
     place = lambda row, first: joined(np.asarray(row).astype(np.uint64), np.asarray(first).astype(np.uint64))
-    chosen = _bitmap(_hashes(same.select("row", "first"), place))
+    chosen = _bitmap(_hashes(same.select("row", "first"), place), SMALL_BITS)
     single_run = F.pandas_udf(lambda row, first: pd.Series(_in(chosen.value, place(row, first))), "boolean")
     found = runs.where(single_run("row", "first")).select("row", F.inline(F.arrays_zip("begin", "end", "anchor", "whole"))).withColumnsRenamed({"begin": "first", "end": "last"})
 
@@ -230,7 +232,7 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
 
     # Only texts that may hold repeats are moved to their spans.
     hashed = lambda rows: mixed(np.asarray(rows).astype(np.uint64))
-    marked = _bitmap(_hashes(spans.select("row"), hashed))
+    marked = _bitmap(_hashes(spans.select("row"), hashed), SMALL_BITS)
     suspect = F.pandas_udf(lambda rows: pd.Series(_in(marked.value, hashed(rows))), "boolean")
     none = F.lit(None).cast("array<long>")
     clean = numbered.where(~suspect("row")).select("doc_id", "text", none.alias("first"), none.alias("last"))
