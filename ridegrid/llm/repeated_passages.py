@@ -37,8 +37,8 @@ ANCHOR_BYTES = 128
 BITMAP_BITS = 27
 # For the fewer whole runs and documents.
 SMALL_BITS = 24
-# A text is searched in overlapping pieces of this size.
-PIECE = 1 << 22
+# Texts are searched this many bytes at once, longer ones in overlapping pieces.
+PIECE = 1 << 20
 ROW = "_row_number_"
 PLACE = np.uint64((1 << 24) - 1)
 
@@ -113,7 +113,7 @@ def _emit(docs: DataFrame, length: int, pick: Callable, schema: str) -> DataFram
 
     def run(batches):
         for batch in batches:
-            for a, b in slices(batch.column(1)):
+            for a, b in slices(batch.column(1), PIECE):
                 texts = Texts(batch.column(1).slice(a, b - a))
                 hashes = SpanHashes(texts.data)
                 columns = pick(np.asarray(batch.column(0))[a:b], texts, hashes, _stretches(texts, hashes, length))
@@ -132,7 +132,7 @@ def _suspect_runs(docs: DataFrame, length: int, wanted: Broadcast) -> DataFrame:
     def run(batches):
         for batch in batches:
             rows = np.asarray(batch.column(0))
-            for a, b in slices(batch.column(1)):
+            for a, b in slices(batch.column(1), PIECE):
                 texts = Texts(batch.column(1).slice(a, b - a))
                 hashes = SpanHashes(texts.data)
                 stretches = _stretches(texts, hashes, length)
@@ -215,7 +215,7 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
 
     def cut(batches):
         for batch in batches:
-            for a, b in slices(batch.column(1)):
+            for a, b in slices(batch.column(1), PIECE):
                 part = batch.slice(a, b - a)
                 out = []
                 for said, first, last in zip(part.column(1), part.column(2), part.column(3)):
