@@ -6,6 +6,8 @@
     python -m ridegrid load-zones --zones CSV --table DIR
     python -m ridegrid merge-zones --zones CSV --table DIR
     python -m ridegrid replace-month --table DIR --month YYYY-MM --file PARQUET
+    python -m ridegrid refresh-report --landing DIR --zones CSV --state DIR --out DIR
+    python -m ridegrid compact --table DIR [--partition month] [--target-mb 128]
     python -m ridegrid upsert-by-pickup-month --landing DIR --table DIR
 
 The session comes from the launcher (``spark-submit`` settings or defaults);
