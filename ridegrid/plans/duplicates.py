@@ -8,6 +8,8 @@ repeated many times never concentrates rows in one task.
 """
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -39,6 +41,20 @@ def dedupe_trips(trips: DataFrame, delivery: str = "source_month") -> DataFrame:
     return trips.groupBy(*ident).agg(earliest_month(delivery)).select(*trips.columns)
 
 
+def unseen_trips(new: DataFrame, seen: DataFrame | None, identity: Sequence[str], delivery: str = "source_month") -> DataFrame:
+    """The distinct trips of ``new`` that ``seen`` lacks, each under its earliest delivery month.
+
+    Both tables meet in one hash aggregation: unlike a join on all identity
+    columns, it neither sorts the trips nor shuffles the new ones twice.
+    """
+    rows = new.select(*identity, delivery, F.lit(0).alias("times_seen"))
+    if seen is not None:
+        known = seen.select(*identity, F.lit(None).cast("string").alias(delivery), F.lit(1).alias("times_seen"))
+        rows = rows.unionByName(known)
+    trips = rows.groupBy(*identity).agg(earliest_month(delivery), F.max("times_seen").alias("times_seen"))
+    return trips.where("times_seen = 0").drop("times_seen")
+
+
 def write_deduped(trips: DataFrame, path: str) -> None:
     """Write the deduplicated trips to ``path``, replacing what is there."""
     dedupe_trips(trips).write.mode("overwrite").parquet(path)

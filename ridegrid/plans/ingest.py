@@ -1,8 +1,8 @@
 """Loading monthly landing files into a month-partitioned trip table.
 
-All writes use dynamic partition overwrite: only the partitions present in the
-written data are replaced, each at job commit, so a failed job leaves the old
-partitions in place and a rerun replaces a partial partition whole.  A month
+Whole months are written with dynamic partition overwrite: only the partitions
+present in the written data are replaced, each at job commit, so a failed job leaves
+the old partitions in place and a rerun replaces a partial partition whole.  A month
 counts as loaded only once a row for it is appended to the table's load log
 (``<table>/_loaded_months``), which happens after its partition was committed;
 Spark skips folders starting with ``_`` when reading the table.
@@ -15,9 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ridegrid.functions.time import earliest_month, month_label
+from ridegrid.functions.time import month_label
 from ridegrid.operators.lookup import clean_zones
-from ridegrid.operators.percentiles import null_safe_on
+from ridegrid.plans.duplicates import unseen_trips
 from ridegrid.session import ensure_checkpoint_dir, path_exists
 from ridegrid.sources import landing, tables
 from ridegrid.sources.schema import TRIP_COLUMNS
@@ -244,20 +244,20 @@ def pickup_month_col():
 def upsert_file(spark: SparkSession, file_path: str, table_dir: str, identity: Sequence[str] = TRIP_COLUMNS,
                 check: bool = True) -> None:
     """Merge one landing file into a table partitioned by ``pickup_month``: only trips not yet in
-    the table are inserted, and only the partitions the file touches are rewritten."""
+    the table are added, as new files in the partitions they belong to.
+
+    Nothing already in the table is written again.  A run that stops half-way leaves
+    some of the trips; applying the file again adds the rest.
+    """
     new = landing.scan_files(spark, [file_path], check=check)
-    new = new.groupBy(*identity).agg(earliest_month("source_month"))
-    new = new.withColumn("pickup_month", pickup_month_col())
-    touched = [r.pickup_month for r in new.select("pickup_month").distinct().collect()]
+    touched = [r.pickup_month for r in new.select(pickup_month_col().alias("pickup_month")).distinct().collect()]
+    if not touched:
+        return
     existing = _read_or_none(spark, table_dir)
     if existing is not None:
-        existing = existing.where(F.col("pickup_month").isin(touched)).select(*identity, "source_month", "pickup_month")
-        fresh = new.alias("n").join(existing.alias("e"), null_safe_on(new, existing, list(identity)), "left_anti")
-        combined = existing.unionByName(fresh)
-    else:
-        combined = new
-    ensure_checkpoint_dir(spark)
-    write_months(combined.checkpoint(eager=True), table_dir, partition="pickup_month")
+        existing = existing.where(F.col("pickup_month").isin(touched))
+    fresh = unseen_trips(new, existing, identity).withColumn("pickup_month", pickup_month_col())
+    fresh.write.mode("append").partitionBy("pickup_month").parquet(table_dir)
 
 
 def upsert_monthly_files(spark: SparkSession, landing_dir: str, table_dir: str) -> DataFrame:

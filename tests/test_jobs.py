@@ -303,8 +303,12 @@ def test_upsert_by_pickup_month_is_idempotent(spark, scratch):
     a = month_file("2021-01", [(jan, 1, 1.0), (jan, 1, 1.0), (jan, 2, float("nan"))])
     b = month_file("2021-02", [(feb, 3, 1.0), (jan, 1, 1.0), (jan, 2, float("nan")), (jan, None, 2.0)])
     table = os.path.join(scratch, "table")
-    for path in (a, b, b, a):
+    ingest.upsert_file(spark, a, table)
+    first = {f.path: f.stat().st_mtime_ns for f in os.scandir(f"{table}/pickup_month=2021-01")}
+    for path in (b, b, a):
         ingest.upsert_file(spark, path, table)
+    # Trips already in the table are not written again.
+    assert first.items() <= {f.path: f.stat().st_mtime_ns for f in os.scandir(f"{table}/pickup_month=2021-01")}.items()
     df = spark.read.parquet(table)
     counts = {r.pickup_month: r.n for r in df.groupBy("pickup_month").agg({"*": "count"}).withColumnRenamed("count(1)", "n").collect()}
     assert counts == {"2021-01": 3, "2021-02": 1}
