@@ -34,7 +34,7 @@ from ridegrid.operators.lookup import checked_broadcast
 from ridegrid.operators.percentiles import null_safe_on
 from ridegrid.plans.reports import pickup_role
 from ridegrid.session import ensure_checkpoint_dir, local_time
-from ridegrid.sources.landing import MONTHLY_GLOB, month_of
+from ridegrid.sources.landing import MONTHLY_GLOB, month_of, scan_files
 from ridegrid.sources.schema import LANDING_SCHEMA, TRIP_COLUMNS
 
 
@@ -49,6 +49,31 @@ def file_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = 1)
     return stream.withColumn("source_month", month_of(F.col("_metadata.file_name")))
 
 
+FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+
+
+def arriving_files(spark: SparkSession, landing_dir: str, files_per_batch: int = 1) -> DataFrame:
+    """The paths of new landing files as a stream; their contents are not read.
+
+    A ``foreachBatch`` step gets rows that were already read whole, under a plan that
+    Spark cannot adapt.  Given paths, it reads the files as ordinary tables: each pass reads
+    only the columns it needs, and shuffles and written files fit the size of the data.
+    """
+    stream = (
+        spark.readStream.format("binaryFile")
+        .schema(FILE_SCHEMA)
+        .option("maxFilesPerTrigger", files_per_batch)
+        .option("pathGlobFilter", MONTHLY_GLOB)
+        .load(landing_dir)
+    )
+    return stream.select("path")
+
+
+def _trips_of(spark: SparkSession, files: DataFrame) -> DataFrame:
+    """The trips of a micro-batch of :func:`arriving_files`."""
+    return scan_files(spark, [r.path for r in files.collect()], check=False)
+
+
 def wall_clock_instant(ntz):
     """A TIMESTAMP for a wall-clock TIMESTAMP_NTZ, read as UTC so differences stay exact
     (watermarks need TIMESTAMP; a session-zone cast would shift at daylight-saving changes)."""
@@ -167,7 +192,7 @@ class BatchWatermark:
         return (max(times) if times else None), (max(known) if known else None)
 
     def record(self, batch_id: int, max_pickup: dt.datetime | None) -> None:
-        row = self.spark.createDataFrame([(batch_id, max_pickup)], "batch_id bigint, max_pickup timestamp_ntz")
+        row = self.spark.createDataFrame([(batch_id, max_pickup)], "batch_id bigint, max_pickup timestamp_ntz").coalesce(1)
         row.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(
             self.folder
         )
@@ -242,8 +267,8 @@ def windowed_counts(
     """
     marks = BatchWatermark(spark, f"{out_dir}/watermark")
 
-    def process(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+    def process(files: DataFrame, batch_id: int) -> None:
+        batch = _trips_of(spark, files)
         t_prev, last = marks.before(batch_id)
         file_marks, t_new = file_watermarks(batch, t_prev, delay)
         kept, late = _split_late(batch, file_marks)
@@ -261,10 +286,9 @@ def windowed_counts(
         _write_batch(merged.where(closes), f"{out_dir}/emitted", batch_id)
         merged.where(~closes).write.mode("overwrite").parquet(f"{out_dir}/open/v={batch_id}")
         marks.record(batch_id, t_new)
-        batch.unpersist()
 
     _run(
-        file_stream(spark, landing_dir, files_per_batch)
+        arriving_files(spark, landing_dir, files_per_batch)
         .writeStream.foreachBatch(process)
         .option("checkpointLocation", f"{out_dir}/_checkpoint")
     )

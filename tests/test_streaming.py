@@ -128,6 +128,21 @@ def test_dedupe_drops_repeats_and_late_rows(spark, scratch):
     assert {(r.pickup_datetime, r.PULocationID) for r in got} == want
 
 
+@pytest.mark.parametrize("windows", [streams.hourly_windows])
+def test_files_written_fit_the_data_not_the_shuffle_partitions(spark, scratch, windows):
+    watched = os.path.join(scratch, "in")
+    out = os.path.join(scratch, "out")
+    write_files(watched, sorted(FILES))
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "40")
+    try:
+        streams.windowed_counts(spark, watched, out, windows, dt.timedelta(hours=1))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    for version in os.listdir(f"{out}/open"):
+        assert len([f for f in os.listdir(f"{out}/open/{version}") if f.endswith(".parquet")]) <= 2
+
+
 def test_summary_survives_a_restart(spark, scratch):
     watched = os.path.join(scratch, "in")
     out = os.path.join(scratch, "out")
