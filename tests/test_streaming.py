@@ -128,7 +128,7 @@ def test_dedupe_drops_repeats_and_late_rows(spark, scratch):
     assert {(r.pickup_datetime, r.PULocationID) for r in got} == want
 
 
-@pytest.mark.parametrize("windows", [streams.hourly_windows])
+@pytest.mark.parametrize("windows", [streams.hourly_windows, streams.sliding_hour_windows])
 def test_files_written_fit_the_data_not_the_shuffle_partitions(spark, scratch, windows):
     watched = os.path.join(scratch, "in")
     out = os.path.join(scratch, "out")
