@@ -31,9 +31,9 @@ from ridegrid.functions.rounding import round_half_up
 from ridegrid.functions.time import month_label
 from ridegrid.functions.validity import FARE, PICKUP_ID, valid_trip
 from ridegrid.operators.lookup import checked_broadcast
-from ridegrid.operators.percentiles import null_safe_on
+from ridegrid.plans.duplicates import unseen_trips
 from ridegrid.plans.reports import pickup_role
-from ridegrid.session import ensure_checkpoint_dir, local_time
+from ridegrid.session import local_time
 from ridegrid.sources.landing import MONTHLY_GLOB, month_of, scan_files
 from ridegrid.sources.schema import LANDING_SCHEMA, TRIP_COLUMNS
 
@@ -191,6 +191,10 @@ class BatchWatermark:
         times = [t for t in known.values() if t is not None]
         return (max(times) if times else None), (max(known) if known else None)
 
+    def reaching(self, batch_id: int, moment: dt.datetime) -> list[int]:
+        """The batches before ``batch_id`` that may hold a pickup at or after ``moment``."""
+        return [b for b, t in sorted(self._load().items()) if b < batch_id and t is not None and t >= moment]
+
     def record(self, batch_id: int, max_pickup: dt.datetime | None) -> None:
         row = self.spark.createDataFrame([(batch_id, max_pickup)], "batch_id bigint, max_pickup timestamp_ntz").coalesce(1)
         row.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(
@@ -303,13 +307,12 @@ def stream_dedupe(spark: SparkSession, landing_dir: str, table_dir: str, delay:
     """Append each trip once to ``table_dir``, dropping rows more than ``delay`` behind the
     row-level watermark.
 
-    State is the set of trip identities already emitted whose pickup time is
-    not behind the watermark (``<table_dir>_state/v=<batch>``, one version per
-    batch): an equal trip behind the watermark would be late anyway, so older
-    identities are dropped from the state, which bounds it by ``delay``.
-    Copies inside a batch are collapsed by hash aggregation before the
-    anti-join with the state.  Emitted rows are written per batch id, so a
-    replayed batch writes the same rows again.
+    State is the set of trip identities already emitted, one folder per batch
+    (``<table_dir>_state/v=<batch>``).  An equal trip behind the watermark would be
+    late anyway, so only the batches that reach up to the watermark are read:
+    ``delay`` bounds what a batch has to compare, however many came before.
+    Emitted rows are written per batch id, so a replayed batch writes the same
+    rows again.
     """
     if isinstance(delay, str):
         delay = _parse_days(delay)
@@ -317,30 +320,26 @@ def stream_dedupe(spark: SparkSession, landing_dir: str, table_dir: str, delay:
     marks = BatchWatermark(spark, f"{table_dir}_watermark")
     state_dir = f"{table_dir}_state"
 
-    def process(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        t_prev, last = marks.before(batch_id)
+    def process(files: DataFrame, batch_id: int) -> None:
+        batch = _trips_of(spark, files)
+        t_prev, _ = marks.before(batch_id)
         file_marks, t_new = file_watermarks(batch, t_prev, delay)
         kept, _ = _split_late(batch, file_marks)
-        first = kept.groupBy(*identity).agg(F.min("source_month").alias("source_month"))
-        if last is not None:
-            seen = spark.read.parquet(f"{state_dir}/v={last}")
-            fresh = first.alias("n").join(seen.alias("s"), null_safe_on(first, seen, identity), "left_anti")
-        else:
-            seen, fresh = None, first
+        recent = marks.reaching(batch_id, t_prev - delay) if t_prev is not None else []
+        seen = None
+        if recent:
+            states = spark.read.schema(LANDING_SCHEMA).parquet(*[f"{state_dir}/v={b}" for b in recent])
+            seen = states.where(F.col("pickup_datetime") >= local_time(t_prev - delay))
+        fresh = unseen_trips(kept, seen, identity)
         _write_batch(fresh, table_dir, batch_id)
-        emitted = spark.read.schema(fresh.schema).parquet(f"{table_dir}/batch_id={batch_id}").select(*identity)
-        keep_from = local_time(t_new - delay) if t_new is not None else None
-        state = emitted if seen is None else seen.unionByName(emitted)
-        if keep_from is not None:
-            state = state.where(F.col("pickup_datetime") >= keep_from)
-        state.write.mode("overwrite").parquet(f"{state_dir}/v={batch_id}")
+        emitted = _read(spark, f"{table_dir}/batch_id={batch_id}", fresh.schema).select(*identity)
+        if t_new is not None:
+            emitted = emitted.where(F.col("pickup_datetime") >= local_time(t_new - delay))
+        emitted.write.mode("overwrite").parquet(f"{state_dir}/v={batch_id}")
         marks.record(batch_id, t_new)
-        batch.unpersist()
 
-    ensure_checkpoint_dir(spark)
     _run(
-        file_stream(spark, landing_dir, files_per_batch)
+        arriving_files(spark, landing_dir, files_per_batch)
         .writeStream.foreachBatch(process)
         .option("checkpointLocation", f"{table_dir}_checkpoint")
     )

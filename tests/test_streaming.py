@@ -128,6 +128,15 @@ def test_dedupe_drops_repeats_and_late_rows(spark, scratch):
     assert {(r.pickup_datetime, r.PULocationID) for r in got} == want
 
 
+def test_dedupe_keeps_each_identity_once_in_its_state(spark, scratch):
+    watched = os.path.join(scratch, "in")
+    table = os.path.join(scratch, "table")
+    write_files(watched, sorted(FILES))
+    streams.stream_dedupe(spark, watched, table)
+    states = spark.read.parquet(*[os.path.join(f"{table}_state", v) for v in os.listdir(f"{table}_state")])
+    assert states.count() == states.distinct().count()
+
+
 @pytest.mark.parametrize("windows", [streams.hourly_windows, streams.sliding_hour_windows])
 def test_files_written_fit_the_data_not_the_shuffle_partitions(spark, scratch, windows):
     watched = os.path.join(scratch, "in")
