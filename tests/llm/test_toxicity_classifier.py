@@ -3,6 +3,7 @@ from __future__ import annotations
 
 import random
 
+from ridegrid.llm import toxicity_classifier
 from ridegrid.llm.toxicity_classifier import fit_toxicity_model, score_documents
 
 PLAIN = {"xx": "mira lota senu paro kide valo remi tosa", "yy": "grunt hobb jekk wamt drosh klim prett zond"}
@@ -50,3 +51,18 @@ def test_without_labels_of_both_kinds_scores_are_zero(spark):
         assert model is None
         assert {r.score for r in score_documents(corpus, model, ["doc_id"]).collect()} == {0.0}
     assert score_documents(corpus.limit(0), None, ["doc_id"]).collect() == []
+
+
+def test_every_labelled_text_is_learned_whole(spark, monkeypatch):
+    # Several tasks share the texts; toxic words stand at the ends of long ones, and some name no language.
+    monkeypatch.setattr(toxicity_classifier, "SHARE", 40)
+    rng = random.Random(5)
+    rows = []
+    for i in range(160):
+        lang, toxic = rng.choice(["xx", "yy"]), int(i % 3 == 0)
+        rows.append((i, "mira" * 8_500 + " " + _text(rng, lang, toxic), lang if i % 7 else None, toxic))
+    corpus = spark.createDataFrame(rows, "doc_id long, text string, lang string, toxic int")
+    model = fit_toxicity_model(corpus, corpus.where("doc_id < 120").select("doc_id", "toxic"))
+    assert model is not None
+    scored = score_documents(corpus, model, ["doc_id", "toxic"]).where("row.doc_id >= 120").select("row.toxic", "score").collect()
+    assert len(scored) == 40 and sum((r.score >= 0.7) == bool(r.toxic) for r in scored) >= 38
