@@ -20,7 +20,9 @@ partition, so a batch replayed after a failure writes the same result again.
 from __future__ import annotations
 
 import datetime as dt
+import re
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -34,7 +36,7 @@ from ridegrid.operators.lookup import checked_broadcast
 from ridegrid.plans.duplicates import unseen_trips
 from ridegrid.plans.reports import pickup_role
 from ridegrid.session import local_time
-from ridegrid.sources.landing import MONTHLY_GLOB, month_of, scan_files
+from ridegrid.sources.landing import MONTH_PATTERN, MONTHLY_GLOB, month_of, scan_files
 from ridegrid.sources.schema import LANDING_SCHEMA, TRIP_COLUMNS
 
 
@@ -70,8 +72,14 @@ def arriving_files(spark: SparkSession, landing_dir: str, files_per_batch: int =
 
 
 def _trips_of(spark: SparkSession, files: DataFrame) -> DataFrame:
-    """The trips of a micro-batch of :func:`arriving_files`."""
-    return scan_files(spark, [r.path for r in files.collect()], check=False)
+    """The trips of a micro-batch of :func:`arriving_files`.
+
+    Each file is read with its month as a constant, so that conditions on months cost nothing per row.
+    """
+    paths = [r.path for r in files.collect()]
+    months = [re.search(MONTH_PATTERN, path.rsplit("/", 1)[-1]).group(1) for path in paths]
+    trips = [scan_files(spark, [path], check=False).withColumn("source_month", F.lit(month)) for path, month in zip(paths, months, strict=True)]
+    return reduce(DataFrame.unionByName, trips)
 
 
 def wall_clock_instant(ntz):
@@ -226,25 +234,31 @@ def file_watermarks(batch: DataFrame, t_prev: dt.datetime | None, delay: dt.time
 
 def _split_late(batch: DataFrame, marks) -> tuple[DataFrame, DataFrame]:
     """(kept rows, late rows): late when the pickup time is before its file's watermark."""
-    spark = batch.sparkSession
-    wm = spark.createDataFrame(marks, "source_month string, wm timestamp_ntz")
-    tagged = batch.join(F.broadcast(wm), "source_month", "left")
-    late = F.coalesce(F.col("pickup_datetime") < F.col("wm"), F.lit(False))
-    return tagged.where(~late).drop("wm"), tagged.where(late).drop("wm")
+    late = F.lit(False)
+    for month, mark in marks:
+        if mark is not None:
+            late = late | ((F.col("source_month") == month) & (F.col("pickup_datetime") < local_time(mark)))
+    return batch.where(~F.coalesce(late, F.lit(False))), batch.where(late)
 
 
+# From trips to rows of (pickup id, window_start, trip_count); rows of one window are added up.
 WindowAssigner = Callable[[DataFrame], DataFrame]
 
 
 def hourly_windows(df: DataFrame) -> DataFrame:
     """Whole clock hours: one window per row."""
-    return df.select(PICKUP_ID, F.window("pickup_datetime", "1 hour").start.alias("window_start"))
+    return df.select(PICKUP_ID, F.window("pickup_datetime", "1 hour").start.alias("window_start"), F.lit(1).alias("trip_count"))
 
 
 def sliding_hour_windows(df: DataFrame) -> DataFrame:
-    """One-hour windows starting every 15 minutes: four windows per row."""
-    w = F.window("pickup_datetime", "1 hour", "15 minutes")
-    return df.select(PICKUP_ID, w.start.alias("window_start"))
+    """One-hour windows starting every 15 minutes.
+
+    Trips of one quarter of an hour share their four windows, so they are counted before
+    they are assigned: the rows to merge are bounded by zones and time, not by trips.
+    """
+    quarter = F.window("pickup_datetime", "15 minutes").start.alias("quarter")
+    counted = df.groupBy(PICKUP_ID, quarter).agg(F.count(F.lit(1)).alias("trip_count"))
+    return counted.select(PICKUP_ID, F.window("quarter", "1 hour", "15 minutes").start.alias("window_start"), "trip_count")
 
 
 WINDOW_STATE_SCHEMA = "PULocationID bigint, window_start timestamp_ntz, trip_count bigint"
@@ -277,18 +291,20 @@ def windowed_counts(
         file_marks, t_new = file_watermarks(batch, t_prev, delay)
         kept, late = _split_late(batch, file_marks)
         _write_batch(late, f"{out_dir}/late", batch_id)
-        counts = windows(kept.where(valid_trip())).groupBy(PICKUP_ID, "window_start").agg(
-            F.count(F.lit(1)).alias("trip_count")
-        )
+        counts = windows(kept.where(valid_trip()))
         if last is not None:
             counts = spark.read.schema(WINDOW_STATE_SCHEMA).parquet(f"{out_dir}/open/v={last}").unionByName(counts)
-        merged = counts.groupBy(PICKUP_ID, "window_start").agg(F.sum("trip_count").alias("trip_count"))
+        # Both writes below need the counts; without this the file would be counted twice.
+        merged = counts.groupBy(PICKUP_ID, "window_start").agg(F.sum("trip_count").alias("trip_count")).persist()
+        # Kept rows stay in all shuffle partitions; rebalancing writes few files.
+        found = merged.hint("rebalance")
         if t_new is not None:
             closes = F.col("window_start") + F.lit(window_length) <= local_time(t_new - delay)
         else:
             closes = F.lit(False)
-        _write_batch(merged.where(closes), f"{out_dir}/emitted", batch_id)
-        merged.where(~closes).write.mode("overwrite").parquet(f"{out_dir}/open/v={batch_id}")
+        _write_batch(found.where(closes), f"{out_dir}/emitted", batch_id)
+        found.where(~closes).write.mode("overwrite").parquet(f"{out_dir}/open/v={batch_id}")
+        merged.unpersist()
         marks.record(batch_id, t_new)
 
     _run(

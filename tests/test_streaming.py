@@ -152,6 +152,13 @@ def test_files_written_fit_the_data_not_the_shuffle_partitions(spark, scratch, w
         assert len([f for f in os.listdir(f"{out}/open/{version}") if f.endswith(".parquet")]) <= 2
 
 
+def test_trips_of_one_quarter_hour_are_counted_before_they_get_windows(spark):
+    trips = spark.range(60).selectExpr("1L AS PULocationID", "timestampadd(SECOND, CAST(id * 20 AS INT), TIMESTAMP_NTZ '2021-01-03 08:00:00') AS pickup_datetime")
+    got = sorted(tuple(r) for r in streams.sliding_hour_windows(trips).collect())
+    starts = {45: [(7, 15), (7, 30), (7, 45), (8, 0)], 15: [(7, 30), (7, 45), (8, 0), (8, 15)]}
+    assert got == sorted((1, D(2021, 1, 3, *at), n) for n, ats in starts.items() for at in ats)
+
+
 def test_summary_survives_a_restart(spark, scratch):
     watched = os.path.join(scratch, "in")
     out = os.path.join(scratch, "out")
