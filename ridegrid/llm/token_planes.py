@@ -20,6 +20,7 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import tokenizers
 import zstandard
 from pyspark import TaskContext
@@ -27,6 +28,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
+from ridegrid.llm.text_bytes import SPACE as SPACES
+from ridegrid.llm.text_bytes import Texts, distinct_spans, join_ids, slices
 from ridegrid.operators.lookup import checked_broadcast
 from ridegrid.session import run_folder
 from ridegrid.sources.tables import read_table
@@ -35,67 +38,124 @@ TOKENIZER_FILE = "byte_bpe_50k.json"
 END_ID = 0
 BLOCK_IDS = 1 << 16
 CHUNK_IDS = 1 << 20
-# Words whose ids a Python worker remembers at most, twice over, and their greatest length.
+# Parts of words whose ids a Python worker remembers at most, twice over, and their greatest length.
 REMEMBERED_WORDS = 400_000
 REMEMBERED_LENGTH = 40
+# Bytes of text whose parts are looked up together.
+ENCODED_BYTES = 8 << 20
 # How a byte-level vocabulary writes a space.
 SPACE = "Ġ"
 
 CHUNK = "shard int, chunk int, n_ids long, doc_ids array<long>, n_tokens array<int>, blocks array<array<binary>>"
 
 
+def _kinds() -> np.ndarray:
+    """A number for each byte: letter, digit, punctuation, line end, space; zero for others, apostrophes among them."""
+    kinds = np.zeros(256, np.uint8)
+    kinds[0x21:0x7F] = 3
+    kinds[[*b"0123456789"]] = 2
+    # Bytes 0xC3 to 0xC8 begin accented Latin letters, and any letter may go on with the bytes from 0x80.
+    kinds[[*range(0x41, 0x5B), *range(0x61, 0x7B), *range(0x80, 0xC0), *range(0xC3, 0xC9)]] = 1
+    kinds[[0x27, 0x0A, 0x20]] = 0, 4, 5
+    return kinds
+
+
+KINDS = _kinds()
+
+
+def word_parts(texts: Texts) -> np.ndarray:
+    """Where the parts of all texts begin, and the end of the last.
+
+    A byte-level tokenizer never joins what stands before a space with a
+    following word, nor letters with digits, punctuation or line ends.  Words
+    with other characters stay whole.  The spaces before a word but the last
+    belong to the word in front of them.
+    """
+    data, size = texts.data, len(texts.data)
+    after = [np.append(data[k:], np.full(min(k, size), 0x20, np.uint8)) for k in (1, 2, 3)]
+    ends = texts.bounds[1:][texts.bounds[1:] > texts.bounds[:-1]] - 1
+    after[0][ends] = 0x20
+    # Spaces outside ASCII: U+0085, U+00A0, U+1680, U+2000 to U+205F in part, U+3000.
+    wide = (after[0] == 0xC2) & np.isin(after[1], [0x85, 0xA0]) | (after[0] == 0xE1) & (after[1] == 0x9A) | (after[0] == 0xE3) & (after[1] == 0x80)
+    wide |= (after[0] == 0xE2) & ((after[1] == 0x81) | (after[1] == 0x80) & ((after[2] < 0x90) | (after[2] >= 0xA8)))
+    opens = (data == 0x20) & ~SPACES[after[0]] & ~wide
+    kinds = KINDS[data]
+    other = (kinds == 0) | (kinds == 5) & ~opens | (kinds == 4) & (after[0] == 0x0A)
+    other[1:] |= (data[:-1] == 0xC3) & ((data[1:] == 0x97) | (data[1:] == 0xB7))  # the signs for times and divided by
+    begins = opens.copy()
+    begins[texts.bounds[:-1][texts.bounds[:-1] < size]] = True
+    word = np.cumsum(begins, dtype=np.int32)
+    whole = np.zeros(size + 1, bool)
+    whole[word[other]] = True
+    begins[1:] |= (kinds[1:] != kinds[:-1]) & (kinds[:-1] != 5) & ~whole[word[1:]]
+    return np.append(np.flatnonzero(begins), size)
+
+
 class WordEncoder:
-    """The ids of whole texts by the ``tokenizers`` library, asking it once for each word.
+    """The ids of whole texts by the ``tokenizers`` library, asking it once for each part of a word.
 
-    Ids are packed as little-endian 32-bit integers.  A byte-level tokenizer
-    never joins what stands before a space with a following word, so a text may
-    be cut before each last space of a run.  New words are encoded together:
-    only their first tokens start with a space.
+    Ids are packed as little-endian 32-bit integers.  Many words share their
+    parts, and new parts are encoded together.
     """
 
-    border = re.compile(r" (?=\S)")
+    simple = re.compile(r"[^\W\d_]+|[0-9]+|[!-&(-/:-@\[-`{-~]+")
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = tokenizers.Tokenizer.from_file(path)
+        before = self.tokenizer.pre_tokenizer
+        if not isinstance(before, tokenizers.pre_tokenizers.ByteLevel) or not before.use_regex or self.tokenizer.normalizer:
+            raise ValueError("only byte-level tokenizers that split words and do not change texts are supported")
         self.added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         vocabulary = self.tokenizer.get_vocab()
         self.opens = np.zeros(max(vocabulary.values()) + 1, bool)
         self.opens[[i for token, i in vocabulary.items() if token.startswith(SPACE)]] = True
-        # Packed ids by word; each word stands for itself after a space.
-        self.known: dict[str, bytes] = {}
-        self.older: dict[str, bytes] = {}
+        self.line_end = self.by_library("\n")[0]
+        # Packed ids by part, with the space before it.
+        self.known: dict[bytes, bytes] = {}
+        self.older: dict[bytes, bytes] = {}
 
     def by_library(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
 
-    def learn(self, words: list[str]) -> None:
-        """Encode new words."""
-        simple = [w for w in words if " " not in w]
-        if simple:
-            ids = self.by_library(" " + " ".join(simple))
-            raw, cuts = ids.tobytes(), (4 * np.flatnonzero(self.opens[ids])).tolist()
-            self.known.update(zip(simple, [raw[a:b] for a, b in zip(cuts, [*cuts[1:], len(raw)])], strict=True))
-        self.known.update((w, self.by_library(" " + w).tobytes()) for w in words if " " in w)
-
-    def encode(self, text: str) -> bytes:
-        if any(token in text for token in self.added):
-            return self.by_library(text).tobytes()
-        first, *words = text.split(" ")
-        missing = set(words).difference(self.known)
-        if any(not w or w[0].isspace() for w in missing):  # there are runs of spaces
-            first, *words = self.border.split(text)
-            missing = set(words).difference(self.known)
-        new = [w for w in missing if w not in self.older]
-        self.known.update((w, self.older[w]) for w in missing if w in self.older)
+    def learn(self, parts: list[bytes]) -> None:
+        """Encode new parts: those after a space in one text, whose first tokens alone start with a space, others on lines of their own."""
+        spaced, lines, rest = [], [], []
+        for part in parts:
+            if part[0] == 0x20 and part.count(b" ") == 1 and len(part) > 1:
+                spaced.append(part)
+            else:
+                (lines if self.simple.fullmatch(part.decode()) else rest).append(part)
+        for group, mark in ((spaced, b""), (lines, b"\n")):
+            if group:
+                ids = self.by_library((mark + mark.join(group)).decode())
+                raw, cuts = ids.tobytes(), (4 * np.flatnonzero(ids == self.line_end if mark else self.opens[ids])).tolist()
+                self.known.update(zip(group, [raw[a + 4 * len(mark) : b] for a, b in zip(cuts, [*cuts[1:], len(raw)])], strict=True))
+        self.known.update((p, self.by_library(p.decode()).tobytes()) for p in rest)
+
+    def encode(self, column: pa.Array) -> list[bytes]:
+        """The ids of each text."""
+        texts = Texts(column)
+        begins = word_parts(texts)
+        distinct, codes = distinct_spans(texts, begins)
+        missing = [p for p in distinct if p not in self.known]
+        new = [p for p in missing if p not in self.older]
+        self.known.update((p, self.older[p]) for p in missing if p in self.older)
         self.learn(new)
-        ids = b"".join([self.by_library(first).tobytes(), *map(self.known.__getitem__, words)])
-        for word in new:
-            if len(word) > REMEMBERED_LENGTH:
-                del self.known[word]
-        if len(self.known) > REMEMBERED_WORDS:  # words in use come back from the older ones
+        packed = list(map(self.known.__getitem__, distinct))
+        for part in new:
+            if len(part) > REMEMBERED_LENGTH:
+                del self.known[part]
+        if len(self.known) > REMEMBERED_WORDS:  # parts in use come back from the older ones
             self.known, self.older = {}, self.known
-        return ids
+
+        ids, bounds = join_ids(packed, codes, begins, texts.bounds)
+        raw, cuts = ids.tobytes(), (4 * bounds).tolist()
+        result = [raw[a:b] for a, b in zip(cuts, cuts[1:])]
+        for token in self.added:
+            for i in np.flatnonzero(pc.match_substring(column, token).fill_null(False)).tolist():
+                result[i] = self.by_library(column[i].as_py()).tobytes()
+        return result
 
 
 @cache
@@ -140,13 +200,14 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_path: str, end_id: int =
             return pa.RecordBatch.from_arrays([pa.array([v], k) for v, k in zip(row.values(), kinds)], names=list(row))
 
         for batch in batches:
-            for key, said in zip(batch.column(0).to_pylist(), batch.column(1)):
-                keys.append(key)
-                parts.append(encoder.encode(said.as_py()) + end)
-                size += len(parts[-1]) // 4
-                if size >= CHUNK_IDS:
-                    yield packed()
-                    keys, parts, size, chunk = [], [], 0, chunk + 1
+            for a, b in slices(batch.column(1), ENCODED_BYTES):
+                for key, ids in zip(batch.column(0).slice(a, b - a).to_pylist(), encoder.encode(batch.column(1).slice(a, b - a))):
+                    keys.append(key)
+                    parts.append(ids + end)
+                    size += len(parts[-1]) // 4
+                    if size >= CHUNK_IDS:
+                        yield packed()
+                        keys, parts, size, chunk = [], [], 0, chunk + 1
         if keys:
             yield packed()
 
