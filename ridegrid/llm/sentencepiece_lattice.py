@@ -9,28 +9,31 @@ covers exactly two symbols of the path so far.  That is the order in which the
 merges happen, so the ids equal those of the sentencepiece library.
 
 Common words are segmented once and handed to all tasks; their number is
-bounded.  Documents are dealt into buckets of bounded size.  The other words are
-stored with the buckets they occur in, segmented once each, and meet the
-documents there, so texts are shuffled once.
+bounded.  Documents that are read together form a bunch of bounded size.  The
+other words of a bunch are stored once each, segmented once for all bunches, and
+meet the documents there.  A bunch is shuffled once, as one compressed table.
 """
 from __future__ import annotations
 
 import os
 import re
 from array import array
-from collections import Counter
+from collections import defaultdict
 from dataclasses import dataclass
 from functools import cache, cached_property
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from sentencepiece import sentencepiece_model_pb2
 
-from ridegrid.llm.text_bytes import slices
+from ridegrid.llm.text_bytes import Texts, byte_strings, distinct_spans, join_ids, slices
 from ridegrid.session import run_folder
 from ridegrid.sources.tables import read_table
 
@@ -41,16 +44,14 @@ SPACE = "▁"
 # same ids wherever it is segmented.
 SAMPLE_BYTES = 40_000_000
 COMMON_WORDS = 100_000
-BUCKET_BYTES = 3_000_000
+BUNCH_BYTES = 3_000_000
 # The fold keeps the borders of a word's symbols as the bits of one number.
 # The sentencepiece library segments longer words (texts without spaces).
 LONGEST_WORD = 60
-# A word is a run of other characters with the spaces before it.  If no piece
-# mixes letters with symbols or digits, words also end where those meet:
-# no merge crosses such a border, and far fewer words are distinct.
-WORD = r" *[^ ]+| +"
-SYMBOLS = r"\x00-\x1F!-@\[-`{-\u00BF\u2000-\u206F"
+# Symbols are ASCII characters but letters, U+0080 to U+00BF and U+2000 to U+207F.
+SYMBOLS = r"\x00-\x1F!-@\[-`{-\u00BF\u2000-\u207F"
 SIMPLE_WORD = rf" *(?:[^ {SYMBOLS}]+|[{SYMBOLS}]+)| +"
+SYMBOL_BYTES = np.isin(np.arange(256), [*range(0x41), *range(0x5B, 0x61), *range(0x7B, 0x80), 0xC2])
 
 
 @dataclass(frozen=True)
@@ -59,11 +60,28 @@ class Pieces:
 
     ids: dict[str, int]
     first_byte: int
-    word: str
-
-    def split(self, text: str | None) -> list[str]:
-        """The words of a text, after the space that the model puts before it; none if the text is null or empty."""
-        return re.findall(self.word, " " + text.replace(SPACE, " ")) if text else []
+    simple: bool
+
+    def split(self, column: pa.Array) -> tuple[Texts, np.ndarray]:
+        """The texts, each after the space that the model puts before it, and where their words begin; empty texts have none.
+
+        A word is a run of other characters with the spaces before it.  If no
+        piece mixes letters with symbols or digits, words also end where those
+        meet: no merge crosses such a border, and far fewer words are distinct.
+        """
+        said = pc.replace_substring(column.cast(pa.large_string()).fill_null(""), SPACE, " ")
+        space, none = pa.scalar(" ", pa.large_string()), pa.scalar("", pa.large_string())
+        texts = Texts(pc.if_else(pc.equal(said, none), none, pc.binary_join_element_wise(space, said, none)))
+        data, size = texts.data, len(texts.data)
+        at = np.flatnonzero((data & 0xC0) != 0x80)
+        first = data[at]
+        space, symbol = first == 0x20, SYMBOL_BYTES[first]
+        symbol |= (first == 0xE2) & (data[np.minimum(at + 1, size - 1)] <= 0x81) if size else False
+        begins = np.ones(len(at), bool)
+        begins[1:] = ~space[:-1] & (space[1:] | (self.simple & (symbol[1:] != symbol[:-1])))
+        starts = texts.bounds[:-1][texts.bounds[:-1] < size]
+        begins[np.searchsorted(at, starts)] = True
+        return texts, np.append(at[begins], size)
 
 
 @cache
@@ -81,7 +99,7 @@ def load_pieces(path: str) -> Pieces:
     ordinary = sorted((-p.score, i) for i, p in enumerate(model.pieces) if p.type == kind.NORMAL)
     ids = {model.pieces[i].piece.replace(SPACE, " "): i for _, i in ordinary}
     whole = re.compile(SIMPLE_WORD)
-    return Pieces(ids, [p.type for p in model.pieces].index(kind.BYTE), SIMPLE_WORD if all(map(whole.fullmatch, ids)) else WORD)
+    return Pieces(ids, [p.type for p in model.pieces].index(kind.BYTE), all(map(whole.fullmatch, ids)))
 
 
 def segment_words(words: DataFrame, pieces: Pieces, parts: int) -> DataFrame:
@@ -111,11 +129,11 @@ def segment_words(words: DataFrame, pieces: Pieces, parts: int) -> DataFrame:
     return words.join(lattice.select("word", F.expr(path).alias("cuts")), "word", "left")
 
 
-def piece_ids(word: str, cuts: int | None, pieces: Pieces) -> bytes:
-    """The ids of a word cut into pieces (null: into characters), as packed integers; a character without a piece becomes its bytes."""
+def piece_ids(word: str, cuts: int, pieces: Pieces) -> bytes:
+    """The ids of a word cut into pieces (-1: into characters), as packed integers; a character without a piece becomes its bytes."""
     ids, start = array("i"), 0
     for end in range(1, len(word) + 1):
-        if cuts is None or cuts >> end & 1:
+        if cuts >> end & 1:
             known = pieces.ids.get(word[start:end])
             if known is None:
                 ids.extend(pieces.first_byte + b for b in word[start:end].encode())
@@ -125,9 +143,10 @@ def piece_ids(word: str, cuts: int | None, pieces: Pieces) -> bytes:
     return ids.tobytes()
 
 
-def _lookup(words: pa.Table, pieces: Pieces) -> dict[str, bytes]:
+def _lookup(words: pa.Table, pieces: Pieces) -> dict[bytes, bytes]:
     """The packed ids of each word."""
-    return {w: piece_ids(w, c, pieces) for w, c in zip(words["word"].to_pylist(), words["cuts"].to_pylist())}
+    cuts = words["cuts"].combine_chunks().fill_null(-1).to_numpy(zero_copy_only=False).tolist()
+    return {w: piece_ids(w.decode(), c, pieces) for w, c in zip(byte_strings(words["word"].combine_chunks()), cuts)}
 
 
 def _library_ids(library: sentencepiece.SentencePieceProcessor, word: str) -> list[int]:
@@ -140,7 +159,7 @@ def _library_ids(library: sentencepiece.SentencePieceProcessor, word: str) -> li
 class WordIds(dict):
     """Packed ids by word; the sentencepiece library gives those of other words."""
 
-    def __init__(self, known: dict[str, bytes], model_path: str):
+    def __init__(self, known: dict[bytes, bytes], model_path: str):
         super().__init__(known)
         self.model_path = model_path
 
@@ -148,24 +167,23 @@ class WordIds(dict):
     def library(self) -> sentencepiece.SentencePieceProcessor:
         return sentencepiece.SentencePieceProcessor(model_file=self.model_path)
 
-    def __missing__(self, word: str) -> bytes:
-        self[word] = ids = array("i", _library_ids(self.library, word)).tobytes()
+    def __missing__(self, word: bytes) -> bytes:
+        self[word] = ids = array("i", _library_ids(self.library, word.decode())).tobytes()
         return ids
 
 
 def _common_words(texts: DataFrame, total: int, pieces: Pieces) -> DataFrame:
     """The most frequent words of a sample of bounded size."""
 
-    def count(batches):
-        seen = Counter()
+    def count_words(batches):
         for batch in batches:
-            for text in batch.column(0):
-                seen.update(pieces.split(text.as_py()))
-        kept = [(w, n) for w, n in seen.items() if len(w) <= LONGEST_WORD]
-        yield pa.RecordBatch.from_arrays([pa.array([w for w, _ in kept], pa.string()), pa.array([n for _, n in kept], pa.int64())], names=["word", "n"])
+            for a, b in slices(batch.column(0), BUNCH_BYTES):
+                words, codes = distinct_spans(*pieces.split(batch.column(0).slice(a, b - a)))
+                kept = [(w.decode(), n) for w, n in zip(words, np.bincount(codes, minlength=len(words)).tolist()) if len(w) <= LONGEST_WORD]
+                yield pa.RecordBatch.from_arrays([pa.array([w for w, _ in kept], pa.string()), pa.array([n for _, n in kept], pa.int64())], names=["word", "n"])
 
     sample = texts.select("text").sample(min(1.0, SAMPLE_BYTES / max(total, 1)), seed=7)
-    counts = sample.mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n")).where("n > 1")
+    counts = sample.mapInArrow(count_words, "word string, n long").groupBy("word").agg(F.sum("n").alias("n")).where("n > 1")
     return counts.orderBy(F.desc("n"), "word").limit(COMMON_WORDS).select("word")
 
 
@@ -179,52 +197,65 @@ def encode_documents(docs: DataFrame, model_path: str, carry: list[str], text: s
     spark = docs.sparkSession
     texts = docs.select(F.struct(*[F.col(f"`{c}`") for c in carry]).alias("row"), F.col(f"`{text}`").cast("string").alias("text"))
     total = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    buckets = 1 + total // BUCKET_BYTES
-    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), buckets)
+    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1 + total // BUNCH_BYTES)
 
     common = spark.createDataFrame(_common_words(texts, total, pieces).collect(), "word string")
     held = spark.sparkContext.broadcast(_lookup(segment_words(common, pieces, parts).toArrow(), pieces))
-    # Rows are dealt by their place, so that repeated rows spread over all buckets.
-    dealt = texts.withColumn("bucket", F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(buckets)))
 
-    def other_words(batches):
+    def bunches(batches):
+        """Documents that are read together, and a number for them."""
+        numbers = count(TaskContext.get().partitionId() << 32)
         for batch in batches:
-            for a, b in slices(batch.column(1)):
-                found, of = [], []
-                for bucket, text in zip(batch.column(0).slice(a, b - a).to_pylist(), batch.column(1).slice(a, b - a).to_pylist()):
-                    new = [w for w in set(pieces.split(text)).difference(held.value) if len(w) <= LONGEST_WORD]
-                    found += new
-                    of += [bucket] * len(new)
-                yield pa.RecordBatch.from_arrays([pa.array(of, pa.int64()), pa.array(found, pa.string())], names=["of_bucket", "word"])
+            for a, b in slices(batch.column("text"), BUNCH_BYTES):
+                yield next(numbers), batch.slice(a, b - a)
+
+    def other_words(batches):
+        for bunch, rows in bunches(batches):
+            words = [w for w in distinct_spans(*pieces.split(rows.column("text")))[0] if w not in held.value]
+            found = [w for w in map(bytes.decode, words) if len(w) <= LONGEST_WORD]
+            yield pa.RecordBatch.from_arrays([pa.array([bunch] * len(found), pa.int64()), pa.array(found, pa.string())], names=["of_bunch", "word"])
+
+    def pack(batches):
+        for bunch, rows in bunches(batches):
+            packed = pa.BufferOutputStream()
+            with pa.ipc.new_stream(packed, rows.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
+                stream.write_batch(rows)
+            yield pa.RecordBatch.from_arrays([pa.array([bunch], pa.int64()), pa.array([packed.getvalue().to_pybytes()], pa.binary())], names=["bunch", "documents"])
 
     folder = run_folder(spark, "words")
-    dealt.select("bucket", "text").mapInArrow(other_words, "of_bucket long, word string").write.parquet(folder)
+    texts.mapInArrow(other_words, "of_bunch long, word string").write.option("compression", "zstd").parquet(folder)
     own = segment_words(spark.read.parquet(folder), pieces, parts)
     result = T.StructType([T.StructField("row", texts.schema["row"].dataType), T.StructField("ids", T.ArrayType(T.IntegerType()))])
 
-    def assemble(documents: pa.Table, words: pa.Table) -> pa.Table:
-        known = WordIds(held.value, model_path)
-        known.update(_lookup(words, pieces))
-        ids = [b"".join(map(known.__getitem__, pieces.split(text.as_py()))) for text in documents["text"]]
-        ends = np.cumsum([0, *map(len, ids)]) // 4
-        lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(ids), np.int32)))
-        return pa.table({"row": documents["row"], "ids": lists})
+    def assemble(bunch: pa.Table, words: pa.Table) -> pa.Table:
+        # Should the documents be read in other bunches this time, the library segments the words that are missing.
+        known = WordIds(_lookup(words, pieces), model_path)
+        tables = []
+        for packed in bunch["documents"]:
+            documents = pa.ipc.open_stream(packed.as_buffer()).read_all()
+            spoken, begins = pieces.split(documents["text"].combine_chunks())
+            distinct, codes = distinct_spans(spoken, begins)
+            ids, bounds = join_ids([held.value.get(w) or known[w] for w in distinct], codes, begins, spoken.bounds)
+            lists = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(ids.view(np.int32)))
+            tables.append(pa.table({"row": documents["row"], "ids": lists}))
+        return pa.concat_tables(tables) if tables else pa.table({"row": [], "ids": []})
 
-    documents, words = dealt.repartition(parts, "bucket"), own.repartition(parts, "of_bucket")
-    return documents.groupBy("bucket").cogroup(words.groupBy("of_bucket")).applyInArrow(assemble, result)
+    documents, words = texts.mapInArrow(pack, "bunch long, documents binary").repartition(parts, "bunch"), own.repartition(parts, "of_bunch")
+    return documents.groupBy("bunch").cogroup(words.groupBy("of_bunch")).applyInArrow(assemble, result)
 
 
 def decode_ids(encoded: DataFrame, model_path: str, carry: list[str], ids: str = "ids") -> DataFrame:
     """``row`` (a struct of the ``carry`` columns) and ``text``, the text behind piece ids; null ids give an empty text."""
     pieces = load_pieces(model_path)
-    plain = {i: p.encode() for p, i in pieces.ids.items()} | {pieces.first_byte + b: bytes([b]) for b in range(256)}
+    plain = defaultdict(bytes, {i: p.encode() for p, i in pieces.ids.items()} | {pieces.first_byte + b: bytes([b]) for b in range(256)})
     narrow = encoded.select(F.struct(*[F.col(f"`{c}`") for c in carry]).alias("row"), F.col(f"`{ids}`").alias("ids"))
     result = T.StructType([narrow.schema["row"], T.StructField("text", T.StringType())])
 
     def run(batches):
         for batch in batches:
-            found = batch.column(1)
-            texts = [b"".join([plain.get(i, b"") for i in x.as_py() or ()]).decode("utf-8", "replace").removeprefix(" ") for x in found]
+            found = batch.column(1).fill_null([])
+            ids, bounds = found.values.to_numpy(zero_copy_only=False), found.offsets.to_pylist()
+            texts = [b"".join(map(plain.__getitem__, ids[a:b].tolist())).decode("utf-8", "replace").removeprefix(" ") for a, b in zip(bounds, bounds[1:])]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(texts, pa.string())], names=["row", "text"])
 
     return narrow.mapInArrow(run, result)
