@@ -9,9 +9,10 @@ covers exactly two symbols of the path so far.  That is the order in which the
 merges happen, so the ids equal those of the sentencepiece library.
 
 Common words are segmented once and handed to all tasks; their number is
-bounded.  Documents that are read together form a bunch of bounded size.  The
-other words of a bunch are stored once each, segmented once for all bunches, and
-meet the documents there.  A bunch is shuffled once, as one compressed table.
+bounded.  Documents that are read together form a bunch of bounded size.  A bunch
+is shuffled once, as one compressed table and a list of its other words.  Their
+lattices are built and folded where the bunch arrives, so neither words nor edges
+are shuffled again.
 """
 from __future__ import annotations
 
@@ -34,7 +35,6 @@ from pyspark.sql import types as T
 from sentencepiece import sentencepiece_model_pb2
 
 from ridegrid.llm.text_bytes import Texts, byte_strings, distinct_spans, join_ids, slices
-from ridegrid.session import run_folder
 from ridegrid.sources.tables import read_table
 
 MODEL_FILE = "piece_bpe_32k.model"
@@ -43,8 +43,9 @@ SPACE = "▁"
 # many of them are handed to every task.  Both only save time: a word gets the
 # same ids wherever it is segmented.
 SAMPLE_BYTES = 40_000_000
-COMMON_WORDS = 100_000
+COMMON_WORDS = 200_000
 BUNCH_BYTES = 3_000_000
+DECODED_ROWS = 1_000
 # The fold keeps the borders of a word's symbols as the bits of one number.
 # The sentencepiece library segments longer words (texts without spaces).
 LONGEST_WORD = 60
@@ -102,35 +103,49 @@ def load_pieces(path: str) -> Pieces:
     return Pieces(ids, [p.type for p in model.pieces].index(kind.BYTE), all(map(whole.fullmatch, ids)))
 
 
-def segment_words(words: DataFrame, pieces: Pieces, parts: int) -> DataFrame:
-    """Add ``cuts`` to rows whose column ``word`` holds a word of at most ``LONGEST_WORD`` characters.
+def lattice_edges(bunches: DataFrame, pieces: Pieces) -> DataFrame:
+    """The edges of all words in the lists ``words``, each a row with its ``bunch``; one more row for each bunch keeps its ``documents``.
 
-    Bit i of ``cuts`` is set if a piece starts at character i, or the word ends
-    there; null means that every character stays on its own.  Each distinct word
-    is segmented once, in ``parts`` tasks.
+    An edge is one number: the word's place in its list, the piece's rank, start
+    and end.  So edges sort by word, then by rank, then from the left.  Nothing
+    is shuffled.
     """
     longest = max(map(len, pieces.ids))
     merges = [(rank, piece) for rank, piece in enumerate(pieces.ids) if len(piece) > 1]
-    table = words.sparkSession.createDataFrame(merges, "rank long, piece string")
-    distinct = words.select("word").where("length(word) > 1").repartition(parts, "word").distinct()
-    starts = distinct.selectExpr("word", "explode(sequence(0, length(word) - 2)) AS start")
-    spans = starts.selectExpr("word", "start", f"explode(sequence(start + 2, least(start + {longest}, length(word)))) AS end")
-    # One number holds rank, start and end of an edge, so that edges sort by rank, then from the left.
-    lattice = (
-        spans.withColumn("piece", F.expr("substr(word, start + 1, end - start)")).join(F.broadcast(table), "piece")
-        .groupBy("word").agg(F.expr("collect_list(shiftleft(rank, 16) + start * 256 + end)").alias("edges"))
-    )
-    start, end = "int(shiftright(edge, 8) & 255)", "int(edge & 255)"
-    inside = f"(shiftleft(1L, {end}) - shiftleft(2L, {start}))"
-    path = f"""
-        aggregate(sort_array(edges), shiftleft(2L, length(word)) - 1, (cuts, edge) ->
-            CASE WHEN bit_get(cuts, {start}) = 1 AND bit_get(cuts, {end}) = 1 AND bit_count(cuts & {inside}) = 1
-                 THEN cuts & ~{inside} ELSE cuts END)"""
-    return words.join(lattice.select("word", F.expr(path).alias("cuts")), "word", "left")
+    table = bunches.sparkSession.createDataFrame(merges, "rank long, piece string")
+    # The documents stand beside an empty word, whose only span matches no piece.
+    entries = bunches.selectExpr("bunch", """inline(concat(
+        array(struct(-1 AS place, '' AS word, documents)),
+        transform(words, (word, place) -> struct(place, word, CAST(NULL AS binary) AS documents))))""")
+    starts = entries.selectExpr("*", "explode(sequence(0, greatest(length(word) - 2, 0))) AS start")
+    spans = starts.selectExpr("*", f"explode(sequence(start + 2, greatest(start + 2, least(start + {longest}, length(word))))) AS end")
+    matched = spans.withColumn("piece", F.expr("substr(word, start + 1, end - start)")).join(F.broadcast(table), "piece", "left")
+    edge = "shiftleft(bigint(place), 32) + shiftleft(rank, 12) + start * 64 + end AS edge"
+    return matched.where("rank IS NOT NULL OR place < 0").selectExpr("bunch", "documents", edge)
+
+
+def fold_edges(edges: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Where words of so many characters are cut: bit i is set if a piece starts at character i, or the word ends there.
+
+    An edge is accepted if it joins exactly two symbols of the path so far.  All
+    words take their first edge at once, then their second, and so on.
+    """
+    edges = np.sort(edges)
+    word, start, end = edges >> 32, edges >> 6 & 63, edges & 63
+    inside = (1 << end) - (2 << start)
+    cuts = (2 << sizes) - 1
+    _, first, count = np.unique(word, return_index=True, return_counts=True)
+    for step in range(count.max(initial=0)):
+        at = first[count > step] + step
+        path = cuts[word[at]]
+        border = path & inside[at]
+        joins = (path >> start[at] & path >> end[at] & 1).astype(bool) & (border != 0) & (border & (border - 1) == 0)
+        cuts[word[at[joins]]] ^= border[joins]
+    return cuts
 
 
 def piece_ids(word: str, cuts: int, pieces: Pieces) -> bytes:
-    """The ids of a word cut into pieces (-1: into characters), as packed integers; a character without a piece becomes its bytes."""
+    """The ids of a word cut into pieces , as packed integers; a character without a piece becomes its bytes."""
     ids, start = array("i"), 0
     for end in range(1, len(word) + 1):
         if cuts >> end & 1:
@@ -143,10 +158,11 @@ def piece_ids(word: str, cuts: int, pieces: Pieces) -> bytes:
     return ids.tobytes()
 
 
-def _lookup(words: pa.Table, pieces: Pieces) -> dict[bytes, bytes]:
-    """The packed ids of each word."""
-    cuts = words["cuts"].combine_chunks().fill_null(-1).to_numpy(zero_copy_only=False).tolist()
-    return {w: piece_ids(w.decode(), c, pieces) for w, c in zip(byte_strings(words["word"].combine_chunks()), cuts)}
+def segment_words(words: list[bytes], edges: pa.ChunkedArray, pieces: Pieces) -> dict[bytes, bytes]:
+    """The packed ids of each word, given the edges of all."""
+    said = list(map(bytes.decode, words))
+    cuts = fold_edges(edges.drop_null().to_numpy(), np.fromiter(map(len, said), np.int64, len(said)))
+    return {w: piece_ids(s, c, pieces) for w, s, c in zip(words, said, cuts.tolist())}
 
 
 def _library_ids(library: sentencepiece.SentencePieceProcessor, word: str) -> list[int]:
@@ -156,6 +172,19 @@ def _library_ids(library: sentencepiece.SentencePieceProcessor, word: str) -> li
     return library.encode("\n" + word)[len(library.encode("\n")) :]
 
 
+@dataclass(frozen=True)
+class CommonWords:
+    """Words and their packed ids as two Arrow columns, a fraction of a dictionary's size."""
+
+    words: pa.Array
+    ids: pa.Array
+
+    def among(self, words: list[bytes]) -> dict[bytes, bytes]:
+        """The packed ids of those words that are common."""
+        at = pc.index_in(pa.array(words, pa.binary()), self.words).drop_null()
+        return dict(zip(byte_strings(self.words.take(at)), byte_strings(self.ids.take(at))))
+
+
 class WordIds(dict):
     """Packed ids by word; the sentencepiece library gives those of other words."""
 
@@ -199,64 +228,61 @@ def encode_documents(docs: DataFrame, model_path: str, carry: list[str], text: s
     total = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1 + total // BUNCH_BYTES)
 
-    common = spark.createDataFrame(_common_words(texts, total, pieces).collect(), "word string")
-    held = spark.sparkContext.broadcast(_lookup(segment_words(common, pieces, parts).toArrow(), pieces))
+    common = [r.word.encode() for r in _common_words(texts, total, pieces).collect()]
+    listed = spark.createDataFrame([(0, None, [w.decode() for w in common])], "bunch long, documents binary, words array<string>")
+    found = segment_words(common, lattice_edges(listed, pieces).select("edge").toArrow()["edge"], pieces)
+    held = spark.sparkContext.broadcast(CommonWords(pa.array(found.keys(), pa.binary()), pa.array(found.values(), pa.binary())))
+    del found
+
+    def other_words(distinct: list[bytes], common: dict[bytes, bytes]) -> list[bytes]:
+        return [w for w in distinct if w not in common and len(w.decode()) <= LONGEST_WORD]
 
-    def bunches(batches):
-        """Documents that are read together, and a number for them."""
+    def pack(batches):
+        """Documents that are read together, a number for them, and their words that are not common."""
         numbers = count(TaskContext.get().partitionId() << 32)
         for batch in batches:
             for a, b in slices(batch.column("text"), BUNCH_BYTES):
-                yield next(numbers), batch.slice(a, b - a)
+                rows = batch.slice(a, b - a)
+                distinct, _ = distinct_spans(*pieces.split(rows.column("text")))
+                words = [w.decode() for w in other_words(distinct, held.value.among(distinct))]
+                packed = pa.BufferOutputStream()
+                with pa.ipc.new_stream(packed, rows.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
+                    stream.write_batch(rows)
+                columns = [pa.array([next(numbers)], pa.int64()), pa.array([packed.getvalue().to_pybytes()], pa.binary()), pa.array([words], pa.list_(pa.string()))]
+                yield pa.RecordBatch.from_arrays(columns, names=["bunch", "documents", "words"])
 
-    def other_words(batches):
-        for bunch, rows in bunches(batches):
-            words = [w for w in distinct_spans(*pieces.split(rows.column("text")))[0] if w not in held.value]
-            found = [w for w in map(bytes.decode, words) if len(w) <= LONGEST_WORD]
-            yield pa.RecordBatch.from_arrays([pa.array([bunch] * len(found), pa.int64()), pa.array(found, pa.string())], names=["of_bunch", "word"])
-
-    def pack(batches):
-        for bunch, rows in bunches(batches):
-            packed = pa.BufferOutputStream()
-            with pa.ipc.new_stream(packed, rows.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
-                stream.write_batch(rows)
-            yield pa.RecordBatch.from_arrays([pa.array([bunch], pa.int64()), pa.array([packed.getvalue().to_pybytes()], pa.binary())], names=["bunch", "documents"])
-
-    folder = run_folder(spark, "words")
-    texts.mapInArrow(other_words, "of_bunch long, word string").write.option("compression", "zstd").parquet(folder)
-    own = segment_words(spark.read.parquet(folder), pieces, parts)
     result = T.StructType([T.StructField("row", texts.schema["row"].dataType), T.StructField("ids", T.ArrayType(T.IntegerType()))])
 
-    def assemble(bunch: pa.Table, words: pa.Table) -> pa.Table:
-        # Should the documents be read in other bunches this time, the library segments the words that are missing.
-        known = WordIds(_lookup(words, pieces), model_path)
-        tables = []
-        for packed in bunch["documents"]:
-            documents = pa.ipc.open_stream(packed.as_buffer()).read_all()
-            spoken, begins = pieces.split(documents["text"].combine_chunks())
-            distinct, codes = distinct_spans(spoken, begins)
-            ids, bounds = join_ids([held.value.get(w) or known[w] for w in distinct], codes, begins, spoken.bounds)
-            lists = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(ids.view(np.int32)))
-            tables.append(pa.table({"row": documents["row"], "ids": lists}))
-        return pa.concat_tables(tables) if tables else pa.table({"row": [], "ids": []})
+    def assemble(bunch: pa.Table) -> pa.Table:
+        documents = pa.ipc.open_stream(bunch["documents"].drop_null()[0].as_buffer()).read_all()
+        spoken, begins = pieces.split(documents["text"].combine_chunks())
+        distinct, codes = distinct_spans(spoken, begins)
+        common = held.value.among(distinct)
+        known = WordIds(common | segment_words(other_words(distinct, common), bunch["edge"], pieces), model_path)
+        ids, bounds = join_ids([known[w] for w in distinct], codes, begins, spoken.bounds)
+        lists = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(ids.view(np.int32)))
+        return pa.table({"row": documents["row"], "ids": lists})
 
-    documents, words = texts.mapInArrow(pack, "bunch long, documents binary").repartition(parts, "bunch"), own.repartition(parts, "of_bunch")
-    return documents.groupBy("bunch").cogroup(words.groupBy("of_bunch")).applyInArrow(assemble, result)
+    packed = texts.mapInArrow(pack, "bunch long, documents binary, words array<string>").repartition(parts, "bunch")
+    return lattice_edges(packed, pieces).groupBy("bunch").applyInArrow(assemble, result)
 
 
 def decode_ids(encoded: DataFrame, model_path: str, carry: list[str], ids: str = "ids") -> DataFrame:
     """``row`` (a struct of the ``carry`` columns) and ``text``, the text behind piece ids; null ids give an empty text."""
     pieces = load_pieces(model_path)
     plain = defaultdict(bytes, {i: p.encode() for p, i in pieces.ids.items()} | {pieces.first_byte + b: bytes([b]) for b in range(256)})
-    narrow = encoded.select(F.struct(*[F.col(f"`{c}`") for c in carry]).alias("row"), F.col(f"`{ids}`").alias("ids"))
+    held, inside = F.struct(*[F.col(f"`{c}`") for c in carry]).alias("row"), ids in carry
+    narrow = encoded.select(held) if inside else encoded.select(held, F.col(f"`{ids}`").alias("ids"))
     result = T.StructType([narrow.schema["row"], T.StructField("text", T.StringType())])
 
     def run(batches):
         for batch in batches:
-            found = batch.column(1).fill_null([])
-            ids, bounds = found.values.to_numpy(zero_copy_only=False), found.offsets.to_pylist()
-            texts = [b"".join(map(plain.__getitem__, ids[a:b].tolist())).decode("utf-8", "replace").removeprefix(" ") for a, b in zip(bounds, bounds[1:])]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(texts, pa.string())], names=["row", "text"])
+            for at in range(0, len(batch), DECODED_ROWS):
+                rows = batch.column(0).slice(at, DECODED_ROWS)
+                found = (rows.field(ids) if inside else batch.column(1).slice(at, DECODED_ROWS)).fill_null([])
+                numbers, bounds = found.values.to_numpy(zero_copy_only=False), found.offsets.to_pylist()
+                texts = [b"".join(map(plain.__getitem__, numbers[a:b].tolist())).decode("utf-8", "replace").removeprefix(" ") for a, b in zip(bounds, bounds[1:])]
+                yield pa.RecordBatch.from_arrays([rows, pa.array(texts, pa.string())], names=["row", "text"])
 
     return narrow.mapInArrow(run, result)
 
